@@ -72,3 +72,26 @@ def publish_dry_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "request_token", F.col("publication_id").alias("replay_publication_id"))
     return described.join(ledger, "request_token", "left").select(
         "bundle_id", "artifact_count", "total_bytes", "descriptor", "request_token", "replay_publication_id")
+
+
+def new_receipts(spark: SparkSession, tables_dir: str, receipts: DataFrame, ledger: DataFrame,
+                 salt: str) -> DataFrame:
+    """Receipt rows a run would add: one per pending named bundle, with the current key and
+    the publication id the run assigns (the ledger's for a known token, else minted)."""
+    from buildledger.functions.descriptors import publication_id
+    key_id = current_key_id(read_table(spark, tables_dir, "signing_keys"))
+    pending = rcpt.pending_bundles(_bundles(spark, tables_dir), receipts)
+    described = rcpt.release_descriptors(pending)
+    held = ledger.select("request_token", F.col("publication_id").alias("_lid"))
+    return described.join(held, "request_token", "left").select(
+        "bundle_id", "request_token",
+        F.coalesce("_lid", publication_id(salt, F.col("request_token"))).alias("publication_id"),
+        F.lit("PUBLISHED").alias("status"), F.lit(key_id).alias("key_id"), "descriptor")
+
+
+def receipts_append_job(spark: SparkSession, tables_dir: str, receipts_path: str, salt: str) -> DataFrame:
+    """Append the receipts of pending bundles to the receipts table at ``receipts_path``."""
+    from buildledger.sources.receipts import receipts_append, receipts_scan
+    stored = receipts_scan(spark, receipts_path)
+    rows = new_receipts(spark, tables_dir, stored, read_table(spark, tables_dir, "gateway_ledger"), salt)
+    return receipts_append(rows, receipts_path)

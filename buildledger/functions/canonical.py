@@ -99,9 +99,17 @@ def canonical_text(text: str | None) -> str | None:
 
 
 def _map_unique(series: pd.Series, fn) -> pd.Series:
-    uniques = series.dropna().unique()
-    lookup = {u: fn(u) for u in uniques}
-    return series.map(lookup)
+    """Apply ``fn`` once per distinct non-null value of the batch."""
+    lookup: dict = {}
+    out = []
+    for value in series:
+        if value is None or (isinstance(value, float) and math.isnan(value)):
+            out.append(None)
+            continue
+        if value not in lookup:
+            lookup[value] = fn(value)
+        out.append(lookup[value])
+    return pd.Series(out, index=series.index, dtype=object)
 
 
 @F.pandas_udf(T.StringType())
@@ -111,7 +119,7 @@ def _canonical_json_udf(texts: pd.Series) -> pd.Series:
 
 @F.pandas_udf(T.BooleanType())
 def _is_canonical_udf(texts: pd.Series) -> pd.Series:
-    return _map_unique(texts, lambda t: canonical_text(t) == t).astype("boolean")
+    return _map_unique(texts, lambda t: canonical_text(t) == t)
 
 
 def canonical_json(text: Column) -> Column:

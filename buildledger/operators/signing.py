@@ -1,6 +1,8 @@
 """Detached CMS signatures made and checked by OpenSSL on the executors.
 
-Each Arrow batch is handled by one Python worker that runs ``openssl cms`` once per row;
+Each Arrow batch is handled by one Python worker that signs or verifies row by row, through
+libcrypto in process (``operators.cms``) or, where that cannot be loaded, the ``openssl cms``
+command;
 the input is repartitioned by row count first (a fixed-number repartition, which adaptive
 execution does not coalesce), so the CPU-heavy subprocess work spreads over all task slots
 even when the rows are only a few bytes each.
@@ -16,6 +18,7 @@ import tempfile
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from buildledger.operators.cms import libcrypto
 from buildledger.session import ensure_conf
 from buildledger.sources.keys import SigningKey
 
@@ -33,6 +36,12 @@ def _openssl() -> str:
     return path
 
 
+def require_backend() -> None:
+    """Fail before a job starts when neither libcrypto nor the ``openssl`` command is usable."""
+    if libcrypto() is None:
+        _openssl()
+
+
 def check_readable(*paths: str) -> None:
     """Fail before a job starts when a key or certificate file cannot be read."""
     for p in paths:
@@ -42,6 +51,14 @@ def check_readable(*paths: str) -> None:
 
 def sign_bytes(data: bytes, key: SigningKey) -> str:
     """PEM detached CMS signature over exactly ``data`` (no newline added)."""
+    native = libcrypto()
+    if native is not None:
+        return native.sign(data, key.certificate_path, key.private_key_path)
+    return sign_bytes_with_command(data, key)
+
+
+def sign_bytes_with_command(data: bytes, key: SigningKey) -> str:
+    """The same signature made by the ``openssl cms`` command."""
     out = subprocess.run(
         [_openssl(), "cms", "-sign", "-binary", "-outform", "PEM", "-signer", key.certificate_path,
          "-inkey", key.private_key_path],
@@ -55,6 +72,14 @@ def verify_bytes(data: bytes, signature: str, certificate_path: str, scratch: st
     certificates embedded in the signature are ignored.  Expiry and purpose are not checked."""
     if PEM_HEADER not in signature:
         return False, "signature is not PEM CMS"
+    native = libcrypto()
+    if native is not None:
+        return native.verify(data, signature, certificate_path)
+    return verify_bytes_with_command(data, signature, certificate_path, scratch)
+
+
+def verify_bytes_with_command(data: bytes, signature: str, certificate_path: str, scratch: str) -> tuple[bool, str]:
+    """The same check made by the ``openssl cms`` command."""
     content = os.path.join(scratch, "content.bin")
     sig = os.path.join(scratch, "signature.pem")
     with open(content, "wb") as fh:
@@ -84,7 +109,7 @@ def sign_with_keys(df: DataFrame, text_col: str, key_col: str, keys: dict[str, S
     ensure_conf(df.sparkSession)
     for key in keys.values():
         check_readable(key.certificate_path, key.private_key_path)
-    _openssl()
+    require_backend()
     schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.StringType())])
 
     def sign_batches(batches):
@@ -109,7 +134,7 @@ def verify_pairs(pairs: DataFrame, certificate_path: str, partitions: int | None
     """Verify distinct (content, signature) rows; adds ``trusted`` and ``detail``."""
     ensure_conf(pairs.sparkSession)
     check_readable(certificate_path)
-    _openssl()
+    require_backend()
     schema = T.StructType(pairs.schema.fields + [T.StructField("trusted", T.BooleanType()),
                                                  T.StructField("detail", T.StringType())])
 

@@ -66,3 +66,20 @@ def test_verify_signatures_joins_back_each_row(spark, key_pairs):
                                  "seq BIGINT, canonical STRING, signature STRING")
     got = {r["seq"]: r["trusted"] for r in verify_signatures(rows, key_pairs["key-new"].certificate_path).collect()}
     assert got == {1: True, 2: True, 3: False}
+
+
+def test_in_process_and_command_signatures_agree(key_pairs, tmp_dir):
+    from buildledger.operators.cms import libcrypto
+    from buildledger.operators.signing import sign_bytes_with_command, verify_bytes_with_command
+    import pytest
+    if libcrypto() is None:
+        pytest.skip("libcrypto cannot be loaded here")
+    new, foreign = key_pairs["key-new"], key_pairs["key-foreign"]
+    data = DESC.encode()
+    for signature in (libcrypto().sign(data, new.certificate_path, new.private_key_path),
+                      sign_bytes_with_command(data, new)):
+        assert libcrypto().verify(data, signature, new.certificate_path)[0]
+        assert verify_bytes_with_command(data, signature, new.certificate_path, tmp_dir)[0]
+        assert not libcrypto().verify(data + b" ", signature, new.certificate_path)[0]
+        assert not libcrypto().verify(data, signature, foreign.certificate_path)[0]
+        assert not verify_bytes_with_command(data, signature, foreign.certificate_path, tmp_dir)[0]

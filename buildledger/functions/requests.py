@@ -20,16 +20,20 @@ def parse_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
+# Leading type word of a Variant schema and the JSON type it means.
+_KIND_WORDS = [("OBJECT", "object"), ("ARRAY", "array"), ("STRING", "string"), ("BOOLEAN", "boolean"),
+               ("VOID", "null")]
+
+
 def json_kind(value: Column) -> Column:
-    """JSON type name of a VARIANT: object, array, string, number, boolean or null."""
-    schema = F.schema_of_variant(value)
-    return (F.when(value.isNull(), F.lit(None).cast("string"))
-            .when(schema.startswith("OBJECT"), "object")
-            .when(schema.startswith("ARRAY"), "array")
-            .when(schema == "STRING", "string")
-            .when(schema == "BOOLEAN", "boolean")
-            .when(schema == "VOID", "null")
-            .otherwise("number"))
+    """JSON type name of a VARIANT: object, array, string, number, boolean or null.
+
+    The Variant's schema is computed once and its leading type word looked up; every other
+    type word (BIGINT, DECIMAL, DOUBLE, ...) is a number.
+    """
+    kinds = F.create_map(*[F.lit(x) for pair in _KIND_WORDS for x in pair])
+    head = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(kinds, head), F.lit("number")))
 
 
 def field(value: Column, name: str) -> Column:

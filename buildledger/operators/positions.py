@@ -17,7 +17,8 @@ _LOW_BITS = (1 << 33) - 1
 def with_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add ``name``: positions 1..n in ``order`` (which must be a total order over rows).
 
-    The result is physically ordered by position.
+    The result is physically ordered by position: partitions in range order, rows sorted
+    within each.
     """
     spark = df.sparkSession
     from buildledger.session import checkpoint_root
@@ -36,7 +37,9 @@ def with_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
         (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
     offsets = offsets.fillna(0, subset=["_offset"])
+    # The broadcast join streams each range partition in its sorted order, so sorting within
+    # partitions keeps the global order without another range shuffle.
     out = (tagged.join(F.broadcast(offsets), "_part")
            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
            .drop("_row_tag", "_part", "_local", "_offset"))
-    return out.orderBy(name)
+    return out.sortWithinPartitions(name)

@@ -26,14 +26,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     ensure_conf(requests.sparkSession)
     body = rq.parse_body(F.col("body"))
     parsed = requests.select("seq", "received_at", "sent_at", "signer_key_id", body.alias("_v"))
+    # Fields of a non-object body (an array, a number) are absent; try_variant_get gives
+    # SQL NULL for them.
     token = rq.field(F.col("_v"), "request_token")
     signature = rq.field(F.col("_v"), "signature")
     descriptor = rq.field(F.col("_v"), "descriptor")
     parsed = parsed.select(
         "seq", "received_at", "sent_at", "signer_key_id", "_v",
-        F.when(rq.json_kind(F.col("_v")) == "object", rq.string_value(token)).alias("request_token"),
-        F.when(rq.json_kind(F.col("_v")) == "object", rq.string_value(signature)).alias("signature"),
-        F.when(rq.json_kind(F.col("_v")) == "object", descriptor).alias("_d"))
+        rq.string_value(token).alias("request_token"),
+        rq.string_value(signature).alias("signature"),
+        descriptor.alias("_d"))
     kind = rq.json_kind(F.col("_d"))
     return parsed.select(
         "seq", "received_at", "sent_at", "signer_key_id", "request_token", "signature",

@@ -76,6 +76,8 @@ def admit_requests(requests: DataFrame, ledger: DataFrame, certificate_path: str
     ``requests`` needs seq, request_token, error, canonical and signature (the columns of
     ``parse_requests`` with ``with_descriptor_bytes``).
     """
+    # Parse once: every later step reads these five columns from the checkpoint.
+    requests = requests.select("seq", "request_token", "error", "canonical", "signature").checkpoint(eager=True)
     require_unique_seq(requests)
     to_check = unanswered_valid(requests, ledger).select("seq", "canonical", "signature")
     trusted = verify_signatures(to_check, certificate_path, partitions=partitions).select("seq", "trusted")

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, functions as F
 from buildledger.functions import requests as rq
 from buildledger.functions.canonical import canonical_json, is_canonical_json
 from buildledger.functions.manifest import utc_day
+from buildledger.operators.sessions import gap_sessions
 from buildledger.session import ensure_conf
 
-RETRY_GAP = "10 minutes 1 microsecond"  # a gap of more than 10 minutes starts a new session
+RETRY_GAP_MICROS = 10 * 60 * 1_000_000  # a gap of more than 10 minutes starts a new session
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -112,13 +113,15 @@ def token_attempts(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
             .withColumn("in_ledger", F.coalesce("in_ledger", F.lit(False))))
 
 
-def retry_sessions(parsed: DataFrame, gap: str = RETRY_GAP) -> DataFrame:
+def retry_sessions(parsed: DataFrame, gap_micros: int = RETRY_GAP_MICROS) -> DataFrame:
     """Each token's submissions split into sessions by quiet gaps of more than 10 minutes.
 
-    Uses ``session_window``, which merges sessions inside each input partition before the
-    shuffle, so a very frequent token ships merged sessions instead of every attempt.
+    Sessions are numbered by ``gap_sessions``, which keeps a very frequent token spread over
+    many tasks, then aggregated per (token, session).
     """
-    sessions = _tokened(parsed).groupBy("request_token", F.session_window("received_at", gap)).agg(
+    attempts = _tokened(parsed).select("request_token", "received_at", "seq")
+    numbered = gap_sessions(attempts, "request_token", "received_at", "seq", gap_micros)
+    sessions = numbered.groupBy("request_token", "session_no").agg(
         F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
         F.count(F.lit(1)).alias("attempts"), F.min("seq").alias("first_seq"))
     return sessions.select("request_token", "session_start", "session_end", "attempts", "first_seq")

@@ -86,3 +86,27 @@ def test_hourly_counts_stream_equals_batch(spark, tmp_dir):
     got = {tuple(r) for r in request_counts.read_latest_counts(spark, tmp_dir + "/changes").collect()}
     want = {tuple(r) for r in hourly_request_counts(parse_requests(spark.createDataFrame(rows, REQ_SCHEMA))).collect()}
     assert got == want and len(got) == 2
+
+
+def test_gap_sessions_match_a_sequential_scan(spark):
+    import random
+    from buildledger.operators.sessions import gap_sessions
+    rnd = random.Random(7)
+    t0 = datetime.datetime(2026, 1, 1)
+    rows = []
+    for i in range(3000):
+        key = "hot" if rnd.random() < 0.6 else f"k{rnd.randrange(20)}"
+        rows.append((key, t0 + datetime.timedelta(seconds=rnd.randrange(0, 86400)), i))
+    rows.append(("hot", rows[0][1] + datetime.timedelta(minutes=10), 5000))  # exactly the gap: same session
+    df = spark.createDataFrame(rows, "k STRING, t TIMESTAMP, seq BIGINT")
+    got = {r["seq"]: r["session_no"] for r in gap_sessions(df, "k", "t", "seq", 600_000_000).collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        n, prev = 0, None
+        for _k, t, seq in mine:
+            if prev is None or (t - prev) > datetime.timedelta(minutes=10):
+                n += 1
+            expected[seq] = n
+            prev = t
+    assert got == expected

@@ -53,9 +53,13 @@ def update_totals(batch: DataFrame, stream_batch: int, state_dir: str) -> None:
         F.col("stream_batch") < stream_batch).drop("stream_batch")
 
     typed = normalize_manifest(batch.select(*MANIFEST_COLUMNS)).distinct()
-    new_rows = typed.join(rows_old, [typed[c].eqNullSafe(rows_old[c]) for c in MANIFEST_COLUMNS], "left_anti")
-    new_rows = new_rows.checkpoint(eager=True)
-    new_w = withdrawn_ids(new_rows).join(w_old, "entry_id", "left_anti").checkpoint(eager=True)
+    fresh_rows = typed.join(rows_old, [typed[c].eqNullSafe(rows_old[c]) for c in MANIFEST_COLUMNS], "left_anti")
+    # Each batch's new rows and new withdrawn ids are stored in the batch's own partition and
+    # read back, which also fixes them for the rest of the batch.
+    write_batch(fresh_rows, t["rows"], stream_batch)
+    new_rows = _batch_partition(spark, t["rows"], _ROWS_SCHEMA, stream_batch)
+    write_batch(withdrawn_ids(new_rows).join(w_old, "entry_id", "left_anti"), t["withdrawn"], stream_batch)
+    new_w = _batch_partition(spark, t["withdrawn"], "entry_id STRING", stream_batch)
     w_all = w_old.unionByName(new_w)
     had_withdrawals = not w_old.isEmpty()
     has_withdrawals = had_withdrawals or not new_w.isEmpty()
@@ -75,11 +79,13 @@ def update_totals(batch: DataFrame, stream_batch: int, state_dir: str) -> None:
               .agg(F.sum("artifact_count").alias("artifact_count"), F.sum("sized_count").alias("sized_count"),
                    F.sum("total_bytes").alias("total_bytes"))
               .filter(F.col("artifact_count") > 0))
-    write_batch(new_rows, t["rows"], stream_batch)
-    write_batch(new_w, t["withdrawn"], stream_batch)
     write_batch(merged, t["totals"], stream_batch)
 
 
+def _batch_partition(spark, path: str, schema: str, stream_batch: int) -> DataFrame:
+    return read_batches(spark, path, schema).filter(F.col("stream_batch") == stream_batch).drop("stream_batch")
+
+
 def _previous_totals(spark, totals_path: str, stream_batch: int) -> DataFrame:
     if not path_exists(spark, totals_path):
         return spark.createDataFrame([], _TOTALS_SCHEMA)

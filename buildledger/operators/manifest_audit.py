@@ -172,3 +172,16 @@ def withdrawal_chains(rows: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("int").alias("depth"),
                  F.max(F.col("src") == F.col("dst")).alias("in_cycle"),
                  F.max(F.coalesce("_is_build", F.lit(False))).alias("reaches_build")))
+
+
+def bundle_withdrawal_rates(rows: DataFrame, builds: DataFrame) -> DataFrame:
+    """Per bundle with distinct BUILD rows (NULL its own group): how many of them survive and
+    which share the withdrawals removed."""
+    distinct_builds = (rows.filter(F.col("record_type") == BUILD).groupBy("bundle_id")
+                       .agg(F.count(F.lit(1)).alias("builds")))
+    alive = builds.groupBy("bundle_id").agg(F.count(F.lit(1)).alias("surviving"))
+    joined = distinct_builds.join(alive, distinct_builds["bundle_id"].eqNullSafe(alive["bundle_id"]), "left") \
+        .select(distinct_builds["bundle_id"], "builds", F.coalesce("surviving", F.lit(0)).alias("surviving"))
+    return joined.select("bundle_id", "builds", "surviving",
+                         (F.col("builds") - F.col("surviving")).alias("withdrawn"),
+                         ((F.col("builds") - F.col("surviving")) / F.col("builds")).alias("withdrawn_share"))

@@ -164,3 +164,16 @@ def hourly_request_counts(parsed: DataFrame) -> DataFrame:
                  F.count(F.when(e == rq.MISSING_DESCRIPTOR, 1)).alias("missing_descriptor"))
             .select(F.col("w.start").alias("window_start"), "requests", "valid", "malformed",
                     "missing_token", "missing_signature", "missing_descriptor"))
+
+
+def signer_key_activity(parsed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per signing key named by clients: requests, valid requests, first and last arrival,
+    and the key's status, so that clients still signing with revoked or unknown keys show."""
+    per_key = (parsed.filter(F.col("signer_key_id").isNotNull()).groupBy("signer_key_id")
+               .agg(F.count(F.lit(1)).alias("requests"),
+                    F.count(F.when(F.col("error").isNull(), 1)).alias("valid_requests"),
+                    F.min("received_at").alias("first_received_at"),
+                    F.max("received_at").alias("last_received_at")))
+    status = keys.select(F.col("key_id").alias("signer_key_id"), F.col("status").alias("key_status"))
+    return (per_key.join(status, "signer_key_id", "left")
+            .withColumn("is_current", F.coalesce(F.col("key_status") == "current", F.lit(False))))

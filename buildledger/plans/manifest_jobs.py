@@ -120,3 +120,8 @@ def approx_bundle_size_quantiles_job(spark: SparkSession, tables_dir: str) -> Da
 
 def build_size_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_stats.build_size_anomalies(_reconciled(spark, tables_dir)["builds"])
+
+
+def bundle_withdrawal_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = _reconciled(spark, tables_dir)
+    return manifest_audit.bundle_withdrawal_rates(r["rows"], r["builds"])

@@ -157,3 +157,11 @@ SELECT src AS entry_id, CAST(count(DISTINCT dst) AS INTEGER) AS depth, bool_or(s
        bool_or(dst IN (SELECT entry_id FROM rows_ WHERE record_type = 'BUILD' AND entry_id IS NOT NULL)) AS reaches_build
 FROM reach GROUP BY src
 """
+
+BUNDLE_WITHDRAWAL_RATES_SQL = RECONCILE_CTES + """
+SELECT a.bundle_id, a.builds, coalesce(s.surviving, 0) AS surviving, a.builds - coalesce(s.surviving, 0) AS withdrawn,
+       (a.builds - coalesce(s.surviving, 0)) / a.builds AS withdrawn_share
+FROM (SELECT bundle_id, count(*) AS builds FROM rows_ WHERE record_type = 'BUILD' GROUP BY bundle_id) a
+LEFT JOIN (SELECT bundle_id, count(*) AS surviving FROM builds GROUP BY bundle_id) s
+  ON s.bundle_id IS NOT DISTINCT FROM a.bundle_id
+"""

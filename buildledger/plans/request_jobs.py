@@ -51,3 +51,7 @@ def token_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_request_counts_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly counts over the whole log at once (the streaming job's expected result)."""
     return rq.hourly_request_counts(_parsed(spark, tables_dir))
+
+
+def signer_key_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rq.signer_key_activity(_parsed(spark, tables_dir), read_table(spark, tables_dir, "signing_keys"))

@@ -61,3 +61,13 @@ SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS window_start, co
        count(*) FILTER (WHERE error = 'MISSING_DESCRIPTOR') AS missing_descriptor
 FROM v GROUP BY 1
 """
+
+SIGNER_KEY_ACTIVITY_SQL = VALIDATED_CTES + """
+SELECT a.signer_key_id, a.requests, a.valid_requests, a.first_received_at, a.last_received_at,
+       k.status AS key_status, coalesce(k.status = 'current', false) AS is_current
+FROM (SELECT r.signer_key_id, count(*) AS requests, count(*) FILTER (WHERE v.error IS NULL) AS valid_requests,
+             min(r.received_at) AS first_received_at, max(r.received_at) AS last_received_at
+      FROM publish_requests r JOIN v ON v.seq = r.seq
+      WHERE r.signer_key_id IS NOT NULL GROUP BY r.signer_key_id) a
+LEFT JOIN signing_keys k ON k.key_id = a.signer_key_id
+"""

@@ -2,7 +2,8 @@
 
 Per micro-batch, only what changed is computed:
 
-* new distinct rows (after the size cast) are those not stored by earlier batches;
+* new distinct rows (after the size cast) are those no earlier batch carried, found by the
+  stream's de-duplication state;
 * new withdrawn ids are those not withdrawn by earlier batches;
 * a new build adds to its bundle unless its entry id is withdrawn (by any batch so far);
 * a newly withdrawn id removes the earlier builds that carry it;
@@ -43,8 +44,13 @@ def _bundle_delta(builds: DataFrame, sign: int) -> DataFrame:
         (F.coalesce(F.sum("size_bytes"), F.lit(0)) * sign).alias("total_bytes"))
 
 
-def update_totals(batch: DataFrame, stream_batch: int, state_dir: str) -> None:
-    """Fold one micro-batch of raw manifest rows into the stored totals (re-runnable)."""
+def update_totals(batch: DataFrame, stream_batch: int, state_dir: str, deduplicated: bool = False) -> None:
+    """Fold one micro-batch of manifest rows into the stored totals (re-runnable).
+
+    With ``deduplicated`` the batch holds only typed rows never seen before (the streaming
+    job removes repeats with a state store); otherwise raw rows are cast and checked against
+    the stored rows here.
+    """
     spark = batch.sparkSession
     t = _tables(state_dir)
     rows_all = read_batches(spark, t["rows"], _ROWS_SCHEMA)
@@ -52,8 +58,11 @@ def update_totals(batch: DataFrame, stream_batch: int, state_dir: str) -> None:
     w_old = read_batches(spark, t["withdrawn"], "entry_id STRING").filter(
         F.col("stream_batch") < stream_batch).drop("stream_batch")
 
-    typed = normalize_manifest(batch.select(*MANIFEST_COLUMNS)).distinct()
-    fresh_rows = typed.join(rows_old, [typed[c].eqNullSafe(rows_old[c]) for c in MANIFEST_COLUMNS], "left_anti")
+    if deduplicated:
+        fresh_rows = batch.select(*MANIFEST_COLUMNS)
+    else:
+        typed = normalize_manifest(batch.select(*MANIFEST_COLUMNS)).distinct()
+        fresh_rows = typed.join(rows_old, [typed[c].eqNullSafe(rows_old[c]) for c in MANIFEST_COLUMNS], "left_anti")
     # Each batch's new rows and new withdrawn ids are stored in the batch's own partition and
     # read back, which also fixes them for the rest of the batch.
     write_batch(fresh_rows, t["rows"], stream_batch)
@@ -98,13 +107,20 @@ def _previous_totals(spark, totals_path: str, stream_batch: int) -> DataFrame:
 
 def start_manifest_totals(manifest: DataFrame, state_dir: str, checkpoint_location: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Start maintaining bundle totals from a streaming manifest (raw text columns)."""
+    """Start maintaining bundle totals from a streaming manifest (raw text columns).
+
+    Repeats are removed before each batch by ``dropDuplicates`` over the eight typed columns,
+    whose state lives in the query checkpoint, so a batch costs work in proportion to its
+    own rows rather than to every row seen so far.  (No watermark: a repeat may arrive at any
+    time and must still change nothing.)
+    """
     ensure_conf(manifest.sparkSession)
+    fresh = normalize_manifest(manifest.select(*MANIFEST_COLUMNS)).dropDuplicates(MANIFEST_COLUMNS)
 
     def run(batch: DataFrame, stream_batch: int) -> None:
-        update_totals(batch, stream_batch, state_dir)
+        update_totals(batch, stream_batch, state_dir, deduplicated=True)
 
-    return (manifest.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_location)
+    return (fresh.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_location)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 

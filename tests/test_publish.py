@@ -64,3 +64,27 @@ def test_signing_key_must_be_the_current_one(spark, key_pairs, tmp_dir):
     no_current = keys(spark).filter(F.col("status") != "current")
     with pytest.raises(SigningKeyError):
         publish_releases(manifest(spark), no_current, key_pairs["key-new"], state(tmp_dir), "x")
+
+
+def test_changed_manifest_keeps_old_receipt_and_audit_flags_it(spark, key_pairs, tmp_dir):
+    from buildledger.operators import receipts as rcpt
+    from buildledger.operators import reconcile as rc
+    s = state(tmp_dir)
+    first = {r["line"] for r in publish_releases(manifest(spark), keys(spark), key_pairs["key-new"], s, "x").collect()}
+    grown = manifest(spark).unionByName(manifest_rows(spark, [("E9", "B-9", "C", "1", "100", "BUILD", None, T)]))
+    again = {r["line"] for r in publish_releases(grown, keys(spark), key_pairs["key-new"], s, "x").collect()}
+    assert again == first
+    bundles = rc.reconcile(grown)["bundles"]
+    findings = {(r["bundle_id"], r["finding"]) for r in
+                rcpt.receipts_audit(bundles, receipts_scan(spark, s.receipts_path), "key-new").collect()}
+    assert findings == {("B-9", "STALE_DESCRIPTOR")}
+
+
+def test_snapshot_replaces_rows_and_keeps_nulls_and_repeats(spark, tmp_dir):
+    from buildledger.sources.snapshot import manifest_snapshot
+    rows = [("E1", None, "C", "1", None, "BUILD", None, T)] * 2 + [("E2", "B", "C", "1", "5", "BUILD", None, T)]
+    manifest_snapshot(manifest_rows(spark, rows[2:]), tmp_dir + "/snap")
+    out = manifest_snapshot(manifest_rows(spark, rows), tmp_dir + "/snap")
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(rows, key=str)
+    out = manifest_snapshot(manifest_rows(spark, rows), tmp_dir + "/snap")
+    assert out.count() == 3

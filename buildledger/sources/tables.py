@@ -20,9 +20,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    A table stored as one file with one row group is read by a single task, which would
+    then do all of the per-row parsing alone.  Such inputs are repartitioned round-robin to
+    the default parallelism; a table of many files already splits and is read as it is.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``<tables_dir>/<name>.parquet`` as a DataFrame."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """``<tables_dir>/<name>.parquet`` as a DataFrame (see ``spread_small_input``)."""
+    return spread_small_input(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

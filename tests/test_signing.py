@@ -1,7 +1,6 @@
 """Signing and verification with throwaway keys, and admission order."""
 
-import datetime
-
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from buildledger.operators import admission
@@ -83,3 +82,38 @@ def test_in_process_and_command_signatures_agree(key_pairs, tmp_dir):
         assert not libcrypto().verify(data + b" ", signature, new.certificate_path)[0]
         assert not libcrypto().verify(data, signature, foreign.certificate_path)[0]
         assert not verify_bytes_with_command(data, signature, foreign.certificate_path, tmp_dir)[0]
+
+
+def _sequential_gateway(requests, ledger_tokens, salt):
+    """The gateway handling requests one at a time in seq order (a model for the test)."""
+    import hashlib
+    held = dict(ledger_tokens)
+    out = {}
+    for seq, token, error, trusted in sorted(requests):
+        if error is not None:
+            out[seq] = (error, None)
+        elif token in held:
+            out[seq] = ("REPLAYED", held[token])
+        elif trusted:
+            held[token] = "pub_" + hashlib.sha256(f"{salt}:{token}".encode()).hexdigest()[:24]
+            out[seq] = ("ACCEPTED", held[token])
+        else:
+            out[seq] = ("UNTRUSTED_SIGNATURE", None)
+    return out
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "known"]),
+                          st.sampled_from([None, None, None, "MISSING_SIGNATURE"]), st.booleans()),
+                min_size=1, max_size=25))
+def test_set_based_admission_equals_one_at_a_time(spark, log):
+    requests = [(i + 1, tok, err, trusted) for i, (tok, err, trusted) in enumerate(log)]
+    reqs = spark.createDataFrame([(s, t, e, DESC) for s, t, e, _ in requests],
+                                 "seq BIGINT, request_token STRING, error STRING, canonical STRING")
+    trusted = spark.createDataFrame([(s, tr) for s, _t, e, tr in requests if e is None],
+                                    "seq BIGINT, trusted BOOLEAN")
+    ledger = spark.createDataFrame([("pub_" + "0" * 24, "known", "PUBLISHED", DESC)],
+                                   "publication_id STRING, request_token STRING, status STRING, descriptor STRING")
+    got = {r["seq"]: (r["outcome"], r["publication_id"]) for r in
+           admission.admission_outcomes(reqs, ledger, trusted, "salt").collect()}
+    assert got == _sequential_gateway(requests, {"known": "pub_" + "0" * 24}, "salt")

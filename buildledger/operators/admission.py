@@ -70,14 +70,17 @@ def unanswered_valid(requests: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def admit_requests(requests: DataFrame, ledger: DataFrame, certificate_path: str, salt: str,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, materialized: bool = False) -> DataFrame:
     """One outcome per request; see the module docstring for the rule.
 
     ``requests`` needs seq, request_token, error, canonical and signature (the columns of
-    ``parse_requests`` with ``with_descriptor_bytes``).
+    ``parse_requests`` with ``with_descriptor_bytes``); pass ``materialized`` when the caller
+    has already checkpointed them.
     """
-    # Parse once: every later step reads these five columns from the checkpoint.
-    requests = requests.select("seq", "request_token", "error", "canonical", "signature").checkpoint(eager=True)
+    requests = requests.select("seq", "request_token", "error", "canonical", "signature")
+    if not materialized:
+        # Parse once: every later step reads these five columns from the checkpoint.
+        requests = requests.checkpoint(eager=True)
     require_unique_seq(requests)
     to_check = unanswered_valid(requests, ledger).select("seq", "canonical", "signature")
     trusted = verify_signatures(to_check, certificate_path, partitions=partitions).select("seq", "trusted")

@@ -28,9 +28,14 @@ def admit_batch(batch: DataFrame, stream_batch: int, ledger_path: str, outcomes_
     spark = batch.sparkSession
     ledger_batch = batch_origin + stream_batch
     ledger_all = ledger_scan(spark, ledger_path)
-    prior = ledger_all.filter(F.col("batch_id") != ledger_batch)
-    prepared = prepare(batch)
-    outcomes = admission.admit_requests(prepared, prior, certificate_path, salt).checkpoint(eager=True)
+    prepared = (prepare(batch).select("seq", "request_token", "error", "canonical", "signature")
+                .checkpoint(eager=True))
+    # Only ledger rows of this batch's tokens matter: a semi-join against the batch's distinct
+    # tokens (small, so the planner can broadcast it) reads the ledger once without shuffling it.
+    prior = (ledger_all.filter(F.col("batch_id") != ledger_batch)
+             .join(prepared.select("request_token").distinct(), "request_token", "left_semi"))
+    outcomes = admission.admit_requests(prepared, prior, certificate_path, salt,
+                                        materialized=True).checkpoint(eager=True)
     if ledger_all.filter(F.col("batch_id") == ledger_batch).isEmpty():
         accepted = admission.accepted_rows(outcomes)
         if not accepted.isEmpty():

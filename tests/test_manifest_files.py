@@ -59,3 +59,12 @@ def test_quoted_line_breaks_stay_in_the_field(spark):
     text = HEADER + '\nE1,B-1,"C\r\nwith break",1,5,BUILD,,T\n'
     rows, _ = mf.ingest_rows(mf.parse_files(files_df(spark, [text])))
     assert rows.first()["component_id"] == "C\r\nwith break"
+
+
+def test_manifest_csv_files_are_read_by_header(spark, tmp_dir):
+    from buildledger.sources.manifest_csv import manifest_scan
+    with open(f"{tmp_dir}/a.csv", "w") as fh:
+        fh.write('bundle_id,entry_id,size_bytes,notes,record_type\nB-1,E1,"1""0",x,BUILD\nB-2,,,y,BUILD\n')
+    rows = sorted((tuple(r) for r in manifest_scan(spark, f"{tmp_dir}/a.csv").collect()), key=str)
+    assert rows == sorted([("E1", "B-1", None, None, '1"0', "BUILD", None, None),
+                           (None, "B-2", None, None, None, "BUILD", None, None)], key=str)

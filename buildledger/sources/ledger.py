@@ -40,14 +40,16 @@ def ledger_import(spark: SparkSession, document_path: str) -> DataFrame:
     return doc.select(F.inline(F.map_values("publications"))).select(*LEDGER_COLUMNS)
 
 
-def ledger_commit(accepted: DataFrame, ledger_path: str, batch_id: int) -> DataFrame:
+def ledger_commit(accepted: DataFrame, ledger_path: str, batch_id: int, check_stored: bool = True) -> DataFrame:
     """Append accepted publications to the ledger in one write, tagged with ``batch_id``.
 
     ``accepted`` holds publication_id, request_token and descriptor.  Before writing, the
     new rows are checked against each other and against the stored ledger: a token or id
     that would repeat fails the job and nothing is written.  Returns the appended rows
     (publication_id, request_token, status, descriptor), materialised before the append so
-    that they do not change when the ledger they were computed from grows.
+    that they do not change when the ledger they were computed from grows.  A caller that
+    already guarantees new tokens (the stateful stream, whose state holds every stored
+    token) may skip the check against the stored rows with ``check_stored=False``.
     """
     spark = accepted.sparkSession
     rows = (accepted.select("publication_id", "request_token", F.lit("PUBLISHED").alias("status"),
@@ -57,8 +59,8 @@ def ledger_commit(accepted: DataFrame, ledger_path: str, batch_id: int) -> DataF
     stored = ledger_scan(spark, ledger_path)
     repeats_within = not (rows.groupBy("request_token").count().filter("count > 1").isEmpty()
                           and rows.groupBy("publication_id").count().filter("count > 1").isEmpty())
-    repeats_stored = not (rows.join(stored, "request_token", "left_semi").isEmpty()
-                          and rows.join(stored, "publication_id", "left_semi").isEmpty())
+    repeats_stored = check_stored and not (rows.join(stored, "request_token", "left_semi").isEmpty()
+                                           and rows.join(stored, "publication_id", "left_semi").isEmpty())
     if repeats_within or repeats_stored:
         raise LedgerConflict("ledger append would repeat a request token or publication id")
     rows.write.mode("append").parquet(ledger_path)

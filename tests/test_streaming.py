@@ -110,3 +110,34 @@ def test_gap_sessions_match_a_sequential_scan(spark):
             expected[seq] = n
             prev = t
     assert got == expected
+
+
+def test_stateful_admission_remembers_tokens_across_restart(spark, key_pairs, tmp_dir):
+    import json
+    from buildledger.sources.ledger import ledger_commit
+    from buildledger.streaming import admission_state
+    desc = '{"artifact_count":1,"bundle_id":"B","total_bytes":1}'
+    good = sign_descriptors(spark.createDataFrame([(desc,)], "descriptor STRING"), key_pairs["key-new"]).first()["signature"]
+    bad = sign_descriptors(spark.createDataFrame([(desc,)], "descriptor STRING"), key_pairs["key-old"]).first()["signature"]
+    t = datetime.datetime(2026, 1, 1)
+    # Request bodies made up for the test: token, signature.
+    log = [("a", bad), ("a", good), ("known", bad), ("b", good), ("a", bad), ("b", bad), ("", good)]
+    rows = [(i + 1, t, t, json.dumps({"request_token": tok, "signature": sig, "descriptor": desc}), None)
+            for i, (tok, sig) in enumerate(log)]
+    ledger = tmp_dir + "/ledger"
+    ledger_commit(spark.createDataFrame([("pub_" + "1" * 24, "known", desc)],
+                                        "publication_id STRING, request_token STRING, descriptor STRING"), ledger, 7)
+    folder, outcomes, ckpt = tmp_dir + "/in", tmp_dir + "/outcomes", tmp_dir + "/ckpt"
+    cert = key_pairs["key-new"].certificate_path
+    for chunks in ((rows[:2], rows[2:4]), (rows[4:],)):
+        for chunk in chunks:
+            spark.createDataFrame(chunk, REQ_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        src = spark.readStream.schema(REQ_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+        admission_state.start_stateful_admission(src, ledger, outcomes, cert, "s", ckpt).awaitTermination()
+    got = {r["seq"]: (r["outcome"], r["publication_id"]) for r in admission_stream.read_outcomes(spark, outcomes).collect()}
+    minted = {tok: "pub_" + __import__("hashlib").sha256(f"s:{tok}".encode()).hexdigest()[:24] for tok in "ab"}
+    assert got == {1: ("UNTRUSTED_SIGNATURE", None), 2: ("ACCEPTED", minted["a"]), 3: ("REPLAYED", "pub_" + "1" * 24),
+                   4: ("ACCEPTED", minted["b"]), 5: ("REPLAYED", minted["a"]), 6: ("REPLAYED", minted["b"]),
+                   7: ("MISSING_REQUEST_TOKEN", None)}
+    stored = {r["request_token"]: r["batch_id"] for r in ledger_scan(spark, ledger).collect()}
+    assert set(stored) == {"known", "a", "b"} and stored["a"] == stored["known"] + 1

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, column: str = "stream_batch") -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, column: str = "stream_batch",
+                leading: list[str] | None = None) -> None:
     """Write ``df`` as the partition ``column=batch_id`` of the table at ``path``,
-    replacing that partition if the batch runs again."""
+    replacing that partition if the batch runs again.  ``leading`` names partition columns
+    already in ``df`` that come before the batch column (for pruning by key)."""
     (df.withColumn(column, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*(leading or []), column).parquet(path))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -19,7 +21,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, column: str = "stream_batch") -> DataFrame:
-    """All batch partitions of a per-batch table (empty when nothing was written yet)."""
+    """All batch partitions of a per-batch table (empty when nothing was written yet).
+    ``schema`` lists the data columns and any leading partition columns."""
     full = f"{schema}, {column} BIGINT"
     if not path_exists(spark, path):
         return spark.createDataFrame([], full)

@@ -28,7 +28,18 @@ from buildledger.session import ensure_conf
 from buildledger.streaming.common import path_exists, read_batches, write_batch
 
 _ROWS_SCHEMA = ("entry_id STRING, bundle_id STRING, component_id STRING, version STRING, size_bytes BIGINT, "
-                "record_type STRING, supersedes_id STRING, recorded_at STRING")
+                "record_type STRING, supersedes_id STRING, recorded_at STRING, id_bucket INT")
+_WITHDRAWN_SCHEMA = "entry_id STRING, id_bucket INT"
+# Fixed for the life of a state folder: stored rows carry their bucket.  More buckets prune
+# more finely but write more files per batch.
+ID_BUCKETS = 16
+
+
+def _id_bucket(col: str) -> F.Column:
+    """Directory bucket of an entry id: stored rows and withdrawn ids are partitioned by it, so
+    a join on (bucket, id) with a batch's few new ids reads only their buckets (dynamic
+    partition pruning)."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(ID_BUCKETS)).cast("int")
 _TOTALS_SCHEMA = "bundle_id STRING, artifact_count BIGINT, sized_count BIGINT, total_bytes BIGINT"
 
 
@@ -55,32 +66,38 @@ def update_totals(batch: DataFrame, stream_batch: int, state_dir: str, deduplica
     t = _tables(state_dir)
     rows_all = read_batches(spark, t["rows"], _ROWS_SCHEMA)
     rows_old = rows_all.filter(F.col("stream_batch") < stream_batch).drop("stream_batch")
-    w_old = read_batches(spark, t["withdrawn"], "entry_id STRING").filter(
+    w_old = read_batches(spark, t["withdrawn"], _WITHDRAWN_SCHEMA).filter(
         F.col("stream_batch") < stream_batch).drop("stream_batch")
 
     if deduplicated:
         fresh_rows = batch.select(*MANIFEST_COLUMNS)
     else:
         typed = normalize_manifest(batch.select(*MANIFEST_COLUMNS)).distinct()
-        fresh_rows = typed.join(rows_old, [typed[c].eqNullSafe(rows_old[c]) for c in MANIFEST_COLUMNS], "left_anti")
-    # Each batch's new rows and new withdrawn ids are stored in the batch's own partition and
+        old = rows_old.drop("id_bucket")
+        fresh_rows = typed.join(old, [typed[c].eqNullSafe(old[c]) for c in MANIFEST_COLUMNS], "left_anti")
+    # Each batch's new rows and new withdrawn ids are stored in the batch's own partitions and
     # read back, which also fixes them for the rest of the batch.
-    write_batch(fresh_rows, t["rows"], stream_batch)
-    new_rows = _batch_partition(spark, t["rows"], _ROWS_SCHEMA, stream_batch)
-    write_batch(withdrawn_ids(new_rows).join(w_old, "entry_id", "left_anti"), t["withdrawn"], stream_batch)
-    new_w = _batch_partition(spark, t["withdrawn"], "entry_id STRING", stream_batch)
+    write_batch(fresh_rows.withColumn("id_bucket", _id_bucket("entry_id")), t["rows"], stream_batch,
+                leading=["id_bucket"])
+    new_rows = _batch_partition(spark, t["rows"], _ROWS_SCHEMA, stream_batch).drop("id_bucket")
+    candidates = withdrawn_ids(new_rows).withColumn("id_bucket", _id_bucket("entry_id"))
+    write_batch(candidates.join(w_old, ["id_bucket", "entry_id"], "left_anti"), t["withdrawn"], stream_batch,
+                leading=["id_bucket"])
+    new_w = _batch_partition(spark, t["withdrawn"], _WITHDRAWN_SCHEMA, stream_batch)
     w_all = w_old.unionByName(new_w)
     had_withdrawals = not w_old.isEmpty()
     has_withdrawals = had_withdrawals or not new_w.isEmpty()
 
     new_builds = new_rows.filter(F.col("record_type") == BUILD)
-    added = new_builds.filter(F.col("entry_id").isNotNull()).join(w_all, "entry_id", "left_anti")
+    added = (new_builds.filter(F.col("entry_id").isNotNull()).withColumn("id_bucket", _id_bucket("entry_id"))
+             .join(w_all, ["id_bucket", "entry_id"], "left_anti").drop("id_bucket"))
     if not has_withdrawals:
         added = added.unionByName(new_builds.filter(F.col("entry_id").isNull()))
     old_builds = rows_old.filter(F.col("record_type") == BUILD)
-    removed = old_builds.filter(F.col("entry_id").isNotNull()).join(new_w, "entry_id", "left_semi")
+    removed = (old_builds.filter(F.col("entry_id").isNotNull())
+               .join(new_w, ["id_bucket", "entry_id"], "left_semi").drop("id_bucket"))
     if has_withdrawals and not had_withdrawals:
-        removed = removed.unionByName(old_builds.filter(F.col("entry_id").isNull()))
+        removed = removed.unionByName(old_builds.filter(F.col("entry_id").isNull()).drop("id_bucket"))
 
     delta = _bundle_delta(added, 1).unionByName(_bundle_delta(removed, -1))
     previous = _previous_totals(spark, t["totals"], stream_batch)

@@ -9,10 +9,12 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job in this package assumes.  Variant parsing must accept repeated
-# object keys (the last value wins, as JSON.parse does); AQE re-plans joins and splits
-# skewed partitions at run time.
+# Settings every job in this package assumes.  ANSI arithmetic makes an overflowing total
+# an error instead of a wrapped value; Variant parsing must accept repeated object keys (the
+# last value wins, as JSON.parse does); AQE re-plans joins and splits skewed partitions at
+# run time.
 REQUIRED_CONF = {
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

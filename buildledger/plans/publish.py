@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from buildledger.functions.descriptors import publication_id
 from buildledger.operators import admission, receipts as rcpt
 from buildledger.operators import reconcile as rc
 from buildledger.operators.signing import sign_descriptors
@@ -45,25 +44,6 @@ class PublisherState:
     report_path: str
 
 
-def plan_publication(bundles: DataFrame, receipts: DataFrame, ledger: DataFrame, key_id: str,
-                     salt: str) -> DataFrame:
-    """What a run will report for every named bundle, without signing or writing.
-
-    Stored receipts are used as they are; other bundles get token 'token-' + id, the
-    current key, and the ledger's id for the token if present, else the minted id.
-    """
-    ordered = rc.ordered_bundles(bundles).filter(F.col("bundle_id").isNotNull())
-    stored = ordered.join(receipts, "bundle_id").select(
-        "bundle_pos", "bundle_id", "key_id", "publication_id", "request_token", "status")
-    pending = ordered.join(receipts.select("bundle_id"), "bundle_id", "left_anti")
-    fresh = (rcpt.release_descriptors(pending).join(pending.select("bundle_id", "bundle_pos"), "bundle_id")
-             .join(ledger.select("request_token", F.col("publication_id").alias("_lid")), "request_token", "left"))
-    fresh = fresh.select("bundle_pos", "bundle_id", F.lit(key_id).alias("key_id"),
-                         F.coalesce("_lid", publication_id(salt, F.col("request_token"))).alias("publication_id"),
-                         "request_token", F.lit("PUBLISHED").alias("status"))
-    return rcpt.report_lines(stored.unionByName(fresh))
-
-
 def publish_releases(manifest: DataFrame, keys: DataFrame, signing_key: SigningKey, state: PublisherState,
                      salt: str, partitions: int | None = None) -> DataFrame:
     """Run the whole publishing pass; returns the report lines.

@@ -77,12 +77,13 @@ def update_totals(batch: DataFrame, stream_batch: int, state_dir: str, deduplica
         fresh_rows = typed.join(old, [typed[c].eqNullSafe(old[c]) for c in MANIFEST_COLUMNS], "left_anti")
     # Each batch's new rows and new withdrawn ids are stored in the batch's own partitions and
     # read back, which also fixes them for the rest of the batch.
-    write_batch(fresh_rows.withColumn("id_bucket", _id_bucket("entry_id")), t["rows"], stream_batch,
-                leading=["id_bucket"])
+    # Clustering the batch by bucket first writes one file per bucket, not one per task and bucket.
+    write_batch(fresh_rows.withColumn("id_bucket", _id_bucket("entry_id")).repartition(ID_BUCKETS, "id_bucket"),
+                t["rows"], stream_batch, leading=["id_bucket"])
     new_rows = _batch_partition(spark, t["rows"], _ROWS_SCHEMA, stream_batch).drop("id_bucket")
     candidates = withdrawn_ids(new_rows).withColumn("id_bucket", _id_bucket("entry_id"))
-    write_batch(candidates.join(w_old, ["id_bucket", "entry_id"], "left_anti"), t["withdrawn"], stream_batch,
-                leading=["id_bucket"])
+    write_batch(candidates.join(w_old, ["id_bucket", "entry_id"], "left_anti").repartition(ID_BUCKETS, "id_bucket"),
+                t["withdrawn"], stream_batch, leading=["id_bucket"])
     new_w = _batch_partition(spark, t["withdrawn"], _WITHDRAWN_SCHEMA, stream_batch)
     w_all = w_old.unionByName(new_w)
     had_withdrawals = not w_old.isEmpty()

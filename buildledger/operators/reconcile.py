@@ -43,8 +43,11 @@ def surviving_builds(rows: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """
     builds = rows.filter(F.col("record_type") == BUILD).drop("record_type", "supersedes_id")
     keyed = builds.filter(F.col("entry_id").isNotNull()).join(withdrawn, "entry_id", "left_anti")
-    any_withdrawn = withdrawn.select(F.lit(0).alias("_k")).distinct()
-    unkeyed = (builds.filter(F.col("entry_id").isNull()).withColumn("_k", F.lit(0))
+    # The key is 0 on both sides, written so that it is not folded to a constant (which
+    # would plan a nested-loop join): the set side is at most one row.
+    any_withdrawn = withdrawn.select(F.when(F.col("entry_id").isNotNull(), F.lit(0)).alias("_k")).distinct()
+    unkeyed = (builds.filter(F.col("entry_id").isNull())
+               .withColumn("_k", F.when(F.col("entry_id").isNull(), F.lit(0)))
                .join(F.broadcast(any_withdrawn), "_k", "left_anti").drop("_k"))
     return keyed.unionByName(unkeyed).select("entry_id", "bundle_id", "component_id", "version",
                                              "size_bytes", "recorded_at")

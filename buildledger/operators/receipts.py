@@ -20,11 +20,12 @@ def reuse_receipts(bundles: DataFrame, receipts: DataFrame) -> DataFrame:
         "key_id", "descriptor")
 
 
-def release_descriptors(bundles: DataFrame) -> DataFrame:
-    """Canonical descriptor text and request token for each bundle with an id."""
+def release_descriptors(bundles: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Canonical descriptor text and request token for each bundle with an id, with any
+    further bundle columns named in ``keep``."""
     named = bundles.filter(F.col("bundle_id").isNotNull())
     return named.select(
-        "bundle_id",
+        "bundle_id", *(keep or []),
         release_descriptor(F.col("bundle_id"), F.col("artifact_count"), F.col("total_bytes")).alias("descriptor"),
         request_token_for(F.col("bundle_id")).alias("request_token"))
 

@@ -68,8 +68,7 @@ def publish_releases(manifest: DataFrame, keys: DataFrame, signing_key: SigningK
 
     pending = ordered.filter(F.col("bundle_id").isNotNull()).join(
         receipts.select("bundle_id"), "bundle_id", "left_anti")
-    described = (rcpt.release_descriptors(pending)
-                 .join(pending.select("bundle_id", "bundle_pos"), "bundle_id").checkpoint(eager=True))
+    described = rcpt.release_descriptors(pending, keep=["bundle_pos"]).checkpoint(eager=True)
     admission_failures = None
     if not described.isEmpty():
         signed = sign_descriptors(described, signing_key, partitions).checkpoint(eager=True)

@@ -68,8 +68,7 @@ def receipt_ledger_reconcile_job(spark: SparkSession, tables_dir: str) -> DataFr
 def publish_dry_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a publishing run would submit, and the ledger receipt any token would replay."""
     pending = rcpt.pending_bundles(_bundles(spark, tables_dir), _receipts(spark, tables_dir))
-    described = pending.filter(F.col("bundle_id").isNotNull()).join(
-        rcpt.release_descriptors(pending), "bundle_id")
+    described = rcpt.release_descriptors(pending, keep=["artifact_count", "total_bytes"])
     ledger = read_table(spark, tables_dir, "gateway_ledger").select(
         "request_token", F.col("publication_id").alias("replay_publication_id"))
     return described.join(ledger, "request_token", "left").select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from buildledger.functions.manifest import (BUILD, MANIFEST_COLUMNS, WITHDRAWAL, recorded_instant,
                                             size_to_bigint, utc_day)
 from buildledger.session import checkpoint_root
+from buildledger.sources.tables import path_exists
 
 
 def manifest_profile(manifest: DataFrame) -> DataFrame:
@@ -55,20 +56,14 @@ def split_manifest(manifest: DataFrame, table_dir: str) -> tuple[DataFrame, Data
     tagged = manifest.select(*MANIFEST_COLUMNS).withColumn("reason", quarantine_reason(manifest))
     tagged = tagged.withColumn("lane", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     tagged.write.mode("errorifexists").partitionBy("lane").parquet(table_dir)
-    quarantined = spark.read.parquet(f"{table_dir}/lane=quarantine") if _exists(spark, f"{table_dir}/lane=quarantine") \
-        else spark.createDataFrame([], tagged.drop("lane").schema)
-    clean = spark.read.parquet(f"{table_dir}/lane=clean").drop("reason") if _exists(spark, f"{table_dir}/lane=clean") \
-        else spark.createDataFrame([], manifest.select(*MANIFEST_COLUMNS).schema)
+    lanes = {lane: f"{table_dir}/lane={lane}" for lane in ("quarantine", "clean")}
+    quarantined = (spark.read.parquet(lanes["quarantine"]) if path_exists(spark, lanes["quarantine"])
+                   else spark.createDataFrame([], tagged.drop("lane").schema))
+    clean = (spark.read.parquet(lanes["clean"]).drop("reason") if path_exists(spark, lanes["clean"])
+             else spark.createDataFrame([], manifest.select(*MANIFEST_COLUMNS).schema))
     return quarantined.select(*MANIFEST_COLUMNS, "reason"), clean.select(*MANIFEST_COLUMNS)
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def duplicate_row_report(manifest: DataFrame) -> DataFrame:
     """Raw rows (exact text, NULL equal to NULL) that occur more than once, with copies."""
     return (manifest.groupBy(*MANIFEST_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from buildledger.sources.tables import path_exists
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, column: str = "stream_batch",
                 leading: list[str] | None = None) -> None:
@@ -14,12 +16,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, column: str = "stream_b
      .option("partitionOverwriteMode", "dynamic").partitionBy(*(leading or []), column).parquet(path))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_batches(spark: SparkSession, path: str, schema: str, column: str = "stream_batch") -> DataFrame:
     """All batch partitions of a per-batch table (empty when nothing was written yet).
     ``schema`` lists the data columns and any leading partition columns."""

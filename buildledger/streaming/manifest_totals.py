@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from buildledger.functions.manifest import BUILD, MANIFEST_COLUMNS
 from buildledger.operators.reconcile import normalize_manifest, withdrawn_ids
 from buildledger.session import ensure_conf
-from buildledger.streaming.common import path_exists, read_batches, write_batch
+from buildledger.sources.tables import path_exists
+from buildledger.streaming.common import read_batches, write_batch
 
 _ROWS_SCHEMA = ("entry_id STRING, bundle_id STRING, component_id STRING, version STRING, size_bytes BIGINT, "
                 "record_type STRING, supersedes_id STRING, recorded_at STRING, id_bucket INT")

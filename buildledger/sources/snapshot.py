@@ -5,13 +5,14 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from buildledger.functions.manifest import MANIFEST_COLUMNS
+from buildledger.sources.tables import list_names, write_marker
 
 
 def manifest_snapshot(manifest: DataFrame, table_dir: str) -> DataFrame:
-    """Replace the snapshot with this run's raw rows and return the table as read back.
+    """Replace the snapshot with this run's raw rows and return the rows as read back.
 
     Each run writes its rows to a new version folder, then commits the version by adding one
     small marker file under ``_commits``.  Readers take the newest committed version, so
@@ -22,14 +23,12 @@ def manifest_snapshot(manifest: DataFrame, table_dir: str) -> DataFrame:
     root = table_dir.rstrip("/")
     version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     manifest.select(*MANIFEST_COLUMNS).write.mode("errorifexists").parquet(f"{root}/data/{version}")
-    (spark.createDataFrame([(version,)], "version STRING").coalesce(1)
-     .write.mode("errorifexists").json(f"{root}/_commits/{version}"))
-    return read_snapshot(spark, root)
+    write_marker(spark, f"{root}/_commits/{version}", version)
+    return spark.read.parquet(f"{root}/data/{version}")
 
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed snapshot version."""
+    """The newest committed snapshot version (version names sort by commit time)."""
     root = table_dir.rstrip("/")
-    latest = (spark.read.schema("version STRING").json(f"{root}/_commits/*")
-              .agg(F.max("version")).first()[0])
+    latest = max(list_names(spark, f"{root}/_commits"))
     return spark.read.parquet(f"{root}/data/{latest}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from buildledger.sources.tables import path_exists
+from buildledger.sources.tables import path_exists, read_marker, write_marker
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, column: str = "stream_batch",
@@ -28,7 +28,7 @@ def read_batches(spark: SparkSession, path: str, schema: str, column: str = "str
 def stable_origin(spark: SparkSession, marker_path: str, compute) -> int:
     """A number fixed at the first start of a query and read back on every restart."""
     if path_exists(spark, marker_path):
-        return int(spark.read.json(marker_path).first()["origin"])
+        return int(read_marker(spark, marker_path))
     origin = int(compute())
-    spark.createDataFrame([(origin,)], "origin BIGINT").coalesce(1).write.mode("errorifexists").json(marker_path)
+    write_marker(spark, marker_path, str(origin))
     return origin

@@ -14,6 +14,8 @@ from typing import Protocol
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from buildledger.session import ensure_conf
+
 
 class Transport(Protocol):
     def submit(self, descriptor: str, signature: str, request_token: str) -> tuple[int, str]:
@@ -46,6 +48,7 @@ RESPONSE_FIELDS = [T.StructField("http_status", T.IntegerType()),
 def deliver(signed: DataFrame, transport_factory: Callable[[], Transport],
             partitions: int | None = None) -> DataFrame:
     """Submit each row's descriptor, signature and request_token; add the raw response."""
+    ensure_conf(signed.sparkSession)
     schema = T.StructType(signed.schema.fields + RESPONSE_FIELDS)
 
     def submit_batches(batches):

@@ -99,3 +99,14 @@ def test_canonical_descriptors_and_conformance(spark):
     assert conf[3] == ("object", True, None, True)
     assert conf[4] == ("string", False, False, False)
     assert conf[5] == ("object", True, None, False)
+
+
+objects = st.dictionaries(st.text(max_size=4), json_values, min_size=0, max_size=4)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(objects, min_size=1, max_size=20))
+def test_structured_descriptors_through_spark_equal_direct_canonical_form(spark, descriptors):
+    bodies = [json.dumps({"request_token": "t", "signature": "s", "descriptor": d}) for d in descriptors]
+    got = {r["seq"]: r["canonical"] for r in canonical_descriptors(parse_requests(requests_df(spark, bodies))).collect()}
+    assert got == {i + 1: canonical_text(json.dumps(d)) for i, d in enumerate(descriptors)}

@@ -28,10 +28,10 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small marker file holding ``text``; fails if it already exists."""
+def write_marker(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Create a small marker file holding ``text``; fails if it exists unless ``replace``."""
     hpath, fs = _fs(spark, path)
-    stream = fs.create(hpath, False)
+    stream = fs.create(hpath, replace)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:

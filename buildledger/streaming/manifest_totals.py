@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from buildledger.functions.manifest import BUILD, MANIFEST_COLUMNS
 from buildledger.operators.reconcile import normalize_manifest, withdrawn_ids
 from buildledger.session import ensure_conf
-from buildledger.sources.tables import path_exists
+from buildledger.sources.tables import list_names, write_marker
 from buildledger.streaming.common import read_batches, write_batch
 
 _ROWS_SCHEMA = ("entry_id STRING, bundle_id STRING, component_id STRING, version STRING, size_bytes BIGINT, "
@@ -46,7 +46,8 @@ _TOTALS_SCHEMA = "bundle_id STRING, artifact_count BIGINT, sized_count BIGINT, t
 
 def _tables(state_dir: str) -> dict[str, str]:
     root = state_dir.rstrip("/")
-    return {"rows": f"{root}/rows", "withdrawn": f"{root}/withdrawn", "totals": f"{root}/totals"}
+    return {"rows": f"{root}/rows", "withdrawn": f"{root}/withdrawn", "totals": f"{root}/totals",
+            "versions": f"{root}/totals_versions"}
 
 
 def _bundle_delta(builds: DataFrame, sign: int) -> DataFrame:
@@ -102,26 +103,33 @@ def update_totals(batch: DataFrame, stream_batch: int, state_dir: str, deduplica
         removed = removed.unionByName(old_builds.filter(F.col("entry_id").isNull()).drop("id_bucket"))
 
     delta = _bundle_delta(added, 1).unionByName(_bundle_delta(removed, -1))
-    previous = _previous_totals(spark, t["totals"], stream_batch)
+    previous = _previous_totals(spark, state_dir, stream_batch)
     merged = (previous.unionByName(delta).groupBy("bundle_id")
               .agg(F.sum("artifact_count").alias("artifact_count"), F.sum("sized_count").alias("sized_count"),
                    F.sum("total_bytes").alias("total_bytes"))
               .filter(F.col("artifact_count") > 0))
     write_batch(merged, t["totals"], stream_batch)
+    # Every batch records its version, so that totals that became empty are not mistaken for
+    # the previous batch's.
+    write_marker(spark, f"{t['versions']}/{stream_batch:020d}", str(stream_batch), replace=True)
 
 
 def _batch_partition(spark, path: str, schema: str, stream_batch: int) -> DataFrame:
     return read_batches(spark, path, schema).filter(F.col("stream_batch") == stream_batch).drop("stream_batch")
 
 
-def _previous_totals(spark, totals_path: str, stream_batch: int) -> DataFrame:
-    if not path_exists(spark, totals_path):
-        return spark.createDataFrame([], _TOTALS_SCHEMA)
-    versions = spark.read.parquet(totals_path).filter(F.col("stream_batch") < stream_batch)
-    latest = versions.agg(F.max("stream_batch")).first()[0]
-    if latest is None:
+def _totals_version(spark, state_dir: str, before: int | None = None) -> DataFrame:
+    """The stored totals of the newest batch (before ``before``, if given); empty if none."""
+    t = _tables(state_dir)
+    versions = [int(n) for n in list_names(spark, t["versions"]) if n.isdigit()]
+    versions = [v for v in versions if before is None or v < before]
+    if not versions:
         return spark.createDataFrame([], _TOTALS_SCHEMA)
-    return versions.filter(F.col("stream_batch") == latest).drop("stream_batch")
+    return _batch_partition(spark, t["totals"], _TOTALS_SCHEMA, max(versions))
+
+
+def _previous_totals(spark, state_dir: str, stream_batch: int) -> DataFrame:
+    return _totals_version(spark, state_dir, before=stream_batch)
 
 
 def start_manifest_totals(manifest: DataFrame, state_dir: str, checkpoint_location: str,
@@ -145,8 +153,6 @@ def start_manifest_totals(manifest: DataFrame, state_dir: str, checkpoint_locati
 
 def read_totals(spark, state_dir: str) -> DataFrame:
     """The newest stored bundle totals (total_bytes NULL when no build has a size)."""
-    totals = spark.read.parquet(_tables(state_dir)["totals"])
-    latest = totals.agg(F.max("stream_batch")).first()[0]
-    current = totals.filter(F.col("stream_batch") == latest)
+    current = _totals_version(spark, state_dir)
     return current.select("bundle_id", F.col("artifact_count").cast("bigint"),
                           F.when(F.col("sized_count") > 0, F.col("total_bytes")).cast("bigint").alias("total_bytes"))

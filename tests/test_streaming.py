@@ -2,6 +2,7 @@
 
 import datetime
 
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from buildledger.operators import reconcile as rc
@@ -141,3 +142,22 @@ def test_stateful_admission_remembers_tokens_across_restart(spark, key_pairs, tm
                    7: ("MISSING_REQUEST_TOKEN", None)}
     stored = {r["request_token"]: r["batch_id"] for r in ledger_scan(spark, ledger).collect()}
     assert set(stored) == {"known", "a", "b"} and stored["a"] == stored["known"] + 1
+
+_ids = st.sampled_from(["E1", "E2", "E3", "W1", None])
+_row = st.one_of(
+    st.tuples(_ids, st.sampled_from(["B-1", "B-2", None]), st.just("C"), st.sampled_from(["1", "2"]),
+              st.sampled_from(["1", "01", "n/a", "-4"]), st.just("BUILD"), st.none(), st.just(T)),
+    st.tuples(st.sampled_from(["W1", "W2"]), st.just("B-1"), st.just("C"), st.just("1"), st.just("1"),
+              st.just("WITHDRAWAL"), _ids, st.just(T)))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(_row, min_size=1, max_size=10), st.lists(st.integers(0, 10), min_size=0, max_size=3))
+def test_incremental_totals_equal_batch_for_any_split(spark, rows, cuts):
+    import tempfile
+    expected = {tuple(r) for r in rc.reconcile(manifest_rows(spark, rows))["bundles"].collect()}
+    state = tempfile.mkdtemp(prefix="totals-")
+    bounds = sorted({0, len(rows), *[min(c, len(rows)) for c in cuts]})
+    for b, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        manifest_totals.update_totals(manifest_rows(spark, rows[lo:hi]), b, state)
+    assert {tuple(r) for r in manifest_totals.read_totals(spark, state).collect()} == expected

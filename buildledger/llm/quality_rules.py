@@ -91,7 +91,8 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_rated: int = 20_00
     """
     prepare(docs.sparkSession)
     rated = rated_documents(docs, labels, max_rated).select("good", statistics("text").alias("s")).select("good", "s.*")
-    rows = bounded_sample(rated.where(~_base_failed()), max_rated).toPandas()
+    rows = bounded_sample(rated, max_rated).toPandas()
+    rows = rows[~_base_failed(rows)]
     points, good = _points(rows), rows["good"].to_numpy(bool)
     if not good.any() or good.all():
         return QualityRules(None, float("inf"))
@@ -103,8 +104,8 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_rated: int = 20_00
     return QualityRules(forest, calibrate(scores[good & ~half] if (good & ~half).any() else scores[good], scores[~good]))
 
 
-def _base_failed():
-    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+def _base_failed(stats: pd.DataFrame) -> pd.Series:
+    return (stats["n_words"] < MIN_WORDS) | (100 * stats["n_repeat_words"] > MAX_REPEAT_PERCENT * stats["n_words"])
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules, prefix: str = "") -> DataFrame:
@@ -119,7 +120,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules, prefix: str = "") -> D
                                 T.StructField("score", T.DoubleType(), False), T.StructField("kept", T.BooleanType(), False)]))
     def judge(texts: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame([text_statistics(t) for t in texts], columns=_STATS_TYPE.names)
-        out["base_failed"] = (out["n_words"] < MIN_WORDS) | (100 * out["n_repeat_words"] > MAX_REPEAT_PERCENT * out["n_words"])
+        out["base_failed"] = _base_failed(out)
         out["score"] = rules.forest.scores(_points(out)) if rules.forest and len(out) else 0.0
         out["kept"] = ~out["base_failed"] & (out["score"] <= rules.threshold)
         return out

@@ -59,23 +59,33 @@ def js_number(value: float) -> str:
 
 
 def canonical(value) -> str:
-    """Serialise a parsed JSON value canonically (keys sorted by UTF-16 code units)."""
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if isinstance(value, str):
-        return js_string(value)
-    if isinstance(value, (int, float)):
-        return js_number(float(value))
-    if isinstance(value, list):
-        return "[" + ",".join(canonical(v) for v in value) + "]"
-    if isinstance(value, dict):
-        keys = sorted(value, key=lambda k: k.encode("utf-16-be", "surrogatepass"))
-        return "{" + ",".join(js_string(k) + ":" + canonical(value[k]) for k in keys) + "}"
-    raise TypeError(f"not a JSON value: {type(value).__name__}")
+    """Serialise a parsed JSON value canonically (keys sorted by UTF-16 code units), however deep."""
+    out: list[str] = []
+    todo: list[tuple[bool, object]] = [(False, value)]  # whether it is output text already
+    while todo:
+        done, item = todo.pop()
+        if done:
+            out.append(item)
+        elif item is None:
+            out.append("null")
+        elif isinstance(item, bool):
+            out.append("true" if item else "false")
+        elif isinstance(item, str):
+            out.append(js_string(item))
+        elif isinstance(item, (int, float)):
+            if math.isinf(item):
+                raise ValueError("a number outside the range of doubles has no canonical form")
+            out.append(js_number(float(item)))
+        elif isinstance(item, list):
+            parts = [part for v in item for part in ((True, ","), (False, v))][1:]
+            todo += reversed([(True, "["), *parts, (True, "]")])
+        elif isinstance(item, dict):
+            keys = sorted(item, key=lambda k: k.encode("utf-16-be", "surrogatepass"))
+            parts = [part for k in keys for part in ((True, ","), (True, js_string(k) + ":"), (False, item[k]))][1:]
+            todo += reversed([(True, "{"), *parts, (True, "}")])
+        else:
+            raise TypeError(f"not a JSON value: {type(item).__name__}")
+    return "".join(out)
 
 
 def _reject_constant(name: str):
@@ -94,7 +104,7 @@ def canonical_text(text: str | None) -> str | None:
         return None
     try:
         return canonical(parse(text))
-    except (ValueError, RecursionError):
+    except (ValueError, RecursionError):  # JSON parsers take thousands of levels, but not any number
         return None
 
 

@@ -11,10 +11,10 @@ BUILD = "BUILD"
 WITHDRAWAL = "WITHDRAWAL"
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # 'YYYY-MM-DDTHH:MM:SS' (or a space for 'T'), then 'Z', an offset like '+00:00', or nothing.
-_INSTANT_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_INSTANT_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def size_to_bigint(text: Column) -> Column:

@@ -16,8 +16,14 @@ VALIDATION_ERRORS = [MALFORMED_BODY, MISSING_REQUEST_TOKEN, MISSING_SIGNATURE, M
 
 
 def parse_body(body: Column) -> Column:
-    """Raw body text to VARIANT; NULL for empty or cut-off text."""
-    return F.try_parse_json(body)
+    """Text that is exactly one JSON value to VARIANT; NULL for any other text.
+
+    The parser stops after the first value and ignores what follows.  Text with something
+    behind its value doesn't parse both as an array's only item and as an object's only field.
+    """
+    alone = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(body))
 
 
 # Leading type word of a Variant schema and the JSON type it means.
@@ -49,7 +55,7 @@ def string_value(value: Column) -> Column:
 def integral_number(value: Column) -> Column:
     """BIGINT of a VARIANT number with no fractional part, else NULL."""
     as_double = F.try_variant_get(value, "$", "double")
-    return F.when((json_kind(value) == "number") & (as_double == F.floor(as_double)),
+    return F.when((json_kind(value) == "number") & (as_double == F.rint(as_double)),
                   F.try_variant_get(value, "$", "decimal(38,0)").try_cast("bigint"))
 
 

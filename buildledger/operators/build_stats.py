@@ -12,7 +12,7 @@ def component_totals(builds: DataFrame) -> DataFrame:
     return builds.groupBy("component_id").agg(
         F.count(F.lit(1)).alias("builds"),
         F.countDistinct("bundle_id").alias("bundles"),
-        F.sum("size_bytes").cast("bigint").alias("total_bytes"))
+        F.sum(F.col("size_bytes").cast("decimal(38,0)")).cast("bigint").alias("total_bytes"))
 
 
 def bundle_component_rollup(builds: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def bundle_component_rollup(builds: DataFrame) -> DataFrame:
     """
     rolled = builds.rollup("bundle_id", "component_id").agg(
         F.count(F.lit(1)).alias("artifact_count"),
-        F.sum("size_bytes").cast("bigint").alias("total_bytes"),
+        F.sum(F.col("size_bytes").cast("decimal(38,0)")).cast("bigint").alias("total_bytes"),
         F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "bundle_component").when(F.col("_gid") == 1, "bundle")
              .otherwise("all"))
@@ -76,19 +76,23 @@ def build_size_anomalies(builds: DataFrame, threshold: float = 3.5, min_builds:
 
     The usual size is the component's median and its spread the median absolute deviation
     (MAD), both learnt with mergeable quantile sketches.  A build is flagged when its robust
-    z-score ``0.6745 * (size - median) / MAD`` exceeds ``threshold`` in magnitude.  Components
-    with fewer than ``min_builds`` sized builds, or a MAD of 0, are not judged.
+    z-score ``0.6745 * (size - median) / MAD`` exceeds ``threshold`` in magnitude.  Where a
+    component has fewer than ``min_builds`` sized builds or a MAD of 0, the spread usual for all
+    components, as a share of the median, takes the MAD's place.
     """
     sized = builds.filter(F.col("size_bytes").isNotNull() & F.col("component_id").isNotNull())
     centre = (sized.groupBy("component_id")
               .agg(F.count(F.lit(1)).alias("component_builds"),
-                   F.percentile_approx("size_bytes", 0.5, accuracy).cast("double").alias("median_size"))
-              .filter(F.col("component_builds") >= min_builds))
+                   F.percentile_approx("size_bytes", 0.5, accuracy).cast("double").alias("median_size")))
+    away = F.abs(F.col("size_bytes") - F.col("median_size"))
     with_centre = sized.join(centre, "component_id")
+    scale = F.greatest(F.abs("median_size"), F.lit(1.0))
+    pooled = with_centre.filter(away > 0).agg(F.percentile_approx(away / scale, 0.5, accuracy)).first()[0] or 1.0
     spread = (with_centre.groupBy("component_id")
-              .agg(F.percentile_approx(F.abs(F.col("size_bytes") - F.col("median_size")), 0.5, accuracy)
-                   .cast("double").alias("mad")))
-    scored = (with_centre.join(spread, "component_id").filter(F.col("mad") > 0)
+              .agg(F.percentile_approx(away, 0.5, accuracy).cast("double").alias("own_mad")))
+    own = (F.col("component_builds") >= min_builds) & (F.col("own_mad") > 0)
+    scored = (with_centre.join(spread, "component_id")
+              .withColumn("mad", F.when(own, F.col("own_mad")).otherwise(scale * pooled))
               .withColumn("robust_z", F.lit(0.6745) * (F.col("size_bytes") - F.col("median_size")) / F.col("mad")))
     return (scored.filter(F.abs("robust_z") > threshold)
             .select("component_id", "entry_id", "bundle_id", "version", "size_bytes", "median_size", "mad",

@@ -14,6 +14,7 @@ from typing import Protocol
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from buildledger.functions.requests import parse_body
 from buildledger.session import ensure_conf
 
 
@@ -67,7 +68,7 @@ def deliver(signed: DataFrame, transport_factory: Callable[[], Transport],
 def validate_responses(responses: DataFrame) -> DataFrame:
     """Add ``valid`` and ``failure``: the call succeeded, the id is text, the token echoes
     the one sent and the status is PUBLISHED; otherwise the first failed check."""
-    doc = F.try_parse_json(F.col("response"))
+    doc = parse_body(F.col("response"))
 
     def kind_of(path: str):
         return F.schema_of_variant(F.try_variant_get(doc, path, "variant"))

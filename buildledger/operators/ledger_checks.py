@@ -32,7 +32,7 @@ def ledger_integrity(ledger: DataFrame) -> DataFrame:
     repeated_rows = ledger.join(repeated, "request_token", "left_semi").select(
         "publication_id", F.lit("REPEATED_TOKEN").alias("problem"))
     checks = F.array(
-        F.when(~F.coalesce(F.col("publication_id").rlike("^pub_[0-9a-f]{24}$"), F.lit(False)), F.lit("BAD_ID")),
+        F.when(~F.coalesce(F.col("publication_id").rlike(r"^pub_[0-9a-f]{24}\z"), F.lit(False)), F.lit("BAD_ID")),
         F.when(~F.coalesce(F.col("status") == "PUBLISHED", F.lit(False)), F.lit("BAD_STATUS")),
         F.when(parse_body(F.col("descriptor")).isNull(), F.lit("DESCRIPTOR_NOT_JSON")))
     row_rules = ledger.select("publication_id", F.explode(F.array_compact(checks)).alias("problem"))

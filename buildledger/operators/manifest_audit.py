@@ -137,7 +137,7 @@ def daily_manifest_activity(rows: DataFrame) -> DataFrame:
                  F.count(F.when(rt.isNull() | ~rt.isin(BUILD, WITHDRAWAL), 1)).alias("other")))
 
 
-def withdrawal_chains(rows: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def withdrawal_chains(rows: DataFrame) -> DataFrame:
     """Transitive withdrawal-of-withdrawal links per withdrawal id.
 
     Reachable pairs (source, id) grow one edge per round by a join of the newest pairs with
@@ -152,7 +152,7 @@ def withdrawal_chains(rows: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     hops = edges.select(F.col("src").alias("_mid"), F.col("dst").alias("_next"))
     reach = edges
     frontier = edges
-    for _ in range(max_rounds):
+    while True:
         step = (frontier.select("src", F.col("dst").alias("_mid")).join(hops, "_mid")
                 .select("src", F.col("_next").alias("dst")).distinct())
         fresh = step.join(reach, ["src", "dst"], "left_anti").checkpoint(eager=True)

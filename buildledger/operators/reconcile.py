@@ -54,9 +54,9 @@ def surviving_builds(rows: DataFrame, withdrawn: DataFrame) -> DataFrame:
 
 
 def bundle_totals(builds: DataFrame) -> DataFrame:
-    """COUNT(*) and SUM(size_bytes) per bundle; an overflowing sum fails (ANSI arithmetic)."""
+    """COUNT(*) and SUM(size_bytes) per bundle; a total outside BIGINT fails, whatever the row order."""
     return builds.groupBy("bundle_id").agg(F.count(F.lit(1)).alias("artifact_count"),
-                                           F.sum("size_bytes").cast("bigint").alias("total_bytes"))
+                                           F.sum(F.col("size_bytes").cast("decimal(38,0)")).cast("bigint").alias("total_bytes"))
 
 
 def ordered_bundles(bundles: DataFrame, position: str = "bundle_pos") -> DataFrame:

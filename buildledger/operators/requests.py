@@ -83,7 +83,7 @@ def descriptor_conformance(parsed: DataFrame) -> DataFrame:
 def _integral_or_big(value):
     """True for a JSON number with no fractional part (any magnitude)."""
     as_double = F.try_variant_get(value, "$", "double")
-    return F.coalesce((rq.json_kind(value) == "number") & (as_double == F.floor(as_double)), F.lit(False))
+    return F.coalesce((rq.json_kind(value) == "number") & (as_double == F.rint(as_double)), F.lit(False))
 
 
 def token_replay(parsed: DataFrame, ledger: DataFrame) -> DataFrame:

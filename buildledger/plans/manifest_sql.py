@@ -17,33 +17,16 @@ def _instant(col: str) -> str:
             f"'%Y-%m-%dT%H:%M:%S%z') END")
 
 
-RECONCILE_CTES = f"""
+TYPED_ROWS = f"""
 WITH typed AS (
   SELECT entry_id, bundle_id, component_id, version, {_SIZE} AS size_bytes,
          record_type, supersedes_id, recorded_at
   FROM build_manifest),
-rows_ AS (SELECT DISTINCT * FROM typed),
-withdrawn AS (
-  SELECT DISTINCT supersedes_id AS entry_id FROM rows_
-  WHERE record_type = 'WITHDRAWAL' AND supersedes_id IS NOT NULL AND supersedes_id <> ''),
-builds AS (
-  SELECT entry_id, bundle_id, component_id, version, size_bytes, recorded_at FROM rows_
-  WHERE record_type = 'BUILD' AND entry_id NOT IN (SELECT entry_id FROM withdrawn)),
-bundles AS (
-  SELECT bundle_id, count(*) AS artifact_count, CAST(sum(size_bytes) AS BIGINT) AS total_bytes
-  FROM builds GROUP BY bundle_id),
-ordered AS (
-  SELECT row_number() OVER (ORDER BY bundle_id ASC NULLS LAST) AS bundle_pos, * FROM bundles)
+rows_ AS (SELECT DISTINCT * FROM typed)
 """
 
-NORMALIZE_MANIFEST_SQL = RECONCILE_CTES + "SELECT * FROM typed"
-DEDUP_MANIFEST_SQL = RECONCILE_CTES + "SELECT * FROM rows_"
-WITHDRAWN_IDS_SQL = RECONCILE_CTES + "SELECT * FROM withdrawn"
-SURVIVING_BUILDS_SQL = RECONCILE_CTES + "SELECT * FROM builds"
-BUNDLE_TOTALS_SQL = RECONCILE_CTES + "SELECT * FROM bundles"
-ORDERED_BUNDLES_SQL = RECONCILE_CTES + (
-    "SELECT bundle_pos, bundle_id, artifact_count, total_bytes FROM ordered ORDER BY bundle_pos")
-RECONCILE_BUNDLES_SQL = ORDERED_BUNDLES_SQL
+NORMALIZE_MANIFEST_SQL = TYPED_ROWS + "SELECT * FROM typed"
+DEDUP_MANIFEST_SQL = TYPED_ROWS + "SELECT * FROM rows_"
 MANIFEST_SNAPSHOT_SQL = ("SELECT entry_id, bundle_id, component_id, version, size_bytes, record_type, "
                          "supersedes_id, recorded_at FROM build_manifest")
 
@@ -71,14 +54,8 @@ SELECT entry_id, bundle_id, component_id, version, size_bytes, record_type, supe
 FROM build_manifest GROUP BY ALL HAVING count(*) > 1
 """
 
-ENTRY_ID_COLLISIONS_SQL = RECONCILE_CTES + """
-SELECT entry_id, count(*) AS build_rows, count(DISTINCT bundle_id) AS bundles,
-       count(DISTINCT version) AS versions, entry_id IN (SELECT entry_id FROM withdrawn) AS withdrawn
-FROM rows_ WHERE record_type = 'BUILD' AND entry_id IS NOT NULL
-GROUP BY entry_id HAVING count(*) > 1
-"""
 
-DANGLING_WITHDRAWALS_SQL = RECONCILE_CTES + """
+DANGLING_WITHDRAWALS_SQL = TYPED_ROWS + """
 SELECT entry_id, bundle_id, supersedes_id, recorded_at,
   CASE WHEN supersedes_id IS NULL OR supersedes_id = '' THEN 'EMPTY'
        WHEN supersedes_id IN (SELECT entry_id FROM rows_ WHERE record_type = 'WITHDRAWAL' AND entry_id IS NOT NULL)
@@ -90,7 +67,7 @@ WHERE record_type = 'WITHDRAWAL'
        OR NOT EXISTS (SELECT 1 FROM rows_ b WHERE b.record_type = 'BUILD' AND b.entry_id = w.supersedes_id))
 """
 
-LATE_WITHDRAWALS_SQL = RECONCILE_CTES + f"""
+LATE_WITHDRAWALS_SQL = TYPED_ROWS + f"""
 , w AS (SELECT entry_id AS withdrawal_id, supersedes_id AS build_id, {_instant('recorded_at')} AS withdrawal_at
         FROM rows_ WHERE record_type = 'WITHDRAWAL'),
 b AS (SELECT entry_id AS build_id, bundle_id AS build_bundle_id, {_instant('recorded_at')} AS build_at
@@ -101,13 +78,8 @@ FROM w JOIN b ON w.build_id = b.build_id
 WHERE w.withdrawal_at IS NOT NULL AND b.build_at IS NOT NULL AND w.withdrawal_at < b.build_at
 """
 
-WITHDRAWN_BUNDLES_SQL = RECONCILE_CTES + """
-SELECT a.bundle_id, a.builds, a.bundle_id IS NOT NULL AND a.bundle_id IN (SELECT bundle_id FROM publish_receipts) AS has_receipt
-FROM (SELECT bundle_id, count(*) AS builds FROM rows_ WHERE record_type = 'BUILD' GROUP BY bundle_id) a
-WHERE NOT EXISTS (SELECT 1 FROM builds s WHERE s.bundle_id IS NOT DISTINCT FROM a.bundle_id)
-"""
 
-DAILY_MANIFEST_ACTIVITY_SQL = RECONCILE_CTES + f"""
+DAILY_MANIFEST_ACTIVITY_SQL = TYPED_ROWS + f"""
 SELECT CAST(timezone('UTC', {_instant('recorded_at')}) AS DATE) AS day,
        count(*) FILTER (WHERE record_type = 'BUILD') AS builds,
        count(*) FILTER (WHERE record_type = 'WITHDRAWAL') AS withdrawals,
@@ -115,35 +87,8 @@ SELECT CAST(timezone('UTC', {_instant('recorded_at')}) AS DATE) AS day,
 FROM rows_ GROUP BY 1
 """
 
-COMPONENT_TOTALS_SQL = RECONCILE_CTES + """
-SELECT component_id, count(*) AS builds, count(DISTINCT bundle_id) AS bundles,
-       CAST(sum(size_bytes) AS BIGINT) AS total_bytes
-FROM builds GROUP BY component_id
-"""
-
-BUNDLE_COMPONENT_ROLLUP_SQL = RECONCILE_CTES + """
-SELECT CASE grouping(bundle_id, component_id) WHEN 0 THEN 'bundle_component' WHEN 1 THEN 'bundle' ELSE 'all' END AS level,
-       bundle_id, component_id, count(*) AS artifact_count, CAST(sum(size_bytes) AS BIGINT) AS total_bytes
-FROM builds GROUP BY ROLLUP (bundle_id, component_id)
-"""
-
-LARGEST_BUNDLES_SQL = RECONCILE_CTES + """
-SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, bundle_id ASC NULLS LAST) AS INTEGER) AS rank,
-       bundle_id, artifact_count, total_bytes
-FROM bundles WHERE total_bytes IS NOT NULL
-ORDER BY total_bytes DESC, bundle_id ASC NULLS LAST LIMIT 10
-"""
 
-COMPONENT_VERSION_HISTORY_SQL = RECONCILE_CTES + f"""
-, t AS (SELECT component_id, version, {_instant('recorded_at')} AS at_ FROM builds WHERE component_id IS NOT NULL)
-SELECT component_id, count(DISTINCT version) AS versions, min(at_) AS first_at, max(at_) AS last_at,
-       CASE WHEN max(at_) IS NOT NULL THEN
-         (SELECT max(t2.version) FROM t t2 WHERE t2.component_id = t.component_id
-            AND t2.at_ = (SELECT max(t3.at_) FROM t t3 WHERE t3.component_id = t.component_id)) END AS latest_version
-FROM t GROUP BY component_id
-"""
-
-WITHDRAWAL_CHAINS_SQL = RECONCILE_CTES + """
+WITHDRAWAL_CHAINS_SQL = TYPED_ROWS + """
 , edges AS (SELECT DISTINCT entry_id AS src, supersedes_id AS dst FROM rows_
             WHERE record_type = 'WITHDRAWAL' AND entry_id IS NOT NULL
               AND supersedes_id IS NOT NULL AND supersedes_id <> ''),
@@ -158,10 +103,3 @@ SELECT src AS entry_id, CAST(count(DISTINCT dst) AS INTEGER) AS depth, bool_or(s
 FROM reach GROUP BY src
 """
 
-BUNDLE_WITHDRAWAL_RATES_SQL = RECONCILE_CTES + """
-SELECT a.bundle_id, a.builds, coalesce(s.surviving, 0) AS surviving, a.builds - coalesce(s.surviving, 0) AS withdrawn,
-       (a.builds - coalesce(s.surviving, 0)) / a.builds AS withdrawn_share
-FROM (SELECT bundle_id, count(*) AS builds FROM rows_ WHERE record_type = 'BUILD' GROUP BY bundle_id) a
-LEFT JOIN (SELECT bundle_id, count(*) AS surviving FROM builds GROUP BY bundle_id) s
-  ON s.bundle_id IS NOT DISTINCT FROM a.bundle_id
-"""

@@ -1,60 +1,11 @@
 """Reference SQL (DuckDB dialect) for the receipt, key and ledger jobs."""
 
-from buildledger.plans.manifest_sql import RECONCILE_CTES
-
-
-def _integral(doc: str, path: str) -> str:
-    """A JSON number with no fractional part at ``path`` as BIGINT, else NULL."""
-    return (f"CASE WHEN json_type({doc}, '{path}') IN ('UBIGINT', 'BIGINT') "
-            f"THEN TRY_CAST(json_extract({doc}, '{path}') AS BIGINT) "
-            f"WHEN json_type({doc}, '{path}') = 'DOUBLE' AND CAST(json_extract({doc}, '{path}') AS DOUBLE) "
-            f"= floor(CAST(json_extract({doc}, '{path}') AS DOUBLE)) "
-            f"THEN TRY_CAST(CAST(json_extract({doc}, '{path}') AS DOUBLE) AS BIGINT) END")
-
-
-_DESCRIPTOR_FIELDS = f"""
-  CASE WHEN json_valid(descriptor) AND json_type(descriptor) = 'OBJECT' THEN {_integral('descriptor', '$.artifact_count')} END AS d_count,
-  CASE WHEN json_valid(descriptor) AND json_type(descriptor) = 'OBJECT' THEN {_integral('descriptor', '$.total_bytes')} END AS d_total,
-  CASE WHEN json_valid(descriptor) AND json_type(descriptor) = 'OBJECT' AND json_type(descriptor, '$.bundle_id') = 'VARCHAR'
-       THEN json_extract_string(descriptor, '$.bundle_id') END AS d_bundle,
-  json_valid(descriptor) AND json_type(descriptor) = 'OBJECT' AS d_object
-"""
 
 CURRENT_SIGNING_KEY_SQL = """
 SELECT key_id, algorithm, certificate_ref, status FROM signing_keys
 WHERE status = 'current' AND key_id <> '' AND algorithm <> ''
 """
 
-PENDING_BUNDLES_SQL = RECONCILE_CTES + """
-SELECT * FROM bundles b WHERE NOT EXISTS (SELECT 1 FROM publish_receipts r WHERE r.bundle_id = b.bundle_id)
-"""
-
-REUSE_RECEIPTS_SQL = RECONCILE_CTES + """
-SELECT b.bundle_id, b.artifact_count, b.total_bytes, r.request_token, r.publication_id, r.status, r.key_id, r.descriptor
-FROM bundles b JOIN publish_receipts r ON r.bundle_id = b.bundle_id
-"""
-
-def _release(b: str, c: str, t: str) -> str:
-    """The canonical descriptor text for bundle ``b``, count ``c`` and total ``t``."""
-    return (f"'{{\"artifact_count\":' || CAST({c} AS VARCHAR) || ',\"bundle_id\":' || to_json({b}) "
-            f"|| ',\"total_bytes\":' || CAST(coalesce({t}, 0) AS VARCHAR) || '}}'")
-
-
-RELEASE_DESCRIPTORS_SQL = RECONCILE_CTES + f"""
-SELECT bundle_id, {_release('bundle_id', 'artifact_count', 'total_bytes')} AS descriptor,
-       'token-' || bundle_id AS request_token
-FROM bundles WHERE bundle_id IS NOT NULL
-"""
-
-STALE_RECEIPTS_SQL = RECONCILE_CTES + f"""
-SELECT bundle_id, publication_id, key_id, receipt_artifact_count, receipt_total_bytes, artifact_count, total_bytes
-FROM (
-  SELECT r.bundle_id, r.publication_id, r.key_id, d_count AS receipt_artifact_count, d_total AS receipt_total_bytes,
-         b.artifact_count, b.total_bytes
-  FROM (SELECT *, {_DESCRIPTOR_FIELDS} FROM publish_receipts) r JOIN bundles b ON r.bundle_id = b.bundle_id)
-WHERE receipt_artifact_count IS DISTINCT FROM artifact_count
-   OR receipt_total_bytes IS DISTINCT FROM coalesce(total_bytes, 0)
-"""
 
 KEY_USAGE_SUMMARY_SQL = """
 SELECT u.key_id, u.receipts, k.status AS key_status, coalesce(k.status = 'current', false) AS is_current
@@ -62,33 +13,6 @@ FROM (SELECT key_id, count(*) AS receipts FROM publish_receipts GROUP BY key_id)
 LEFT JOIN signing_keys k ON k.key_id = u.key_id
 """
 
-RECEIPTS_AUDIT_SQL = RECONCILE_CTES + f"""
-, key AS (SELECT key_id FROM signing_keys WHERE status = 'current' AND key_id <> '' AND algorithm <> ''),
-b AS (SELECT * FROM bundles WHERE bundle_id IS NOT NULL),
-r AS (SELECT *, {_DESCRIPTOR_FIELDS} FROM publish_receipts),
-j AS (SELECT b.bundle_id, b.artifact_count, b.total_bytes, r.* EXCLUDE (bundle_id) FROM b JOIN r ON b.bundle_id = r.bundle_id)
-SELECT bundle_id, 'MISSING_RECEIPT' AS finding FROM b WHERE bundle_id NOT IN (SELECT bundle_id FROM publish_receipts)
-UNION ALL SELECT bundle_id, 'EXTRA_RECEIPT' FROM publish_receipts WHERE bundle_id NOT IN (SELECT bundle_id FROM b)
-UNION ALL SELECT bundle_id, 'WRONG_TOKEN' FROM j WHERE request_token <> 'token-' || bundle_id
-UNION ALL SELECT bundle_id, 'WRONG_STATUS' FROM j WHERE status <> 'PUBLISHED'
-UNION ALL SELECT bundle_id, 'WRONG_KEY' FROM j WHERE key_id <> (SELECT key_id FROM key)
-UNION ALL SELECT bundle_id, 'STALE_DESCRIPTOR' FROM j
-  WHERE NOT (d_object AND coalesce(d_bundle = bundle_id, false) AND coalesce(d_count = artifact_count, false)
-             AND coalesce(d_total = coalesce(total_bytes, 0), false))
-UNION ALL SELECT bundle_id, 'NOT_CANONICAL' FROM j
-  WHERE d_bundle IS NULL OR d_count IS NULL OR d_total IS NULL
-     OR {_release('d_bundle', 'd_count', 'd_total')} <> descriptor
-"""
-
-PUBLICATION_REPORT_SQL = RECONCILE_CTES + """
-SELECT o.bundle_pos, CAST(l.line_no AS INTEGER) AS line_no, o.bundle_id,
-       CASE l.line_no WHEN 1 THEN 'BUNDLE ' || o.bundle_id || ' SIGNED KEY=' || r.key_id
-       ELSE 'BUNDLE ' || o.bundle_id || ' PUBLISHED RECEIPT=' || r.publication_id || ' TOKEN=' || r.request_token
-            || ' STATUS=' || r.status END AS line
-FROM ordered o JOIN publish_receipts r ON r.bundle_id = o.bundle_id
-CROSS JOIN (VALUES (1), (2)) l(line_no)
-ORDER BY o.bundle_pos, line_no
-"""
 
 RECEIPT_LEDGER_RECONCILE_SQL = """
 WITH j AS (
@@ -105,13 +29,6 @@ UNION ALL SELECT request_token, 'DESCRIPTOR_MISMATCH', receipt_publication_id, l
   WHERE has_r AND has_l AND rd <> ld
 """
 
-PUBLISH_DRY_RUN_SQL = RECONCILE_CTES + f"""
-SELECT b.bundle_id, b.artifact_count, b.total_bytes,
-       {_release('b.bundle_id', 'b.artifact_count', 'b.total_bytes')} AS descriptor,
-       'token-' || b.bundle_id AS request_token, l.publication_id AS replay_publication_id
-FROM bundles b LEFT JOIN gateway_ledger l ON l.request_token = 'token-' || b.bundle_id
-WHERE b.bundle_id IS NOT NULL AND b.bundle_id NOT IN (SELECT bundle_id FROM publish_receipts)
-"""
 
 LEDGER_SIZE_SQL = "SELECT count(*) AS n FROM gateway_ledger"
 

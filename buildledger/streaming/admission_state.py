@@ -14,6 +14,7 @@ id; a re-run batch finds its own rows there and appends nothing.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 from collections.abc import Callable
 
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from buildledger.operators import admission
+from buildledger.operators.signing import verify_bytes
 from buildledger.plans.gateway_jobs import prepare_requests
 from buildledger.sources.ledger import ledger_commit, ledger_scan
 from buildledger.streaming.common import stable_origin, write_batch
@@ -44,28 +46,22 @@ class TokenAdmission(StatefulProcessor):
         self.publication.update((initialState["publication_id"].iloc[0],))
 
     def handleInputRows(self, key, rows, timerValues):
-        from buildledger.operators.signing import verify_bytes
-        import tempfile
         token = key[0]
         batch = pd.concat(list(rows)).sort_values("seq")
         current = self.publication.get()[0] if self.publication.exists() else None
         accepted_now = False
         out = []
-        scratch = None
-        for seq, canonical, signature in zip(batch["seq"], batch["canonical"], batch["signature"]):
-            if current is not None:
-                out.append((seq, token, admission.REPLAYED, current, "PUBLISHED", canonical))
-                continue
-            if scratch is None:
-                scratch = tempfile.mkdtemp(prefix="admission-")
-            trusted = isinstance(signature, str) and isinstance(canonical, str) and \
-                verify_bytes(canonical.encode("utf-8"), signature, self.certificate_path, scratch)[0]
-            if trusted:
-                digest = hashlib.sha256(f"{self.salt}:{token}".encode("utf-8")).hexdigest()
-                current, accepted_now = "pub_" + digest[:24], True
-                out.append((seq, token, admission.ACCEPTED, current, "PUBLISHED", canonical))
-            else:
-                out.append((seq, token, admission.UNTRUSTED_SIGNATURE, None, None, None))
+        with tempfile.TemporaryDirectory(prefix="admission-") as scratch:
+            for seq, canonical, signature in zip(batch["seq"], batch["canonical"], batch["signature"]):
+                if current is not None:
+                    out.append((seq, token, admission.REPLAYED, current, "PUBLISHED", canonical))
+                elif (isinstance(signature, str) and isinstance(canonical, str)
+                      and verify_bytes(canonical.encode("utf-8"), signature, self.certificate_path, scratch)[0]):
+                    digest = hashlib.sha256(f"{self.salt}:{token}".encode("utf-8")).hexdigest()
+                    current, accepted_now = "pub_" + digest[:24], True
+                    out.append((seq, token, admission.ACCEPTED, current, "PUBLISHED", canonical))
+                else:
+                    out.append((seq, token, admission.UNTRUSTED_SIGNATURE, None, None, None))
         if accepted_now:
             self.publication.update((current,))
         yield pd.DataFrame(out, columns=["seq", "request_token", "outcome", "publication_id", "status",
@@ -89,7 +85,7 @@ def start_stateful_admission(requests: DataFrame, ledger_path: str, outcomes_pat
         "seq", "request_token", F.col("error").alias("outcome"), F.lit(None).cast("string").alias("publication_id"),
         F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("descriptor"))
     valid = prepared.filter(F.col("error").isNull()).select("seq", "request_token", "canonical", "signature")
-    initial = ledger.select("request_token", "publication_id").groupBy("request_token")
+    initial = ledger.filter(F.col("batch_id").isNull() | (F.col("batch_id") < origin)).select("request_token", "publication_id").groupBy("request_token")
     admitted = valid.groupBy("request_token").transformWithStateInPandas(
         TokenAdmission(certificate_path, salt), OUTCOME_SCHEMA, "Append", "None", initialState=initial)
     outcomes = admitted.unionByName(rejected)
@@ -98,10 +94,10 @@ def start_stateful_admission(requests: DataFrame, ledger_path: str, outcomes_pat
         ledger_batch = origin + stream_batch
         done = batch.checkpoint(eager=True)
         mine = ledger_scan(spark, ledger_path).filter(F.col("batch_id") == ledger_batch)
-        if mine.isEmpty():
-            accepted = admission.accepted_rows(done)
-            if not accepted.isEmpty():
-                ledger_commit(accepted, ledger_path, ledger_batch, check_stored=False)
+        # A run that was stopped may have appended some of the batch's rows already.
+        accepted = admission.accepted_rows(done).join(mine.select("request_token"), "request_token", "left_anti")
+        if not accepted.isEmpty():
+            ledger_commit(accepted, ledger_path, ledger_batch, check_stored=False)
         write_batch(done.select(*admission.OUTCOME_COLUMNS), outcomes_path, stream_batch)
 
     writer = outcomes.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_location)

@@ -54,7 +54,7 @@ def _bundle_delta(builds: DataFrame, sign: int) -> DataFrame:
     return builds.groupBy("bundle_id").agg(
         (F.count(F.lit(1)) * sign).alias("artifact_count"),
         (F.count("size_bytes") * sign).alias("sized_count"),
-        (F.coalesce(F.sum("size_bytes"), F.lit(0)) * sign).alias("total_bytes"))
+        (F.coalesce(F.sum(F.col("size_bytes").cast("decimal(38,0)")), F.lit(0)) * sign).alias("total_bytes"))
 
 
 def update_totals(batch: DataFrame, stream_batch: int, state_dir: str, deduplicated: bool = False) -> None:
@@ -106,7 +106,7 @@ def update_totals(batch: DataFrame, stream_batch: int, state_dir: str, deduplica
     previous = _previous_totals(spark, state_dir, stream_batch)
     merged = (previous.unionByName(delta).groupBy("bundle_id")
               .agg(F.sum("artifact_count").alias("artifact_count"), F.sum("sized_count").alias("sized_count"),
-                   F.sum("total_bytes").alias("total_bytes"))
+                   F.sum("total_bytes").cast("bigint").alias("total_bytes"))
               .filter(F.col("artifact_count") > 0))
     write_batch(merged, t["totals"], stream_batch)
     # Every batch records its version, so that totals that became empty are not mistaken for

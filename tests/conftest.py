@@ -46,11 +46,3 @@ def mint_key_pair(folder: str, name: str):
 def key_pairs():
     folder = tempfile.mkdtemp(prefix="buildledger-test-keys-")
     return {name: mint_key_pair(folder, name) for name in ["key-new", "key-old", "key-foreign"]}
-
-
-MANIFEST_SCHEMA = ("entry_id STRING, bundle_id STRING, component_id STRING, version STRING, size_bytes STRING, "
-                   "record_type STRING, supersedes_id STRING, recorded_at STRING")
-
-
-def manifest_rows(spark, rows):
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)

@@ -61,17 +61,17 @@ def test_size_anomalies_match_brute_force(spark, data_root):
     # Collected as Python ints: a float64 column would round sizes above 2**53.
     pdf = pd.DataFrame([r.asDict() for r in builds.collect()], dtype=object)
     pdf = pdf[pdf["size_bytes"].notna() & pdf["component_id"].notna()]
+    groups = {comp: [(r.entry_id, int(r.size_bytes)) for r in grp.itertuples()] for comp, grp in pdf.groupby("component_id")}
+    medians = {comp: exact_quantile([size for _, size in own], 0.5) for comp, own in groups.items()}
+    shares = [abs(size - medians[comp]) / max(abs(medians[comp]), 1) for comp, own in groups.items()
+              for _, size in own if size != medians[comp]]
+    pooled = exact_quantile(shares, 0.5)
     flagged = set()
-    for comp, grp in pdf.groupby("component_id"):
-        sizes = [int(x) for x in grp["size_bytes"]]
-        if len(sizes) < 5:
-            continue
-        med = exact_quantile(sizes, 0.5)
-        mad = exact_quantile([abs(x - med) for x in sizes], 0.5)
-        if mad == 0:
-            continue
-        for r in grp.itertuples():
-            if abs(0.6745 * (int(r.size_bytes) - med) / mad) > 3.5:
-                flagged.add((comp, r.entry_id, int(r.size_bytes)))
+    for comp, own in groups.items():
+        med = medians[comp]
+        mad = exact_quantile([abs(size - med) for _, size in own], 0.5)
+        if len(own) < 5 or mad == 0:
+            mad = max(abs(med), 1) * pooled
+        flagged |= {(comp, entry, size) for entry, size in own if abs(0.6745 * (size - med) / mad) > 3.5}
     got_set = {(r.component_id, r.entry_id, int(r.size_bytes)) for r in got.itertuples()}
     assert got_set == flagged and len(flagged) > 0

@@ -2,7 +2,7 @@
 
 from buildledger.operators import manifest_audit as ma
 from buildledger.operators import reconcile as rc
-from conftest import manifest_rows
+from manifest_builder import manifest_rows
 
 T = "2026-06-02T09:31:00Z"
 

@@ -7,7 +7,7 @@ from buildledger.plans.publish import PublisherState, publish_releases
 from buildledger.sources.keys import SigningKeyError
 from buildledger.sources.ledger import ledger_scan
 from buildledger.sources.receipts import receipts_scan
-from conftest import manifest_rows
+from manifest_builder import manifest_rows
 
 T = "2026-06-02T09:31:00Z"
 KEYS_SCHEMA = "key_id STRING, algorithm STRING, certificate_ref STRING, status STRING"

@@ -4,7 +4,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from buildledger.operators import reconcile as rc
-from conftest import manifest_rows
+from manifest_builder import manifest_rows
 
 T0 = "2026-06-02T09:31:00Z"
 

@@ -10,7 +10,7 @@ from buildledger.operators.requests import hourly_request_counts, parse_requests
 from buildledger.operators.signing import sign_descriptors
 from buildledger.sources.ledger import ledger_scan
 from buildledger.streaming import admission_stream, manifest_totals, request_counts
-from conftest import MANIFEST_SCHEMA, manifest_rows
+from manifest_builder import MANIFEST_SCHEMA, manifest_rows
 
 T = "2026-06-02T09:31:00Z"
 ROWS = [("E1", "B-1", "C", "1", "5", "BUILD", None, T), ("E2", "B-1", "C", "1", "n/a", "BUILD", None, T),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from buildledger.functions.descriptors import publication_id
 from buildledger.operators import receipts as rcpt
 from buildledger.operators import reconcile as rc
+from buildledger.operators.delivery import validate_responses
 from buildledger.session import ensure_conf, scratch_dir
 from buildledger.sources.keys import current_key_id, current_signing_key
 from buildledger.sources.receipts import receipts_append, receipts_scan
@@ -94,3 +95,11 @@ def receipts_append_job(spark: SparkSession, tables_dir: str, receipts_path: str
     stored = receipts_scan(spark, receipts_path)
     rows = new_receipts(spark, tables_dir, stored, read_table(spark, tables_dir, "gateway_ledger"), salt)
     return receipts_append(rows, receipts_path)
+
+
+def gateway_response_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored gateway response: whether it is a valid receipt for the token sent, else the first failed check."""
+    ensure_conf(spark)
+    responses = read_table(spark, tables_dir, "gateway_responses").select(
+        "response_id", "http_status", F.col("sent_token").alias("request_token"), F.col("body").alias("response"))
+    return validate_responses(responses).select("response_id", "request_token", "publication_id", "valid", "failure")

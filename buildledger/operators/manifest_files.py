@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from buildledger.functions.csvtext import parse_csv_text
 from buildledger.functions.manifest import MANIFEST_COLUMNS
@@ -19,11 +19,15 @@ def parse_files(files: DataFrame) -> DataFrame:
     return parsed.select("file_id", "_p.has_bom", "_p.header", "_p.records")
 
 
+def _bad_records() -> Column:
+    """How many records of a file have another number of fields than its header."""
+    return F.size(F.filter("records", lambda r: F.size(r) != F.size("header")))
+
+
 def file_checks(parsed: DataFrame) -> DataFrame:
     """Per file: data records, records with a wrong field count, missing manifest columns,
     byte-order mark and ACCEPTED / REJECTED."""
-    width = F.size("header")
-    bad = F.size(F.filter("records", lambda r: F.size(r) != width))
+    bad = _bad_records()
     missing = F.lit(0)
     for c in MANIFEST_COLUMNS:
         missing = missing + F.when(F.array_contains("header", c), 0).otherwise(1)
@@ -40,7 +44,7 @@ def ingest_rows(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     at its header position (NULL when the header lacks it), and empty fields become NULL.
     """
     checks = file_checks(parsed).select("file_id", "status")
-    accepted = parsed.join(checks.filter(F.col("status") == "ACCEPTED"), "file_id", "left_semi")
+    accepted = parsed.filter(F.coalesce(_bad_records() == 0, F.lit(True)))
     exploded = accepted.select("file_id", "header", F.posexplode("records").alias("_pos", "_rec"))
     cols = []
     for c in MANIFEST_COLUMNS:

@@ -59,8 +59,8 @@ def ledger_commit(accepted: DataFrame, ledger_path: str, batch_id: int, check_st
     stored = ledger_scan(spark, ledger_path)
     repeats_within = not (rows.groupBy("request_token").count().filter("count > 1").isEmpty()
                           and rows.groupBy("publication_id").count().filter("count > 1").isEmpty())
-    repeats_stored = check_stored and not (rows.join(stored, "request_token", "left_semi").isEmpty()
-                                           and rows.join(stored, "publication_id", "left_semi").isEmpty())
+    repeats_stored = check_stored and not (stored.join(rows.select("request_token"), "request_token", "left_semi").isEmpty()
+                                           and stored.join(rows.select("publication_id"), "publication_id", "left_semi").isEmpty())
     if repeats_within or repeats_stored:
         raise LedgerConflict("ledger append would repeat a request token or publication id")
     rows.write.mode("append").parquet(ledger_path)

@@ -33,7 +33,8 @@ def receipts_append(new_rows: DataFrame, receipts_path: str) -> DataFrame:
         raise ReceiptConflict("a new receipt has a NULL column")
     if not rows.groupBy("bundle_id").count().filter(F.col("count") > 1).isEmpty():
         raise ReceiptConflict("new receipts repeat a bundle_id")
-    if not rows.join(stored, "bundle_id", "left_semi").isEmpty():
+    # The few new rows are the side that is looked up, so the planner can send them to the stored ones.
+    if not stored.join(rows.select("bundle_id"), "bundle_id", "left_semi").isEmpty():
         raise ReceiptConflict("a new receipt names a bundle_id that is already stored")
     rows.write.mode("append").parquet(receipts_path)
     return receipts_scan(spark, receipts_path)

@@ -1,7 +1,6 @@
 """Receipts, ledger and audit jobs on small tables built by each test."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from buildledger.operators import audits, receipts as rcpt
 from buildledger.sources.ledger import LedgerConflict, ledger_commit, ledger_import, ledger_scan

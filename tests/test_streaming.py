@@ -3,7 +3,6 @@
 import datetime
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from buildledger.operators import reconcile as rc
 from buildledger.operators.requests import hourly_request_counts, parse_requests

@@ -69,7 +69,7 @@ def unanswered_valid(requests: DataFrame, ledger: DataFrame) -> DataFrame:
             .join(ledger.select("request_token"), "request_token", "left_anti"))
 
 
-def admit_requests(requests: DataFrame, ledger: DataFrame, certificate_path: str, salt: str,
+def admit_requests(requests: DataFrame, ledger: DataFrame, certificate: str, salt: str,
                    partitions: int | None = None, materialized: bool = False) -> DataFrame:
     """One outcome per request; see the module docstring for the rule.
 
@@ -83,7 +83,7 @@ def admit_requests(requests: DataFrame, ledger: DataFrame, certificate_path: str
         requests = requests.checkpoint(eager=True)
     require_unique_seq(requests)
     to_check = unanswered_valid(requests, ledger).select("seq", "canonical", "signature")
-    trusted = verify_signatures(to_check, certificate_path, partitions=partitions).select("seq", "trusted")
+    trusted = verify_signatures(to_check, certificate, partitions=partitions).select("seq", "trusted")
     return admission_outcomes(requests, ledger, trusted, salt)
 
 

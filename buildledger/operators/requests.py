@@ -20,26 +20,27 @@ RETRY_GAP_MICROS = 10 * 60 * 1_000_000  # a gap of more than 10 minutes starts a
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per request with its typed fields, validation error and descriptor bytes.
 
-    Columns: seq, received_at, sent_at, signer_key_id, request_token, signature, error,
+    Columns: seq, those of received_at, sent_at and signer_key_id that the log has, request_token, signature, error,
     descriptor_kind, descriptor_text (a string descriptor's value) and descriptor_json
     (any other descriptor, as JSON text for canonicalisation).
     """
     ensure_conf(requests.sparkSession)
     body = rq.parse_body(F.col("body"))
-    parsed = requests.select("seq", "received_at", "sent_at", "signer_key_id", body.alias("_v"))
+    logged = ["seq"] + [c for c in ("received_at", "sent_at", "signer_key_id") if c in requests.columns]
+    parsed = requests.select(*logged, body.alias("_v"))
     # Fields of a non-object body (an array, a number) are absent; try_variant_get gives
     # SQL NULL for them.
     token = rq.field(F.col("_v"), "request_token")
     signature = rq.field(F.col("_v"), "signature")
     descriptor = rq.field(F.col("_v"), "descriptor")
     parsed = parsed.select(
-        "seq", "received_at", "sent_at", "signer_key_id", "_v",
+        *logged, "_v",
         rq.string_value(token).alias("request_token"),
         rq.string_value(signature).alias("signature"),
         descriptor.alias("_d"))
     kind = rq.json_kind(F.col("_d"))
     return parsed.select(
-        "seq", "received_at", "sent_at", "signer_key_id", "request_token", "signature",
+        *logged, "request_token", "signature",
         rq.validation_error(F.col("_v"), F.col("request_token"), F.col("signature"), F.col("_d")).alias("error"),
         kind.alias("descriptor_kind"),
         F.when(kind == "string", rq.string_value(F.col("_d"))).alias("descriptor_text"),

@@ -1,103 +1,35 @@
-"""Detached CMS signatures made and checked by OpenSSL on the executors.
-
-Each Arrow batch is handled by one Python worker that signs or verifies row by row, through
-libcrypto in process (``operators.cms``) or, where that cannot be loaded, the ``openssl cms``
-command;
-the input is repartitioned by row count first (a fixed-number repartition, which adaptive
-execution does not coalesce), so the CPU-heavy subprocess work spreads over all task slots
-even when the rows are only a few bytes each.
+"""Detached CMS signatures made and checked on the executors.
+
+Each Arrow batch is handled by one Python worker that signs or verifies row by row through
+OpenSSL (``operators.cms``).  The rows are first spread by number over at least as many tasks
+as a shuffle has (a fixed-number repartition, which adaptive execution does not coalesce),
+because the work is in the processor even when the rows are only a few bytes each.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
-import subprocess
-import tempfile
-
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from buildledger.operators.cms import libcrypto
+from buildledger.operators.cms import MALFORMED_SIGNATURE, libcrypto
 from buildledger.session import ensure_conf
 from buildledger.sources.keys import SigningKey
 
-PEM_HEADER = "-----BEGIN CMS-----"
-
-
-class OpenSSLMissing(RuntimeError):
-    """``openssl`` cannot be run, so no signature can be made or trusted."""
-
-
-def _openssl() -> str:
-    path = shutil.which("openssl")
-    if not path:
-        raise OpenSSLMissing("openssl is not on PATH")
-    return path
-
-
-def require_backend() -> None:
-    """Fail before a job starts when neither libcrypto nor the ``openssl`` command is usable."""
-    if libcrypto() is None:
-        _openssl()
-
-
-def check_readable(*paths: str) -> None:
-    """Fail before a job starts when a key or certificate file cannot be read."""
-    for p in paths:
-        if not p or not os.access(p, os.R_OK):
-            raise FileNotFoundError(f"cannot read key material: {p}")
-
+VERDICT_FIELDS = [T.StructField("trusted", T.BooleanType()), T.StructField("reason", T.StringType()),
+                  T.StructField("detail", T.StringType())]
 
-def sign_bytes(data: bytes, key: SigningKey) -> str:
-    """PEM detached CMS signature over exactly ``data`` (no newline added)."""
-    native = libcrypto()
-    if native is not None:
-        return native.sign(data, key.certificate_path, key.private_key_path)
-    return sign_bytes_with_command(data, key)
 
+def verify_bytes(data: bytes, signature: str, certificate: str) -> tuple[bool, str | None, str | None]:
+    """(trusted, reason, detail) of a PEM detached signature over exactly ``data``, with
+    ``certificate`` (PEM text) as the only trust anchor.  Expiry and purpose are not checked."""
+    return libcrypto().verify(data, signature, certificate)
 
-def sign_bytes_with_command(data: bytes, key: SigningKey) -> str:
-    """The same signature made by the ``openssl cms`` command."""
-    out = subprocess.run(
-        [_openssl(), "cms", "-sign", "-binary", "-outform", "PEM", "-signer", key.certificate_path,
-         "-inkey", key.private_key_path],
-        input=data, capture_output=True, check=True)
-    return out.stdout.decode("ascii")
 
-
-def verify_bytes(data: bytes, signature: str, certificate_path: str, scratch: str) -> tuple[bool, str]:
-    """Verify a PEM detached signature over ``data`` with ``certificate_path`` as the only
-    trust anchor and signer source: OpenSSL's default CA folder and store are switched off and
-    certificates embedded in the signature are ignored.  Expiry and purpose are not checked."""
-    if PEM_HEADER not in signature:
-        return False, "signature is not PEM CMS"
-    native = libcrypto()
-    if native is not None:
-        return native.verify(data, signature, certificate_path)
-    return verify_bytes_with_command(data, signature, certificate_path, scratch)
-
-
-def verify_bytes_with_command(data: bytes, signature: str, certificate_path: str, scratch: str) -> tuple[bool, str]:
-    """The same check made by the ``openssl cms`` command."""
-    content = os.path.join(scratch, "content.bin")
-    sig = os.path.join(scratch, "signature.pem")
-    with open(content, "wb") as fh:
-        fh.write(data)
-    with open(sig, "w", encoding="utf-8") as fh:
-        fh.write(signature)
-    res = subprocess.run(
-        [_openssl(), "cms", "-verify", "-binary", "-inform", "PEM", "-in", sig, "-content", content,
-         "-certfile", certificate_path, "-CAfile", certificate_path, "-no-CApath", "-no-CAstore",
-         "-nointern", "-purpose", "any", "-no_check_time", "-out", os.devnull],
-        capture_output=True)
-    if res.returncode == 0:
-        return True, ""
-    return False, res.stderr.decode("utf-8", "replace").strip().splitlines()[0] if res.stderr else "failed"
-
-
-def _parallelism(df: DataFrame, partitions: int | None) -> int:
-    return partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` over ``partitions`` tasks, or as many as the session gives a shuffle or has slots."""
+    spark = df.sparkSession
+    return df.repartition(partitions or max(spark.sparkContext.defaultParallelism,
+                                            int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def sign_with_keys(df: DataFrame, text_col: str, key_col: str, keys: dict[str, SigningKey],
@@ -107,21 +39,19 @@ def sign_with_keys(df: DataFrame, text_col: str, key_col: str, keys: dict[str, S
     Rows whose key is not in ``keys`` (or whose text is NULL) get NULL.
     """
     ensure_conf(df.sparkSession)
-    for key in keys.values():
-        check_readable(key.certificate_path, key.private_key_path)
-    require_backend()
     schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.StringType())])
 
+    def sign(text, key_id):
+        key = keys.get(key_id) if isinstance(key_id, str) else None
+        if key is not None and isinstance(text, str):
+            return libcrypto().sign(text.encode("utf-8"), key.certificate, key.private_key)
+
     def sign_batches(batches):
         for pdf in batches:
-            sigs = []
-            for text, key_id in zip(pdf[text_col], pdf[key_col]):
-                key = keys.get(key_id) if isinstance(key_id, str) else None
-                sigs.append(sign_bytes(text.encode("utf-8"), key) if key is not None and isinstance(text, str) else None)
-            pdf[out_col] = pd.Series(sigs, index=pdf.index, dtype=object)
+            pdf[out_col] = pd.Series(map(sign, pdf[text_col], pdf[key_col]), index=pdf.index, dtype=object)
             yield pdf
 
-    return df.repartition(_parallelism(df, partitions)).mapInPandas(sign_batches, schema)
+    return spread(df, partitions).mapInPandas(sign_batches, schema)
 
 
 def sign_descriptors(df: DataFrame, key: SigningKey, partitions: int | None = None) -> DataFrame:
@@ -130,39 +60,34 @@ def sign_descriptors(df: DataFrame, key: SigningKey, partitions: int | None = No
     return sign_with_keys(keyed, "descriptor", "key_id", {key.key_id: key}, partitions=partitions)
 
 
-def verify_pairs(pairs: DataFrame, certificate_path: str, partitions: int | None = None) -> DataFrame:
-    """Verify distinct (content, signature) rows; adds ``trusted`` and ``detail``."""
+def verify_pairs(pairs: DataFrame, certificate: str, partitions: int | None = None) -> DataFrame:
+    """Verify (content, signature) rows; adds ``trusted``, ``reason`` and ``detail``."""
     ensure_conf(pairs.sparkSession)
-    check_readable(certificate_path)
-    require_backend()
-    schema = T.StructType(pairs.schema.fields + [T.StructField("trusted", T.BooleanType()),
-                                                 T.StructField("detail", T.StringType())])
+    schema = T.StructType(pairs.schema.fields + VERDICT_FIELDS)
 
     def verify_batches(batches):
-        scratch = tempfile.mkdtemp(prefix="cms-verify-")
-        try:
-            for pdf in batches:
-                results = [verify_bytes(c.encode("utf-8"), s, certificate_path, scratch)
-                           if isinstance(c, str) and isinstance(s, str) else (False, "missing input")
-                           for c, s in zip(pdf["content"], pdf["signature"])]
-                pdf["trusted"] = pd.Series([r[0] for r in results], index=pdf.index, dtype=bool)
-                pdf["detail"] = pd.Series([r[1] for r in results], index=pdf.index, dtype=object)
-                yield pdf
-        finally:
-            shutil.rmtree(scratch, ignore_errors=True)
-
-    return pairs.repartition(_parallelism(pairs, partitions)).mapInPandas(verify_batches, schema)
-
-
-def verify_signatures(df: DataFrame, certificate_path: str, content_col: str = "canonical",
+        for pdf in batches:
+            verdicts = [verify_bytes(c.encode("utf-8"), s, certificate) for c, s in zip(pdf["content"], pdf["signature"])]
+            for i, field in enumerate(VERDICT_FIELDS):
+                pdf[field.name] = pd.Series([v[i] for v in verdicts], index=pdf.index, dtype=object)
+            yield pdf
+
+    return spread(pairs, partitions).mapInPandas(verify_batches, schema)
+
+
+def verify_signatures(df: DataFrame, certificate: str, content_col: str = "canonical",
                       signature_col: str = "signature", partitions: int | None = None) -> DataFrame:
-    """Add ``trusted`` to each row: does its signature verify over its content bytes?
+    """Add to each row whether its signature verifies over its content bytes (``trusted``), the
+    ``reason`` if it does not, and the verifier's message (``detail``).
 
-    Only the distinct (content, signature) pairs are verified, then joined back.
+    Only the distinct (content, signature) pairs are verified, then joined back.  A row without
+    content or signature is malformed.
     """
     pairs = (df.select(F.col(content_col).alias("content"), F.col(signature_col).alias("signature"))
              .filter(F.col("content").isNotNull() & F.col("signature").isNotNull()).distinct())
-    checked = verify_pairs(pairs, certificate_path, partitions).select(
-        F.col("content").alias(content_col), F.col("signature").alias(signature_col), "trusted")
-    return (df.join(checked, [content_col, signature_col], "left")
-            .withColumn("trusted", F.coalesce("trusted", F.lit(False))))
+    checked = verify_pairs(pairs, certificate, partitions).withColumnsRenamed(
+        {"content": content_col, "signature": signature_col})
+    known = F.col("trusted").isNotNull()
+    return df.join(checked, [content_col, signature_col], "left").withColumns({
+        "reason": F.when(known, F.col("reason")).otherwise(F.lit(MALFORMED_SIGNATURE)),
+        "trusted": F.coalesce("trusted", F.lit(False))})

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from buildledger.operators import admission
 from buildledger.operators.requests import parse_requests, with_descriptor_bytes
+from buildledger.operators.signing import verify_signatures
 from buildledger.session import checkpoint_root
+from buildledger.sources.keys import current_certificate
 from buildledger.sources.ledger import ledger_commit, ledger_scan
+from buildledger.sources.tables import read_table
 
 
 def prepare_requests(requests: DataFrame) -> DataFrame:
@@ -16,7 +19,7 @@ def prepare_requests(requests: DataFrame) -> DataFrame:
     return with_descriptor_bytes(parse_requests(requests))
 
 
-def admit_and_commit(prepared: DataFrame, ledger_path: str, certificate_path: str, salt: str,
+def admit_and_commit(prepared: DataFrame, ledger_path: str, certificate: str, salt: str,
                      batch_id: int, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Admit ``prepared`` requests against the ledger table at ``ledger_path`` and append the
     accepted ones in one write tagged ``batch_id``.
@@ -27,11 +30,28 @@ def admit_and_commit(prepared: DataFrame, ledger_path: str, certificate_path: st
     spark = prepared.sparkSession
     checkpoint_root(spark)
     ledger = ledger_scan(spark, ledger_path)
-    outcomes = admission.admit_requests(prepared, ledger, certificate_path, salt, partitions).checkpoint(eager=True)
+    outcomes = admission.admit_requests(prepared, ledger, certificate, salt, partitions).checkpoint(eager=True)
     appended = ledger_commit(admission.accepted_rows(outcomes), ledger_path, batch_id)
     return outcomes.select(*admission.OUTCOME_COLUMNS), appended
 
 
+def signature_rejections(requests: DataFrame, certificate: str) -> DataFrame:
+    """Valid requests whose signature is not trusted, with the reason and the verifier's message.
+
+    OTHER_SIGNER points to clients on old or unknown keys, DOES_NOT_VERIFY to bytes altered
+    after signing, MALFORMED_SIGNATURE to damaged or missing signatures.
+    """
+    valid = prepare_requests(requests).filter(F.col("error").isNull()).select("seq", "request_token", "canonical", "signature")
+    return verify_signatures(valid, certificate).filter(~F.col("trusted")).select("seq", "request_token", "reason", "detail")
+
+
+def signature_rejections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``signature_rejections`` of the ``signed_requests`` log, judged by the current key's certificate."""
+    certificate = current_certificate(read_table(spark, tables_dir, "signing_keys"),
+                                      read_table(spark, tables_dir, "key_certificates"))
+    return signature_rejections(read_table(spark, tables_dir, "signed_requests"), certificate)
+
+
 def copy_ledger(ledger: DataFrame, ledger_path: str) -> None:
     """Start a ledger table at ``ledger_path`` from existing ledger rows."""
     ledger.select("publication_id", "request_token", "status", "descriptor",

@@ -77,7 +77,7 @@ def publish_releases(manifest: DataFrame, keys: DataFrame, signing_key: SigningK
                                  F.col("descriptor").alias("canonical"))
         ledger = ledger_scan(spark, state.ledger_path)
         batch_id = (ledger.agg(F.max("batch_id")).first()[0] or 0) + 1
-        outcomes, _ = admit_and_commit(requests, state.ledger_path, signing_key.certificate_path, salt,
+        outcomes, _ = admit_and_commit(requests, state.ledger_path, signing_key.certificate, salt,
                                        batch_id, partitions)
         answered = signed.join(outcomes.select(F.col("seq").alias("bundle_pos"), "outcome", "publication_id",
                                                "status"), "bundle_pos")

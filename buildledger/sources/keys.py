@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -15,11 +15,23 @@ class SigningKeyError(RuntimeError):
 
 @dataclass(frozen=True)
 class SigningKey:
-    """The key that signs, as one object: its id with the files that belong to it."""
+    """The key that signs, as one object: its id with the PEM texts that belong to it.
+
+    The texts travel with the tasks, so executors need no key files.
+    """
 
     key_id: str
-    certificate_path: str
-    private_key_path: str | None = None
+    certificate: str
+    private_key: str = field(repr=False)
+
+    @classmethod
+    def from_files(cls, key_id: str, certificate_path: str, private_key_path: str) -> SigningKey:
+        return cls(key_id, read_pem(certificate_path), read_pem(private_key_path))
+
+
+def read_pem(path: str) -> str:
+    with open(path, encoding="ascii") as fh:
+        return fh.read()
 
 
 def current_key_rows(keys: DataFrame) -> DataFrame:
@@ -38,6 +50,14 @@ def current_signing_key(keys: DataFrame) -> DataFrame:
     return rows
 
 
+def current_certificate(keys: DataFrame, certificates: DataFrame) -> str:
+    """PEM text of the current key's certificate, from a table of ``key_id`` and ``certificate``."""
+    found = certificates.filter(F.col("key_id") == current_key_id(keys)).select("certificate").first()
+    if found is None:
+        raise SigningKeyError("the current signing key has no certificate")
+    return found["certificate"]
+
+
 def current_key_id(keys: DataFrame) -> str:
     """The current key's id (the one row this package collects to the driver)."""
     return current_signing_key(keys).first()["key_id"]

@@ -14,7 +14,6 @@ id; a re-run batch finds its own rows there and appends nothing.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 from collections.abc import Callable
 
 import pandas as pd
@@ -36,8 +35,8 @@ OUTCOME_SCHEMA = ("seq BIGINT, request_token STRING, outcome STRING, publication
 class TokenAdmission(StatefulProcessor):
     """Admits the requests of one token per call, in seq order, against its stored id."""
 
-    def __init__(self, certificate_path: str, salt: str):
-        self.certificate_path, self.salt = certificate_path, salt
+    def __init__(self, certificate: str, salt: str):
+        self.certificate, self.salt = certificate, salt
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.publication = handle.getValueState("publication", "publication_id STRING")
@@ -51,17 +50,16 @@ class TokenAdmission(StatefulProcessor):
         current = self.publication.get()[0] if self.publication.exists() else None
         accepted_now = False
         out = []
-        with tempfile.TemporaryDirectory(prefix="admission-") as scratch:
-            for seq, canonical, signature in zip(batch["seq"], batch["canonical"], batch["signature"]):
-                if current is not None:
-                    out.append((seq, token, admission.REPLAYED, current, "PUBLISHED", canonical))
-                elif (isinstance(signature, str) and isinstance(canonical, str)
-                      and verify_bytes(canonical.encode("utf-8"), signature, self.certificate_path, scratch)[0]):
-                    digest = hashlib.sha256(f"{self.salt}:{token}".encode("utf-8")).hexdigest()
-                    current, accepted_now = "pub_" + digest[:24], True
-                    out.append((seq, token, admission.ACCEPTED, current, "PUBLISHED", canonical))
-                else:
-                    out.append((seq, token, admission.UNTRUSTED_SIGNATURE, None, None, None))
+        for seq, canonical, signature in zip(batch["seq"], batch["canonical"], batch["signature"]):
+            if current is not None:
+                out.append((seq, token, admission.REPLAYED, current, "PUBLISHED", canonical))
+            elif (isinstance(signature, str) and isinstance(canonical, str)
+                  and verify_bytes(canonical.encode("utf-8"), signature, self.certificate)[0]):
+                digest = hashlib.sha256(f"{self.salt}:{token}".encode("utf-8")).hexdigest()
+                current, accepted_now = "pub_" + digest[:24], True
+                out.append((seq, token, admission.ACCEPTED, current, "PUBLISHED", canonical))
+            else:
+                out.append((seq, token, admission.UNTRUSTED_SIGNATURE, None, None, None))
         if accepted_now:
             self.publication.update((current,))
         yield pd.DataFrame(out, columns=["seq", "request_token", "outcome", "publication_id", "status",
@@ -71,7 +69,7 @@ class TokenAdmission(StatefulProcessor):
         pass
 
 
-def start_stateful_admission(requests: DataFrame, ledger_path: str, outcomes_path: str, certificate_path: str,
+def start_stateful_admission(requests: DataFrame, ledger_path: str, outcomes_path: str, certificate: str,
                              salt: str, checkpoint_location: str, trigger: dict | None = None,
                              prepare: Callable[[DataFrame], DataFrame] = prepare_requests) -> StreamingQuery:
     """Start admitting a streaming request log with the token index in the state store."""
@@ -87,7 +85,7 @@ def start_stateful_admission(requests: DataFrame, ledger_path: str, outcomes_pat
     valid = prepared.filter(F.col("error").isNull()).select("seq", "request_token", "canonical", "signature")
     initial = ledger.filter(F.col("batch_id").isNull() | (F.col("batch_id") < origin)).select("request_token", "publication_id").groupBy("request_token")
     admitted = valid.groupBy("request_token").transformWithStateInPandas(
-        TokenAdmission(certificate_path, salt), OUTCOME_SCHEMA, "Append", "None", initialState=initial)
+        TokenAdmission(certificate, salt), OUTCOME_SCHEMA, "Append", "None", initialState=initial)
     outcomes = admitted.unionByName(rejected)
 
     def run(batch: DataFrame, stream_batch: int) -> None:

@@ -22,7 +22,7 @@ from buildledger.streaming.common import stable_origin, write_batch
 
 
 def admit_batch(batch: DataFrame, stream_batch: int, ledger_path: str, outcomes_path: str,
-                certificate_path: str, salt: str, batch_origin: int,
+                certificate: str, salt: str, batch_origin: int,
                 prepare: Callable[[DataFrame], DataFrame] = prepare_requests) -> None:
     """Admit one micro-batch; safe to call again with the same ``stream_batch``."""
     spark = batch.sparkSession
@@ -34,7 +34,7 @@ def admit_batch(batch: DataFrame, stream_batch: int, ledger_path: str, outcomes_
     # tokens (small, so the planner can broadcast it) reads the ledger once without shuffling it.
     prior = (ledger_all.filter(F.col("batch_id") != ledger_batch)
              .join(prepared.select("request_token").distinct(), "request_token", "left_semi"))
-    outcomes = admission.admit_requests(prepared, prior, certificate_path, salt,
+    outcomes = admission.admit_requests(prepared, prior, certificate, salt,
                                         materialized=True).checkpoint(eager=True)
     if ledger_all.filter(F.col("batch_id") == ledger_batch).isEmpty():
         accepted = admission.accepted_rows(outcomes)
@@ -43,7 +43,7 @@ def admit_batch(batch: DataFrame, stream_batch: int, ledger_path: str, outcomes_
     write_batch(outcomes.select(*admission.OUTCOME_COLUMNS), outcomes_path, stream_batch)
 
 
-def start_admission_stream(requests: DataFrame, ledger_path: str, outcomes_path: str, certificate_path: str,
+def start_admission_stream(requests: DataFrame, ledger_path: str, outcomes_path: str, certificate: str,
                            salt: str, checkpoint_location: str, trigger: dict | None = None,
                            prepare: Callable[[DataFrame], DataFrame] = prepare_requests) -> StreamingQuery:
     """Start admitting a streaming request log (raw request columns).
@@ -57,7 +57,7 @@ def start_admission_stream(requests: DataFrame, ledger_path: str, outcomes_path:
         lambda: (ledger_scan(spark, ledger_path).agg(F.max("batch_id")).first()[0] or 0) + 1)
 
     def run(batch: DataFrame, stream_batch: int) -> None:
-        admit_batch(batch, stream_batch, ledger_path, outcomes_path, certificate_path, salt, origin, prepare)
+        admit_batch(batch, stream_batch, ledger_path, outcomes_path, certificate, salt, origin, prepare)
 
     writer = requests.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_location)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -39,7 +39,7 @@ def mint_key_pair(folder: str, name: str):
     key, cert = os.path.join(folder, f"{name}.key.pem"), os.path.join(folder, f"{name}.cert.pem")
     subprocess.run(["openssl", "req", "-x509", "-newkey", "rsa:2048", "-nodes", "-keyout", key, "-out", cert,
                     "-days", "2", "-subj", f"/CN={name}"], check=True, capture_output=True)
-    return SigningKey(name, cert, key)
+    return SigningKey.from_files(name, cert, key)
 
 
 @pytest.fixture(scope="session")

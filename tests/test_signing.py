@@ -1,31 +1,36 @@
 """Signing and verification with throwaway keys, and admission order."""
 
+import json
+import subprocess
+
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from buildledger.operators import admission
+from buildledger.operators.cms import libcrypto
 from buildledger.operators.signing import sign_descriptors, verify_bytes, verify_signatures
+from buildledger.plans.gateway_jobs import signature_rejections
 
 DESC = '{"artifact_count":1,"bundle_id":"B-1","total_bytes":2}'
 
 
-def test_current_signature_verifies_others_do_not(spark, key_pairs, tmp_dir):
+def test_current_signature_verifies_others_do_not(spark, key_pairs):
     df = spark.createDataFrame([(DESC,)], "descriptor STRING")
     new = sign_descriptors(df, key_pairs["key-new"]).first()
     old = sign_descriptors(df, key_pairs["key-old"]).first()
     assert new["key_id"] == "key-new" and new["signature"].startswith("-----BEGIN CMS-----")
-    cert = key_pairs["key-new"].certificate_path
-    assert verify_bytes(DESC.encode(), new["signature"], cert, tmp_dir)[0]
-    assert not verify_bytes(DESC.encode(), old["signature"], cert, tmp_dir)[0]
-    assert not verify_bytes((DESC + "\n").encode(), new["signature"], cert, tmp_dir)[0]
-    assert not verify_bytes(DESC.encode(), "-----BEGIN CMS-----\nAAAA\n-----END CMS-----\n", cert, tmp_dir)[0]
-    assert not verify_bytes(DESC.encode(), "not-a-signature", cert, tmp_dir)[0]
+    cert = key_pairs["key-new"].certificate
+    assert verify_bytes(DESC.encode(), new["signature"], cert)[0]
+    assert not verify_bytes(DESC.encode(), old["signature"], cert)[0]
+    assert not verify_bytes((DESC + "\n").encode(), new["signature"], cert)[0]
+    assert not verify_bytes(DESC.encode(), "-----BEGIN CMS-----\nAAAA\n-----END CMS-----\n", cert)[0]
+    assert not verify_bytes(DESC.encode(), "not-a-signature", cert)[0]
 
 
-def test_foreign_signer_is_not_trusted(spark, key_pairs, tmp_dir):
+def test_foreign_signer_is_not_trusted(spark, key_pairs):
     df = spark.createDataFrame([(DESC,)], "descriptor STRING")
     foreign = sign_descriptors(df, key_pairs["key-foreign"]).first()["signature"]
-    assert not verify_bytes(DESC.encode(), foreign, key_pairs["key-new"].certificate_path, tmp_dir)[0]
+    assert not verify_bytes(DESC.encode(), foreign, key_pairs["key-new"].certificate)[0]
 
 
 def _requests(spark, rows):
@@ -41,7 +46,7 @@ def test_revoked_current_revoked_is_rejected_accepted_replayed(spark, key_pairs)
     ledger = spark.createDataFrame([("pub_" + "a" * 24, "known", "PUBLISHED", DESC)],
                                    "publication_id STRING, request_token STRING, status STRING, descriptor STRING")
     out = {r["seq"]: (r["outcome"], r["publication_id"], r["status"]) for r in
-           admission.admit_requests(reqs, ledger, key_pairs["key-new"].certificate_path, "s").collect()}
+           admission.admit_requests(reqs, ledger, key_pairs["key-new"].certificate, "s").collect()}
     minted = spark.range(1).select(F.concat(F.lit("pub_"), F.substring(F.sha2(F.lit("s:t"), 256), 1, 24))).first()[0]
     assert out[1] == ("UNTRUSTED_SIGNATURE", None, None)
     assert out[2] == ("ACCEPTED", minted, "PUBLISHED")
@@ -55,7 +60,7 @@ def test_repeated_seq_fails(spark, key_pairs):
     reqs = _requests(spark, [(1, "t", None, DESC, "x"), (1, "u", None, DESC, "y")])
     ledger = spark.createDataFrame([], "publication_id STRING, request_token STRING, status STRING, descriptor STRING")
     with pytest.raises(admission.RepeatedSequence):
-        admission.admit_requests(reqs, ledger, key_pairs["key-new"].certificate_path, "s")
+        admission.admit_requests(reqs, ledger, key_pairs["key-new"].certificate, "s")
 
 
 def test_verify_signatures_joins_back_each_row(spark, key_pairs):
@@ -63,25 +68,49 @@ def test_verify_signatures_joins_back_each_row(spark, key_pairs):
     good = sign_descriptors(df, key_pairs["key-new"]).first()["signature"]
     rows = spark.createDataFrame([(1, DESC, good), (2, DESC, good), (3, DESC + " ", good)],
                                  "seq BIGINT, canonical STRING, signature STRING")
-    got = {r["seq"]: r["trusted"] for r in verify_signatures(rows, key_pairs["key-new"].certificate_path).collect()}
+    got = {r["seq"]: r["trusted"] for r in verify_signatures(rows, key_pairs["key-new"].certificate).collect()}
     assert got == {1: True, 2: True, 3: False}
 
 
-def test_in_process_and_command_signatures_agree(key_pairs, tmp_dir):
-    from buildledger.operators.cms import libcrypto
-    from buildledger.operators.signing import sign_bytes_with_command, verify_bytes_with_command
-    import pytest
-    if libcrypto() is None:
-        pytest.skip("libcrypto cannot be loaded here")
-    new, foreign = key_pairs["key-new"], key_pairs["key-foreign"]
-    data = DESC.encode()
-    for signature in (libcrypto().sign(data, new.certificate_path, new.private_key_path),
-                      sign_bytes_with_command(data, new)):
-        assert libcrypto().verify(data, signature, new.certificate_path)[0]
-        assert verify_bytes_with_command(data, signature, new.certificate_path, tmp_dir)[0]
-        assert not libcrypto().verify(data + b" ", signature, new.certificate_path)[0]
-        assert not libcrypto().verify(data, signature, foreign.certificate_path)[0]
-        assert not verify_bytes_with_command(data, signature, foreign.certificate_path, tmp_dir)[0]
+def test_signatures_are_those_of_the_openssl_command(key_pairs, tmp_dir):
+    new, foreign, data = key_pairs["key-new"], key_pairs["key-foreign"], DESC.encode()
+    files = {name: f"{tmp_dir}/{name}" for name in ("cert", "key", "content", "signature", "foreign")}
+    for name, text in [("cert", new.certificate), ("key", new.private_key), ("content", DESC), ("foreign", foreign.certificate)]:
+        with open(files[name], "w", encoding="ascii") as fh:
+            fh.write(text)
+    made = subprocess.run(["openssl", "cms", "-sign", "-binary", "-outform", "PEM", "-signer", files["cert"], "-inkey", files["key"]],
+                          input=data, capture_output=True, check=True).stdout.decode("ascii")
+
+    def command_trusts(signature, certificate):
+        with open(files["signature"], "w", encoding="ascii") as fh:
+            fh.write(signature)
+        return subprocess.run(["openssl", "cms", "-verify", "-binary", "-inform", "PEM", "-in", files["signature"], "-content",
+                               files["content"], "-certfile", certificate, "-CAfile", certificate, "-no-CApath", "-no-CAstore",
+                               "-nointern", "-purpose", "any", "-no_check_time"], capture_output=True).returncode == 0
+
+    for signature in (libcrypto().sign(data, new.certificate, new.private_key), made):
+        assert verify_bytes(data, signature, new.certificate) == (True, None, None)
+        assert command_trusts(signature, files["cert"]) and not command_trusts(signature, files["foreign"])
+        assert verify_bytes(data + b" ", signature, new.certificate)[1] == "DOES_NOT_VERIFY"
+        assert verify_bytes(data + b" ", signature, foreign.certificate)[1] == "OTHER_SIGNER"
+
+
+def test_each_rejection_has_its_reason(spark, key_pairs):
+    """Texts and damaged signatures are made up for the test."""
+    new, old = key_pairs["key-new"], key_pairs["key-old"]
+    good, other = (libcrypto().sign(DESC.encode(), k.certificate, k.private_key) for k in (new, old))
+    bodies = [{"descriptor": DESC, "signature": s, "request_token": t} for s, t in
+              [(good, "fine"), (other, "old"), (good[:300], "cut"), ("none", "text")]]
+    bodies += [{"descriptor": DESC + "\n", "signature": good, "request_token": "newline"}] * 2
+    bodies += [{"descriptor": DESC, "signature": None, "request_token": "invalid"}]
+    log = spark.createDataFrame([(i, json.dumps(b)) for i, b in enumerate(bodies)], "seq BIGINT, body STRING")
+    got = signature_rejections(log, new.certificate)
+    assert got.columns == ["seq", "request_token", "reason", "detail"]
+    rows = got.orderBy("seq").collect()
+    assert [(r["seq"], r["request_token"], r["reason"]) for r in rows] == [
+        (1, "old", "OTHER_SIGNER"), (2, "cut", "MALFORMED_SIGNATURE"), (3, "text", "MALFORMED_SIGNATURE"),
+        (4, "newline", "DOES_NOT_VERIFY"), (5, "newline", "DOES_NOT_VERIFY")]
+    assert all(r["detail"] for r in rows)
 
 
 def _sequential_gateway(requests, ledger_tokens, salt):

@@ -63,7 +63,7 @@ def test_admission_stream_equals_batch_and_repeat_appends_nothing(spark, key_pai
     for chunk in (rows[:2], rows[2:4], rows[4:]):
         spark.createDataFrame(chunk, REQ_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
     src = spark.readStream.schema(REQ_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-    cert = key_pairs["key-new"].certificate_path
+    cert = key_pairs["key-new"].certificate
     admission_stream.start_admission_stream(src, ledger, outcomes, cert, "s", tmp_dir + "/ckpt").awaitTermination()
     got = {r["seq"]: r["outcome"] for r in admission_stream.read_outcomes(spark, outcomes).collect()}
     assert got == {1: "ACCEPTED", 2: "ACCEPTED", 3: "REPLAYED", 4: "ACCEPTED", 5: "REPLAYED"}
@@ -128,7 +128,7 @@ def test_stateful_admission_remembers_tokens_across_restart(spark, key_pairs, tm
     ledger_commit(spark.createDataFrame([("pub_" + "1" * 24, "known", desc)],
                                         "publication_id STRING, request_token STRING, descriptor STRING"), ledger, 7)
     folder, outcomes, ckpt = tmp_dir + "/in", tmp_dir + "/outcomes", tmp_dir + "/ckpt"
-    cert = key_pairs["key-new"].certificate_path
+    cert = key_pairs["key-new"].certificate
     for chunks in ((rows[:2], rows[2:4]), (rows[4:],)):
         for chunk in chunks:
             spark.createDataFrame(chunk, REQ_SCHEMA).coalesce(1).write.mode("append").parquet(folder)

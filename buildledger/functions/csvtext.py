@@ -1,14 +1,16 @@
 """Tokenising whole CSV texts held in a column (one uploaded file per row).
 
 Rules: a leading byte-order mark is dropped; records end at LF or CRLF outside quotes (the
-final line end adds no record); fields are comma-separated; a quoted field may hold commas,
-line breaks and doubled quotes (one quote).  Characters after a closing quote, or quotes
+final line end adds no record, nor does an empty line); fields are comma-separated; a quoted
+field may hold commas, line breaks and doubled quotes (one quote).  Characters after a closing quote, or quotes
 inside an unquoted field, are kept as text.  The tokenizer is a small per-row helper run in
 Arrow batches; binding fields to columns and every check happen in Spark.
 """
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
@@ -21,49 +23,27 @@ CSV_PARSE_TYPE = T.StructType([
 ])
 
 
+# One field and what ends it: an optional quoted part, then plain text up to a comma or line end.
+_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"?)?((?:[^,\r\n]++|\r(?!\n))*+)(,|\r?\n|\Z)')
+
+
 def tokenize(text: str) -> tuple[bool, list[list[str]]]:
     """(had a byte-order mark, records as lists of field texts)."""
     has_bom = text.startswith(BOM)
-    if has_bom:
-        text = text[1:]
+    pos = len(BOM) if has_bom else 0
     records: list[list[str]] = []
     fields: list[str] = []
-    buf: list[str] = []
-    i, n = 0, len(text)
-    in_quotes = False
-    at_field_start = True
-    while i < n:
-        ch = text[i]
-        if in_quotes:
-            if ch == '"':
-                if i + 1 < n and text[i + 1] == '"':
-                    buf.append('"')
-                    i += 2
-                    continue
-                in_quotes = False
-            else:
-                buf.append(ch)
-            i += 1
-            continue
-        if ch == '"' and at_field_start:
-            in_quotes = True
-            at_field_start = False
-        elif ch == ",":
-            fields.append("".join(buf))
-            buf, at_field_start = [], True
-        elif ch == "\n" or (ch == "\r" and i + 1 < n and text[i + 1] == "\n"):
-            fields.append("".join(buf))
-            records.append(fields)
-            fields, buf, at_field_start = [], [], True
-            if ch == "\r":
-                i += 1
-        else:
-            buf.append(ch)
-            at_field_start = False
-        i += 1
-    if buf or fields or not at_field_start or in_quotes:
-        fields.append("".join(buf))
-        records.append(fields)
+    more = pos < len(text)
+    while more:
+        found = _FIELD.match(text, pos)
+        quoted, plain, end = found.groups()
+        pos = found.end()
+        fields.append((quoted or "").replace('""', '"') + plain)
+        if end != ",":
+            if len(fields) > 1 or quoted is not None or plain:  # an empty line is no record
+                records.append(fields)
+            fields = []
+        more = pos < len(text) or end == ","
     return has_bom, records
 
 

@@ -4,9 +4,9 @@ The one-at-a-time rule (validate, then replay a known token, then verify, then c
 expressed over the whole log: for valid requests whose token is not in the ledger, let
 ``w`` be the lowest ``seq`` among the trusted ones; ``seq = w`` is ACCEPTED, later valid
 requests with that token are REPLAYED, and the rest are UNTRUSTED_SIGNATURE.  ``w`` comes
-from a grouped ``min`` (map-side combined), joined back on the token, so a token sent very
-often is never gathered into one task; adaptive execution splits the skewed join side.
-Signatures are verified only for requests the ledger does not already answer.
+from a grouped ``min`` (map-side combined) and is joined back on the token and a salt, so a
+token sent very often is never gathered into one task.  The ledger is looked up once, and
+signatures are verified only for requests that it does not already answer.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from buildledger.operators.signing import verify_signatures
 ACCEPTED = "ACCEPTED"
 REPLAYED = "REPLAYED"
 UNTRUSTED_SIGNATURE = "UNTRUSTED_SIGNATURE"
+TOKEN_PARTS = 16  # tasks over which one token's requests are spread
 OUTCOME_COLUMNS = ["seq", "request_token", "outcome", "publication_id", "status"]
 
 
@@ -31,60 +32,54 @@ def require_unique_seq(requests: DataFrame) -> None:
         raise RepeatedSequence("request seq values must be unique")
 
 
-def admission_outcomes(requests: DataFrame, ledger: DataFrame, trusted: DataFrame, salt: str) -> DataFrame:
-    """Outcomes given each valid, unreplayed request's ``trusted`` flag.
+def with_held_ids(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add ``held_id``: the publication id that the ledger holds for the request's token."""
+    held = ledger.select("request_token", F.col("publication_id").alias("held_id"))
+    return requests.join(held, "request_token", "left")
 
-    ``requests``: seq, request_token, error, canonical.  ``trusted``: seq, trusted for the
-    valid requests not answered by the ledger.  Output: the outcome columns plus
+
+def unanswered_valid(requests: DataFrame) -> DataFrame:
+    """Valid requests whose token the ledger does not hold: the only ones to verify."""
+    return requests.filter(F.col("error").isNull() & F.col("held_id").isNull())
+
+
+def admission_outcomes(requests: DataFrame, checked: DataFrame, salt: str) -> DataFrame:
+    """Outcomes given whether each unanswered valid request is ``trusted``.
+
+    ``requests``: seq, request_token, error, canonical, held_id.  ``checked``: seq, request_token
+    and trusted of the requests of ``unanswered_valid``.  Output: the outcome columns plus
     ``descriptor`` (the bytes to store for an accepted request).
     """
-    held = ledger.select("request_token", F.col("publication_id").alias("_ledger_id"))
-    valid = requests.filter(F.col("error").isNull()).join(held, "request_token", "left")
-    fresh = valid.filter(F.col("_ledger_id").isNull()).drop("_ledger_id").join(trusted, "seq", "left")
-    first_trusted = (fresh.filter(F.col("trusted")).groupBy("request_token")
-                     .agg(F.min("seq").alias("_w")))
-    fresh = fresh.join(first_trusted, "request_token", "left")
-    minted = publication_id(salt, F.col("request_token"))
-    fresh_out = fresh.select(
-        "seq", "request_token",
-        F.when(F.col("seq") == F.col("_w"), F.lit(ACCEPTED))
-        .when(F.col("seq") > F.col("_w"), F.lit(REPLAYED))
-        .otherwise(F.lit(UNTRUSTED_SIGNATURE)).alias("outcome"),
-        F.when(F.col("seq") >= F.col("_w"), minted).alias("publication_id"),
-        F.col("canonical").alias("descriptor"))
-    replay_out = valid.filter(F.col("_ledger_id").isNotNull()).select(
-        "seq", "request_token", F.lit(REPLAYED).alias("outcome"), F.col("_ledger_id").alias("publication_id"),
-        F.col("canonical").alias("descriptor"))
-    rejected = requests.filter(F.col("error").isNotNull()).select(
-        "seq", "request_token", F.col("error").alias("outcome"),
-        F.lit(None).cast("string").alias("publication_id"), F.lit(None).cast("string").alias("descriptor"))
-    out = fresh_out.unionByName(replay_out).unionByName(rejected)
-    status = F.when(F.col("outcome").isin(ACCEPTED, REPLAYED), F.lit("PUBLISHED"))
-    return out.select("seq", "request_token", "outcome", "publication_id", status.alias("status"), "descriptor")
-
-
-def unanswered_valid(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Valid requests whose token the ledger does not hold: the only ones to verify."""
-    return (requests.filter(F.col("error").isNull())
-            .join(ledger.select("request_token"), "request_token", "left_anti"))
+    first_trusted = (checked.filter("trusted").groupBy("request_token").agg(F.min("seq").alias("_w"))
+                     .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(TOKEN_PARTS - 1)))))
+    known = (requests.withColumn("_part", F.pmod(F.xxhash64("seq"), F.lit(TOKEN_PARTS)).cast("int"))
+             .join(first_trusted, ["request_token", "_part"], "left"))
+    valid = F.col("error").isNull()
+    outcome = (F.when(~valid, F.col("error"))
+               .when(F.col("held_id").isNotNull() | (F.col("seq") > F.col("_w")), F.lit(REPLAYED))
+               .when(F.col("seq") == F.col("_w"), F.lit(ACCEPTED))
+               .otherwise(F.lit(UNTRUSTED_SIGNATURE)))
+    minted = F.when(F.col("seq") >= F.col("_w"), publication_id(salt, F.col("request_token")))
+    return known.select(
+        "seq", "request_token", outcome.alias("outcome"),
+        F.when(valid, F.coalesce("held_id", minted)).alias("publication_id"),
+        F.when(outcome.isin(ACCEPTED, REPLAYED), F.lit("PUBLISHED")).alias("status"),
+        F.when(valid, F.col("canonical")).alias("descriptor"))
 
 
 def admit_requests(requests: DataFrame, ledger: DataFrame, certificate: str, salt: str,
-                   partitions: int | None = None, materialized: bool = False) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """One outcome per request; see the module docstring for the rule.
 
     ``requests`` needs seq, request_token, error, canonical and signature (the columns of
-    ``parse_requests`` with ``with_descriptor_bytes``); pass ``materialized`` when the caller
-    has already checkpointed them.
+    ``parse_requests`` with ``with_descriptor_bytes``).
     """
-    requests = requests.select("seq", "request_token", "error", "canonical", "signature")
-    if not materialized:
-        # Parse once: every later step reads these five columns from the checkpoint.
-        requests = requests.checkpoint(eager=True)
+    # Parsed and looked up once: every later step reads these columns from the checkpoint.
+    requests = with_held_ids(requests.select("seq", "request_token", "error", "canonical", "signature"),
+                             ledger).checkpoint(eager=True)
     require_unique_seq(requests)
-    to_check = unanswered_valid(requests, ledger).select("seq", "canonical", "signature")
-    trusted = verify_signatures(to_check, certificate, partitions=partitions).select("seq", "trusted")
-    return admission_outcomes(requests, ledger, trusted, salt)
+    checked = verify_signatures(unanswered_valid(requests), certificate, partitions=partitions)
+    return admission_outcomes(requests, checked.select("seq", "request_token", "trusted"), salt)
 
 
 def accepted_rows(outcomes: DataFrame) -> DataFrame:

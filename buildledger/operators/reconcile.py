@@ -36,21 +36,15 @@ def withdrawn_ids(rows: DataFrame) -> DataFrame:
 def surviving_builds(rows: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """BUILD rows whose entry id is ``NOT IN`` the withdrawn set (null-aware).
 
-    Builds with an entry id are anti-joined on it (a shuffle join that scales with the
-    withdrawn set, unlike Spark's null-aware broadcast).  A build with a NULL entry id
-    survives only when the withdrawn set is empty: those rows are anti-joined on a constant
-    key against the at-most-one-row set ``{0 if any withdrawal}``.
+    A build without an entry id survives only when nothing is withdrawn, which the first
+    withdrawal found settles.
+    The others are anti-joined on the id, a join that scales with the withdrawn set, unlike
+    Spark's null-aware broadcast.
     """
-    builds = rows.filter(F.col("record_type") == BUILD).drop("record_type", "supersedes_id")
-    keyed = builds.filter(F.col("entry_id").isNotNull()).join(withdrawn, "entry_id", "left_anti")
-    # The key is 0 on both sides, written so that it is not folded to a constant (which
-    # would plan a nested-loop join): the set side is at most one row.
-    any_withdrawn = withdrawn.select(F.when(F.col("entry_id").isNotNull(), F.lit(0)).alias("_k")).distinct()
-    unkeyed = (builds.filter(F.col("entry_id").isNull())
-               .withColumn("_k", F.when(F.col("entry_id").isNull(), F.lit(0)))
-               .join(F.broadcast(any_withdrawn), "_k", "left_anti").drop("_k"))
-    return keyed.unionByName(unkeyed).select("entry_id", "bundle_id", "component_id", "version",
-                                             "size_bytes", "recorded_at")
+    nothing_withdrawn = withdrawn.limit(1).agg(F.count(F.lit(1)) == 0).scalar()
+    return (rows.filter((F.col("record_type") == BUILD) & (F.col("entry_id").isNotNull() | nothing_withdrawn))
+            .join(withdrawn, "entry_id", "left_anti")
+            .select("entry_id", "bundle_id", "component_id", "version", "size_bytes", "recorded_at"))
 
 
 def bundle_totals(builds: DataFrame) -> DataFrame:
@@ -59,6 +53,35 @@ def bundle_totals(builds: DataFrame) -> DataFrame:
                                            F.sum(F.col("size_bytes").cast("decimal(38,0)")).cast("bigint").alias("total_bytes"))
 
 
+def changed_totals(manifest: DataFrame, added: DataFrame) -> DataFrame:
+    """Bundles whose count or total would change if the rows of ``added`` joined ``manifest``.
+
+    Both states come from one pass.  Each distinct row and each withdrawn id carries whether only
+    ``added`` holds it: a build counts before if the manifest holds it and doesn't withdraw it,
+    and after if neither side withdraws it.
+    """
+    both = (normalize_manifest(manifest).withColumn("is_new", F.lit(False))
+            .unionByName(normalize_manifest(added).withColumn("is_new", F.lit(True))))
+    withdrawn = (both.filter((F.col("record_type") == WITHDRAWAL) & (F.col("supersedes_id") != ""))
+                 .groupBy(F.col("supersedes_id").alias("entry_id")).agg(F.min("is_new").alias("newly_withdrawn")))
+    held_before = withdrawn.agg(F.count_if(~F.col("newly_withdrawn")) > 0).scalar()
+    held_after = withdrawn.agg(F.count(F.lit(1)) > 0).scalar()
+    named = F.col("entry_id").isNotNull()
+    builds = (both.filter((F.col("record_type") == BUILD) & (named | ~held_before))
+              .groupBy(*MANIFEST_COLUMNS).agg(F.min("is_new").alias("is_new"))
+              .join(withdrawn, "entry_id", "left"))
+    size = F.col("size_bytes").cast("decimal(38,0)")
+    before = ~F.col("is_new") & F.coalesce("newly_withdrawn", F.lit(True))
+    after = F.col("newly_withdrawn").isNull() & (named | ~held_after)
+    totals = builds.groupBy("bundle_id").agg(
+        F.count_if(before).alias("artifact_count_before"),
+        F.sum(F.when(before, size)).cast("bigint").alias("total_bytes_before"),
+        F.count_if(after).alias("artifact_count_after"),
+        F.sum(F.when(after, size)).cast("bigint").alias("total_bytes_after"))
+    return totals.filter((F.col("artifact_count_before") != F.col("artifact_count_after"))
+                         | ~F.col("total_bytes_before").eqNullSafe(F.col("total_bytes_after")))
+
+
 def ordered_bundles(bundles: DataFrame, position: str = "bundle_pos") -> DataFrame:
     """Bundles numbered in ascending byte order of ``bundle_id``, NULL last."""
     out = with_positions(bundles, [F.col("bundle_id").asc_nulls_last()], position)
@@ -69,7 +92,7 @@ def reconcile(manifest: DataFrame) -> dict[str, DataFrame]:
     """All intermediate frames of reconciliation, keyed by name."""
     typed = normalize_manifest(manifest)
     distinct_rows = dedup_manifest(typed)
-    withdrawn = withdrawn_ids(distinct_rows)
+    withdrawn = withdrawn_ids(typed)
     builds = surviving_builds(distinct_rows, withdrawn)
     return {"typed": typed, "rows": distinct_rows, "withdrawn": withdrawn, "builds": builds,
             "bundles": bundle_totals(builds)}

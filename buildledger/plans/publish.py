@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from buildledger.operators import admission, receipts as rcpt
+from buildledger.operators import admission, manifest_files as mf, receipts as rcpt
 from buildledger.operators import reconcile as rc
 from buildledger.operators.signing import sign_descriptors
 from buildledger.plans.gateway_jobs import admit_and_commit
@@ -23,6 +23,7 @@ from buildledger.session import checkpoint_root, ensure_conf
 from buildledger.sources.keys import SigningKey, SigningKeyError, current_key_id
 from buildledger.sources.ledger import ledger_scan
 from buildledger.sources.receipts import receipts_append, receipts_scan
+from buildledger.sources.snapshot import manifest_snapshot
 from buildledger.sources.tables import read_manifest, read_table
 
 
@@ -44,6 +45,12 @@ class PublisherState:
     report_path: str
 
 
+def require_current(signing_key: SigningKey, keys: DataFrame) -> None:
+    key_id = current_key_id(keys)
+    if signing_key.key_id != key_id:
+        raise SigningKeyError(f"signing key {signing_key.key_id!r} is not the current key {key_id!r}")
+
+
 def publish_releases(manifest: DataFrame, keys: DataFrame, signing_key: SigningKey, state: PublisherState,
                      salt: str, partitions: int | None = None) -> DataFrame:
     """Run the whole publishing pass; returns the report lines.
@@ -56,9 +63,7 @@ def publish_releases(manifest: DataFrame, keys: DataFrame, signing_key: SigningK
     spark = manifest.sparkSession
     ensure_conf(spark)
     checkpoint_root(spark)
-    key_id = current_key_id(keys)
-    if signing_key.key_id != key_id:
-        raise SigningKeyError(f"signing key {signing_key.key_id!r} is not the current key {key_id!r}")
+    require_current(signing_key, keys)
 
     bundles = rc.reconcile(manifest)["bundles"]
     ordered = rc.ordered_bundles(bundles)
@@ -105,3 +110,18 @@ def publish_releases_job(spark: SparkSession, tables_dir: str, signing_key: Sign
     """``publish_releases`` over a folder of tables (manifest and key metadata)."""
     return publish_releases(read_manifest(spark, tables_dir), read_table(spark, tables_dir, "signing_keys"),
                             signing_key, state, salt)
+
+
+def publish_uploads(files: DataFrame, keys: DataFrame, signing_key: SigningKey, state: PublisherState, salt: str,
+                    snapshot_path: str, quarantine_path: str, partitions: int | None = None) -> DataFrame:
+    """A publishing run whose manifest is the rows of raw CSV uploads; returns the report lines.
+
+    Rejected files go to the quarantine table (one row per file and reason, replaced on every run).
+    The rows of all accepted files replace the manifest snapshot, which the run then publishes from.
+    """
+    spark = files.sparkSession
+    checkpoint_root(spark)
+    require_current(signing_key, keys)
+    rows, rejected = mf.ingest_rows(mf.parse_files(files).checkpoint(eager=True))
+    rejected.write.mode("overwrite").parquet(quarantine_path)
+    return publish_releases(manifest_snapshot(rows, snapshot_path), keys, signing_key, state, salt, partitions)

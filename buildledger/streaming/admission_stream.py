@@ -34,8 +34,7 @@ def admit_batch(batch: DataFrame, stream_batch: int, ledger_path: str, outcomes_
     # tokens (small, so the planner can broadcast it) reads the ledger once without shuffling it.
     prior = (ledger_all.filter(F.col("batch_id") != ledger_batch)
              .join(prepared.select("request_token").distinct(), "request_token", "left_semi"))
-    outcomes = admission.admit_requests(prepared, prior, certificate, salt,
-                                        materialized=True).checkpoint(eager=True)
+    outcomes = admission.admit_requests(prepared, prior, certificate, salt).checkpoint(eager=True)
     if ledger_all.filter(F.col("batch_id") == ledger_batch).isEmpty():
         accepted = admission.accepted_rows(outcomes)
         if not accepted.isEmpty():

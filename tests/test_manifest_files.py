@@ -55,6 +55,14 @@ def test_checks_and_ingest_rules(spark):
     assert [tuple(r) for r in rejected.collect()] == [(3, "BAD_FIELD_COUNT")]
 
 
+def test_empty_lines_and_lone_carriage_returns():
+    assert tokenize("") == (False, []) and tokenize("\ufeff") == (True, [])
+    assert tokenize("\na,b\n\r\n\n1,2\n\n")[1] == [["a", "b"], ["1", "2"]]
+    assert tokenize('a\n""\n"x\n\ny"\n')[1] == [["a"], [""], ["x\n\ny"]]
+    assert tokenize("a\rb,\r\r\nc,")[1] == [["a\rb", "\r"], ["c", ""]]
+    assert tokenize('"a"b"c,d"e\n"open, still')[1] == [['ab"c', 'd"e'], ["open, still"]]
+
+
 def test_quoted_line_breaks_stay_in_the_field(spark):
     text = HEADER + '\nE1,B-1,"C\r\nwith break",1,5,BUILD,,T\n'
     rows, _ = mf.ingest_rows(mf.parse_files(files_df(spark, [text])))

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from buildledger.plans.publish import PublisherState, publish_releases
+from buildledger.plans.publish import PublisherState, publish_releases, publish_uploads
 from buildledger.sources.keys import SigningKeyError
 from buildledger.sources.ledger import ledger_scan
 from buildledger.sources.receipts import receipts_scan
+from buildledger.sources.snapshot import read_snapshot
+from buildledger.sources.tables import path_exists
 from manifest_builder import manifest_rows
 
 T = "2026-06-02T09:31:00Z"
@@ -88,3 +90,26 @@ def test_snapshot_replaces_rows_and_keeps_nulls_and_repeats(spark, tmp_dir):
     assert sorted(map(tuple, out.collect()), key=str) == sorted(rows, key=str)
     out = manifest_snapshot(manifest_rows(spark, rows), tmp_dir + "/snap")
     assert out.count() == 3
+
+
+def test_uploads_are_published_as_one_manifest(spark, key_pairs, tmp_dir):
+    header = "entry_id,bundle_id,size_bytes,record_type,supersedes_id\n"
+    built = header + "E1,B-1,5,BUILD,\n\nE2,B-2,7,BUILD,\n"
+    files = spark.createDataFrame(
+        [(1, built), (2, built), (3, header + "W1,B-1,,WITHDRAWAL,E1\n"), (4, header + "E3,B-3\n"), (5, "")],
+        "file_id BIGINT, csv_text STRING")
+    s, snapshot, quarantine = state(tmp_dir), f"{tmp_dir}/snapshot", f"{tmp_dir}/quarantine"
+
+    def run(key):
+        return [tuple(r) for r in publish_uploads(files, keys(spark), key_pairs[key], s, "x", snapshot, quarantine).collect()]
+
+    with pytest.raises(SigningKeyError):
+        run("key-old")
+    assert not path_exists(spark, snapshot) and not path_exists(spark, quarantine)
+    first = run("key-new")
+    assert [r[2] for r in first] == ["B-2", "B-2"]
+    assert run("key-new") == first
+    assert [tuple(r) for r in spark.read.parquet(quarantine).collect()] == [(4, "BAD_FIELD_COUNT")]
+    assert read_snapshot(spark, snapshot).count() == 5
+    assert receipts_scan(spark, s.receipts_path).first()["descriptor"] == '{"artifact_count":1,"bundle_id":"B-2","total_bytes":7}'
+    assert ledger_scan(spark, s.ledger_path).count() == 1

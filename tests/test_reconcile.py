@@ -111,3 +111,19 @@ def test_shuffling_or_repeating_rows_changes_nothing(spark, rows, rnd):
     shuffled = rows + rows[: len(rows) // 2]
     rnd.shuffle(shuffled)
     assert totals(spark, shuffled) == base
+
+
+ids = st.sampled_from(["E1", "E2", "E3", "", None])
+logs = st.lists(st.one_of(st.builds(build, ids, st.sampled_from(["B-1", "B-2", None]), st.sampled_from(["0", "7", "n/a"])),
+                          st.builds(withdraw, ids, ids)), max_size=8)
+
+
+@settings(max_examples=12, deadline=None)
+@given(logs, logs)
+def test_changed_totals_are_the_difference_of_two_reconciliations(spark, manifest, added):
+    before, after = totals(spark, manifest), totals(spark, manifest + added)
+    none = (0, None)
+    expected = {b: before.get(b, none) + after.get(b, none) for b in before.keys() | after.keys()
+                if before.get(b, none) != after.get(b, none)}
+    changed = rc.changed_totals(manifest_rows(spark, manifest), manifest_rows(spark, added)).collect()
+    assert {r["bundle_id"]: tuple(r)[1:] for r in changed} == expected and len(changed) == len(expected)

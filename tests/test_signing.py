@@ -139,10 +139,10 @@ def test_set_based_admission_equals_one_at_a_time(spark, log):
     requests = [(i + 1, tok, err, trusted) for i, (tok, err, trusted) in enumerate(log)]
     reqs = spark.createDataFrame([(s, t, e, DESC) for s, t, e, _ in requests],
                                  "seq BIGINT, request_token STRING, error STRING, canonical STRING")
-    trusted = spark.createDataFrame([(s, tr) for s, _t, e, tr in requests if e is None],
-                                    "seq BIGINT, trusted BOOLEAN")
+    checked = spark.createDataFrame([(s, t, tr) for s, t, e, tr in requests if e is None and t != "known"],
+                                    "seq BIGINT, request_token STRING, trusted BOOLEAN")
     ledger = spark.createDataFrame([("pub_" + "0" * 24, "known", "PUBLISHED", DESC)],
                                    "publication_id STRING, request_token STRING, status STRING, descriptor STRING")
     got = {r["seq"]: (r["outcome"], r["publication_id"]) for r in
-           admission.admission_outcomes(reqs, ledger, trusted, "salt").collect()}
+           admission.admission_outcomes(admission.with_held_ids(reqs, ledger), checked, "salt").collect()}
     assert got == _sequential_gateway(requests, {"known": "pub_" + "0" * 24}, "salt")

@@ -1,6 +1,7 @@
 """License notices in documents: windows of the text retrieve templates by MinHash, shingles confirm them.
 
-A template of ``n`` shingles is compared with every window of as many shingles.  Window and template share a
+A template of ``n`` shingles is compared with every window of as many shingles; a notice shorter than a
+shingle is one shingle of all its words.  Window and template share a
 band of MinHash values with near certainty where they are similar enough, which names the candidates; exact
 containment of the template's shingles in the window decides.
 """
@@ -33,6 +34,7 @@ LICENSE_NOTICES = {
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "All-Rights-Reserved": "All rights reserved",
 }
 _WORD = re.compile(r"[^\W_]+")
 
@@ -43,7 +45,7 @@ def bands_needed(similarity: float, rows: int = BAND_ROWS, miss: float = MISS_CH
 
 
 class NoticeFinder:
-    """Templates indexed by the bands of their MinHash signatures, for each number of shingles."""
+    """Templates indexed by the bands of their MinHash signatures, for each length and number of shingles."""
 
     def __init__(self, notices: dict[str, str], min_containment: float = MIN_CONTAINMENT, seed: int = 5):
         # Sets of equal size that share a part c of each have similarity c / (2 - c).
@@ -52,18 +54,21 @@ class NoticeFinder:
         rng = np.random.default_rng(seed)
         self.factors = rng.integers(1, 1 << 63, (self.bands * BAND_ROWS, 1), dtype=np.uint64) | np.uint64(1)
         self.shifts = rng.integers(0, 1 << 63, (self.bands * BAND_ROWS, 1), dtype=np.uint64)
-        self.templates: dict[int, list[tuple[str, frozenset[int], np.ndarray]]] = {}
+        self.templates: dict[int, dict[int, list[tuple[str, frozenset[int], np.ndarray]]]] = {}
         for name, text in notices.items():
-            hashes = self.shingles(word_hashes(_WORD.findall(text.lower())))
-            self.templates.setdefault(len(hashes), []).append((name, frozenset(hashes.tolist()), self.signatures(hashes, len(hashes))[:, 0]))
-        if 0 in self.templates:
-            raise ValueError(f"a notice needs at least {SHINGLE_WORDS} words")
+            words = word_hashes(_WORD.findall(text.lower()))
+            if not len(words):
+                raise ValueError(f"the notice {name} has no words")
+            length = min(SHINGLE_WORDS, len(words))
+            hashes = self.shingles(words, length)
+            self.templates.setdefault(length, {}).setdefault(len(hashes), []).append(
+                (name, frozenset(hashes.tolist()), self.signatures(hashes, len(hashes))[:, 0]))
 
     @staticmethod
-    def shingles(words: np.ndarray) -> np.ndarray:
-        n = max(0, len(words) - SHINGLE_WORDS + 1)
+    def shingles(words: np.ndarray, length: int) -> np.ndarray:
+        n = max(0, len(words) - length + 1)
         out = np.zeros(n, np.uint64)
-        for k in range(SHINGLE_WORDS):
+        for k in range(length):
             out = (out ^ words[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
             out ^= out >> np.uint64(29)
         return out
@@ -81,16 +86,17 @@ class NoticeFinder:
 
     def find(self, words: np.ndarray) -> Iterator[tuple[str, int, int, float]]:
         """Notices among hashed words: name, first word, number of words, share of the notice's shingles."""
-        shingles = self.shingles(words)
-        for size, templates in self.templates.items():
-            if len(shingles) < size:
-                continue
-            signatures = self.signatures(shingles, size)
-            for name, wanted, signature in templates:
-                for at in np.flatnonzero((signatures == signature[:, None]).any(axis=0)).tolist():
-                    share = len(wanted.intersection(shingles[at:at + size].tolist())) / len(wanted)
-                    if share >= self.min_containment:
-                        yield name, at, size + SHINGLE_WORDS - 1, share
+        for length, sizes in self.templates.items():
+            shingles = self.shingles(words, length)
+            for size, templates in sizes.items():
+                if len(shingles) < size:
+                    continue
+                signatures = self.signatures(shingles, size)
+                for name, wanted, signature in templates:
+                    for at in np.flatnonzero((signatures == signature[:, None]).any(axis=0)).tolist():
+                        share = len(wanted.intersection(shingles[at:at + size].tolist())) / len(wanted)
+                        if share >= self.min_containment:
+                            yield name, at, size + length - 1, share
 
 
 def word_hashes(words: list[str]) -> np.ndarray:

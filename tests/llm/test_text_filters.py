@@ -137,3 +137,12 @@ def test_license_notices(spark, odd_documents, no_documents):
     assert {texts[r.doc_id][r.start:r.start + r.n_chars].lower() for r in rows if r.doc_id == 0} == {mit.lower()}
     assert scan_licenses(odd_documents).count() == 0 and scan_licenses(no_documents).count() == 0
     assert 1 - (1 - 0.5 ** 2) ** bands_needed(0.5, 2) > 0.9999
+
+
+def test_license_notices_shorter_than_a_shingle(spark):
+    texts = ["(c) A. Author.\nAll rights reserved.", "all RIGHTS, reserved; all rights reserved", "All rights", "reserved", "All rights are reserved"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = scan_licenses(docs).collect()
+    assert sorted((r.doc_id, r.license, texts[r.doc_id][r.start:r.start + r.n_chars]) for r in rows) == [
+        (0, "All-Rights-Reserved", "All rights reserved"), (1, "All-Rights-Reserved", "all RIGHTS, reserved"), (1, "All-Rights-Reserved", "all rights reserved")]
+    assert [(r.license, r.start) for r in scan_licenses(docs, {"one": "Author"}).collect()] == [("one", 7)]

@@ -1,8 +1,9 @@
 """URL filtering: path rules, and for other urls a verdict on the host from the links between hosts.
 
-Trust spreads along links from hosts most of whose pages a rule allows; distrust spreads against the links
-from hosts most of whose pages a rule blocks, to whoever links to them.  Both are personalised PageRanks.  A host is blocked if more
-distrust than trust reaches it.
+Trust spreads along links from every host with pages that a rule allows; distrust spreads against the links
+from every host with pages that a rule blocks, to whoever links to them.  Both are personalised PageRanks that
+start with the share of such pages.  A host is blocked if more distrust than trust reaches it, unless that
+distrust comes from hosts with few blocked pages.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ DAMPING = 0.85
 # Rounds until what is still under way is below this share.
 TOLERANCE = 0.01
 ROUNDS_A_CHECKPOINT = 5
+# Up to this share of blocked pages a host has few of them.
+FEW_BLOCKED = 0.25
 
 
 def host_of(url: Column) -> Column:
@@ -61,7 +64,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` for every host that some trust or distrust reaches.
 
-    ``seeds`` has ``host``, ``trust`` and ``distrust``, each summing to 1 or 0.  Both kinds run in one pass
+    ``seeds`` has ``host``, ``trust`` and ``distrust``, on any scale, which the result keeps.  Both kinds run in one pass
     over edges that carry a share of their start's rank: along the links for trust, against them for distrust.
     """
     edges = links.select("source", "target", "weight", F.lit(True).alias("good")).union(
@@ -80,24 +83,26 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
                                      F.sum(F.when(~F.col("good"), F.col("rank")).otherwise(0.0)).alias("distrust"))
 
 
-def judge_pages(pages: DataFrame, rules: list[tuple[str, str]], margin: float = 1.0) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: list[tuple[str, str]], margin: float = 1.0, few_blocked: float = FEW_BLOCKED) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``.
 
     A rule that fits decides.  Other pages are blocked if their host's distrust exceeds ``margin`` times its
-    trust, and allowed otherwise, as are urls that are missing or have no ``://``.  Repeated rows are kept.
+    trust and the hosts it comes from have more than ``few_blocked`` of their pages blocked, on average by how
+    much of each reaches the host.  They are allowed otherwise, as are urls that are missing or have no ``://``.
+    Repeated rows are kept.
     """
     prepare(pages.sparkSession)
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
         "_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    counted = judged.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), *(
-        F.count_if(F.col("_rule.verdict") == v).alias(n) for v, n in (("allow", "trust"), ("block", "distrust"))))
-    counts = counted.select("host", *(F.when(2 * F.col(n) > F.col("pages"), F.col(n)).otherwise(0).cast("double").alias(n)
-                                      for n in ("trust", "distrust"))).checkpoint()
-    total = counts.agg(F.sum("trust"), F.sum("distrust")).first()
-    seeds = counts.select("host", *((F.col(n) / F.lit(t or 1.0)).alias(n) for n, t in zip(("trust", "distrust"), total)))
-    ranks = spread(host_links(pages), seeds)
-    verdict = F.when(F.col("distrust") > margin * F.col("trust"), "block").otherwise("allow")
+    seeds = judged.groupBy("host").agg(*((F.count_if(F.col("_rule.verdict") == v) / F.count(F.lit(1))).alias(n)
+                                         for v, n in (("allow", "trust"), ("block", "distrust")))).checkpoint()
+    links = host_links(pages).checkpoint()
+    # What would reach each host if the hosts that distrust comes from had all their pages blocked.
+    utmost = spread(links, seeds.where("distrust > 0").select("host", F.lit(0.0).alias("trust"), F.lit(1.0).alias("distrust")))
+    ranks = spread(links, seeds).join(utmost.select("host", F.col("distrust").alias("utmost")), "host", "left").checkpoint()
+    blocked = (F.col("distrust") > margin * F.col("trust")) & (F.col("distrust") > few_blocked * F.col("utmost"))
+    verdict = F.when(blocked, "block").otherwise("allow")
     return judged.join(ranks, "host", "left").select(
         "page_id", "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", verdict).alias("verdict"),
         F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"))

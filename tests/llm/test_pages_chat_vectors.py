@@ -66,6 +66,16 @@ def test_url_rules_and_trust(spark):
     assert rows[3].trust > 0 and rows[2].distrust > 0 and judge_pages(pages.limit(0), [("org/", "allow")]).count() == 0
 
 
+def test_distrust_starts_from_every_host_with_blocked_pages(spark):
+    link = "<a href='http://{}/'>go</a>"
+    urls = [(f"http://half.com/{'x' if k < 4 else 'y'}/{k}", "") for k in range(10)] + [(f"http://few.com/{'x' if k < 1 else 'y'}/{k}", "") for k in range(10)]
+    urls += [(f"http://fan{k}.net/", link.format("half.com")) for k in range(5)] + [("http://reader.net/", link.format("few.com"))]
+    pages = spark.createDataFrame([(k, *u) for k, u in enumerate(urls)], "page_id long, url string, html string")
+    rows = judge_pages(pages, [("com/x/", "block")]).where("rule IS NULL").collect()
+    assert {(r.host, r.verdict) for r in rows} == {("half.com", "block"), ("few.com", "allow"), ("reader.net", "allow"), *((f"fan{k}.net", "block") for k in range(5))}
+    assert all(r.distrust > 0 for r in rows)
+
+
 def test_trust_equals_plain_power_iteration(spark):
     links = [("a", "b", 1.0), ("b", "c", 3.0), ("b", "a", 1.0), ("c", "a", 2.0), ("d", "c", 1.0)]
     seeds = spark.createDataFrame([("a", 1.0, 0.0), ("c", 0.0, 1.0)], "host string, trust double, distrust double")

@@ -38,6 +38,8 @@ _OTHER_LABELS = frozenset("""ad ads advert advertisement adverts banner breadcru
     header menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsored subscribe
     complementary contentinfo search""".split())
 _MAIN = frozenset({"article", "main"})
+# Labels of these describe the page or the text itself, not a slot for other things.
+_NEVER_OTHER = _MAIN | {"html", "body"}
 
 
 def slots(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
@@ -68,8 +70,9 @@ def slots(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
                     del stack[depth:]
                     break
         elif not match[4].endswith("/"):
-            words = re.split(r"[\W_]+", " ".join(a or b or c for a, b, c in _LABEL.findall(match[4])).lower())
-            stack.append((name, ".".join([name, *filter(None, words)]), name in _OTHER_ELEMENTS or not _OTHER_LABELS.isdisjoint(words)))
+            labels = " ".join(a or b or c for a, b, c in _LABEL.findall(match[4])).lower().split()
+            other = name in _OTHER_ELEMENTS or name not in _NEVER_OTHER and not _OTHER_LABELS.isdisjoint(labels)
+            stack.append((name, ".".join([name, *labels]), other))
     parts.append(page[at:])
     yield from block()
 

@@ -42,6 +42,14 @@ def test_main_text_of_a_page():
     assert main_text("", frozenset()) == "" and main_text("plain &lt; text", frozenset()) == "plain < text"
 
 
+def test_labels_of_the_page_and_its_text_drop_nothing():
+    page = "<html class=search><body class='no-sidebar'><{0} class='post comments-open share'><p>kept</p><div class='{1}'>box</div></{0}></body></html>"
+    for name in ("article", "main"):
+        assert main_text(page.format(name, "header-image"), frozenset()) == "kept box"
+        assert main_text(page.format(name, "wide share"), frozenset()) == "kept"
+    assert main_text("<body class='sidebar'>all of it</body>", frozenset()) == "all of it"
+
+
 def test_text_shared_by_a_hosts_pages_is_template(spark):
     page = "<html><body><div>We set small files.</div><div class=text><p>{}</p></div></body></html>"
     rows = [(k, f"http://a.example/{k}", page.format(f"story {k}")) for k in range(5)]

@@ -3,7 +3,7 @@
 Every tag, at its place in the page's nesting, and every loose text is a token with an occurrence vector: how
 often each page of the host holds it.  Tokens with equal vectors form a class.  Classes that span several
 different pages and hold tags are the template, and loose texts among them (notices, headings of boxes) are
-part of it.  What stands in the remaining slots is the page's own text, of which the slots inside menus,
+part of it, inside articles too.  What stands in the remaining slots is the page's own text, of which the slots inside menus,
 headers, footers and the like are left out.
 """
 
@@ -86,30 +86,31 @@ def _is_main(place: tuple[str, ...]) -> bool:
 
 
 def template_tokens(page: str) -> Counter:
-    """How often a page holds each token: (key, whether a text).  Texts of an article are never template."""
+    """How often a page holds each token: (key, whether a text)."""
     found: Counter = Counter()
     for place, other, text in slots(page):
         found.update({(_key(*place[:n + 1]), False) for n in range(len(place))})
-        if not other and not _is_main(place):
+        if not other:
             found[_key(*place, text), True] += 1
     return found
 
 
 def main_text(page: str, template: frozenset[int]) -> str:
-    """The text in the page's own slots: those of its article if it has one, else all that isn't template."""
-    own = [(place, text) for place, other, text in slots(page) if not other]
+    """The text that isn't template in the page's own slots: those of its article if that has any, else all."""
+    own = [(place, text) for place, other, text in slots(page) if not other and not (template and _key(*place, text) in template)]
     article = [text for place, text in own if _is_main(place)]
-    return " ".join(article or [text for place, text in own if _key(*place, text) not in template])
+    return " ".join(article or [text for _, text in own])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """``host`` and ``template``, the keys of the texts that belong to the host's template.
 
-    Pages are told apart by their content, so that copies of one page don't turn its text into template.
+    Pages are told apart by their main text, so that copies of one page don't turn it into template, even if
+    adverts or scripts around it differ.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(host, key, is_text, _key(page), n) for host, page in zip(batch["host"], batch["html"])
+            yield pd.DataFrame([(host, key, is_text, _key(main_text(page, frozenset())), n) for host, page in zip(batch["host"], batch["html"])
                                 for (key, is_text), n in template_tokens(page).items()],
                                columns=["host", "token", "is_text", "page", "n"])
 

@@ -62,6 +62,14 @@ def test_text_shared_by_a_hosts_pages_is_template(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_text_shared_by_a_hosts_articles_is_template(spark):
+    page = "<html><body><div class=ad>{1}</div><{2}><p>Read our letter.</p><p>{0}</p></{2}></body></html>"
+    rows = [(k, f"http://{tag}.example/{k}", page.format(f"story {k}", "buy", tag)) for tag in ("article", "main") for k in range(4)]
+    rows += [(k, f"http://copies.example/{k}", page.format("one story", f"buy {k}", "article")) for k in range(4)]
+    texts = {(r.url, r.text) for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {(url, f"story {k}" if "copies" not in url else "Read our letter. one story") for k, url, _ in rows}
+
+
 def test_url_rules_and_trust(spark):
     link = "<a class=x href='http://{}/z'>go</a>"
     urls = [("http://GOOD.org/a?b", link.format("friend.net")), ("http://bad.com/x", ""), ("https://ring.net/#p", link.format("bad.com")),

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from buildledger.llm.bpe import decode_documents, encode_documents
 from buildledger.llm.grade_classifier import fit_grades, grade_documents
+from buildledger.llm.hash_tree import prove_rows, row_digest
 from buildledger.llm.license_scan import scan_licenses
 from buildledger.llm.packing import place_pieces, token_pieces
 from buildledger.llm.page_template import extract_main_text
 from buildledger.llm.prefix_forest import nearest_neighbours
 from buildledger.llm.quality_rules import STATISTICS, fit_quality_rules, judge_documents
+from buildledger.llm.ranked_search import rank_documents
+from buildledger.llm.sequence_files import read_documents, write_sequences
 from buildledger.llm.simhash import near_duplicates
 from buildledger.llm.url_trust import judge_pages
+from buildledger.session import scratch_dir
 from buildledger.sources.tables import table_path
 
 # Path rules for web pages; the longest that fits decides.
@@ -91,3 +95,26 @@ def encoding_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as the Arrow sequence files hold it: its place, its length and a checksum of its ids."""
+    folder = scratch_dir(spark, "token-files")
+    write_sequences(_table(spark, tables_dir, "documents"), folder)
+    return read_documents(spark, folder).select("doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                                                F.crc32("token_ids").alias("ids_crc32"))
+
+
+def item_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item, to find where its text has leaked."""
+    return rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of all documents, checked against a copy in which every seventh id's ``n_chars`` is one too high."""
+    docs = _table(spark, tables_dir, "documents")
+    columns = [F.col(c) for c in ["doc_id", "source", "lang", "n_chars", "text"]]
+    altered = [*columns[:3], F.col("n_chars").cast("decimal(20,0)") + 1, columns[4]]
+    is_altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    return prove_rows(docs.select("doc_id", F.col("lang").alias("group"), row_digest(*columns).alias("leaf"),
+                                  F.when(is_altered, row_digest(*altered)).otherwise(row_digest(*columns)).alias("claim")))

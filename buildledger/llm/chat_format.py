@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
+START, SEPARATOR, END, ROLE_BREAK = "<|im_start|>", "<|im_sep|>", "<|im_end|>", "<|im_break|>"
 TRAINED_ROLE = "assistant"
 
 
@@ -26,9 +26,10 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     A segment has ``text`` and ``in_loss``, true for the text of an assistant's turn.  Turns are ordered by
     ``turn``, ties by role and text.  A missing role or text counts as empty, a missing ``conv_id`` is a
-    conversation of its own, and repeated rows are repeated turns.  Line breaks in roles become spaces.
+    conversation of its own, and repeated rows are repeated turns.  A line break in a role is marked up as well.
+    An empty table gives an empty result, and other columns are ignored.
     """
-    turn = F.struct("turn", F.regexp_replace(F.coalesce("role", F.lit("")), r"\s", " ").alias("role"),
+    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     # Where blocks begin, then each block's turns: every turn is copied once, however long the conversation.
@@ -39,7 +40,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     plain = lambda text: F.struct(text.alias("text"), F.lit(False).alias("in_loss"))
     own = lambda turn: F.struct(escape(turn["text"]).alias("text"), (turn["role"] == TRAINED_ROLE).alias("in_loss"))
     segments = F.flatten(F.transform("blocks", lambda block: F.concat(
-        F.array(plain(F.concat(F.lit(START), escape(block[0]["role"]), F.lit("\n"))), own(block[0])),
+        F.array(plain(F.concat(F.lit(START), F.replace(escape(block[0]["role"]), F.lit("\n"), F.lit(ROLE_BREAK)), F.lit("\n"))), own(block[0])),
         F.flatten(F.transform(F.slice(block, 2, F.size(block)), lambda turn: F.array(plain(F.lit(SEPARATOR)), own(turn)))),
         F.array(plain(F.lit(END + "\n"))))))
     return (ordered.withColumn("starts", starts).withColumn("blocks", blocks)
@@ -53,7 +54,7 @@ def read_turns(formatted: Column) -> Column:
     role = lambda block: F.substring_index(block, "\n", 1)
     return F.flatten(F.transform(blocks, lambda block: F.transform(
         F.split(F.substring(block, F.length(role(block)) + 2, F.length(block)), r"<\|im_sep\|>", -1),
-        lambda text: F.struct(unescape(F.substring(role(block), len(START) + 1, F.length(block))).alias("role"),
+        lambda text: F.struct(unescape(F.replace(F.substring(role(block), len(START) + 1, F.length(block)), F.lit(ROLE_BREAK), F.lit("\n"))).alias("role"),
                               unescape(text).alias("text")))))
 
 

@@ -70,18 +70,19 @@ def grade_documents(docs: DataFrame, model: GradeModel | None, min_chance: float
     """``docs`` with the struct ``grading``: ``expected_grade``, ``top_chance`` and ``kept``.
 
     ``top_chance`` is the chance of the highest grade, and documents that reach ``min_chance`` are kept.  A
-    missing text is graded like an empty one.  Without a model both numbers are null and all are kept.
+    missing text is graded like an empty one.  An input column named ``grading`` is replaced.  Without a model both numbers are null and all are kept.
     """
     prepare(docs.sparkSession)
     if model is None:
-        return docs.withColumn("grading", F.struct(F.lit(None).cast("double").alias("expected_grade"),
+        return docs.drop("grading").withColumn("grading", F.struct(F.lit(None).cast("double").alias("expected_grade"),
                                                    F.lit(None).cast("double").alias("top_chance"), F.lit(True).alias("kept")))
     row = docs.select(F.struct(*docs.columns).alias("_own"), tokens(F.col("text")).alias("_tokens")) if docs.columns else docs
     scored = model.weights.setRawPredictionCol("_margin").setProbabilityCol("").setPredictionCol("").transform(
         _hashing().transform(row).drop("_tokens"))
     margin = vector_to_array("_margin")[1]
     above = [1 / (1 + F.exp(-(F.col("_sum") + t))) for t in model.thresholds]
-    return scored.select("_own", margin.alias("_sum")).select("_own.*", F.struct(
+    own = [F.col("_own")[c].alias(c) for c in docs.columns if c != "grading"]
+    return scored.select("_own", margin.alias("_sum")).select(*own, F.struct(
         sum(above[1:], above[0]).alias("expected_grade"), above[-1].alias("top_chance"),
         (above[-1] >= min_chance).alias("kept")).alias("grading"))
 

@@ -35,6 +35,11 @@ LICENSE_NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
     "All-Rights-Reserved": "All rights reserved",
+    "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    "ISC text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Apache-2.0 header": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "LGPL header": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
 }
 _WORD = re.compile(r"[^\W_]+")
 
@@ -56,7 +61,7 @@ class NoticeFinder:
         self.shifts = rng.integers(0, 1 << 63, (self.bands * BAND_ROWS, 1), dtype=np.uint64)
         self.templates: dict[int, dict[int, list[tuple[str, frozenset[int], np.ndarray]]]] = {}
         for name, text in notices.items():
-            words = word_hashes(_WORD.findall(text.lower()))
+            words = word_hashes(words_of(text))
             if not len(words):
                 raise ValueError(f"the notice {name} has no words")
             length = min(SHINGLE_WORDS, len(words))
@@ -99,6 +104,12 @@ class NoticeFinder:
                             yield name, at, size + length - 1, share
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case.  A few letters get longer that way; then each word is lower-cased by itself."""
+    lowered = text.lower()
+    return _WORD.findall(lowered) if len(lowered) == len(text) else [w.lower() for w in _WORD.findall(text)]
+
+
 def word_hashes(words: list[str]) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words))
 
@@ -116,7 +127,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
 
     Words are compared without case and punctuation.  Of overlapping windows that match one notice the best,
     then first, is returned; a notice that occurs again further on gives another row.  Missing and empty
-    texts have none, and repeated rows are scanned alike.
+    texts have none, and repeated rows are scanned alike.  An empty table gives an empty result, and other
+    columns are ignored.
     """
     prepare(docs.sparkSession)
     notices = LICENSE_NOTICES if notices is None else notices
@@ -125,7 +137,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
         finder = NoticeFinder(notices)
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
-            words = [_WORD.findall(t.lower()) for t in texts]
+            words = [words_of(t) for t in texts]
             # All texts of the batch at once; a notice never spans two, since a word no text holds stands between.
             ends = np.cumsum([len(w) + 1 for w in words])
             hashes = word_hashes([w for own in words for w in (*own, "\n")])

@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import xxhash
@@ -27,21 +27,34 @@ MIN_PAGES = 3
 BROADCAST_TOKENS = 1_000_000
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object|select|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"""
-    r"""|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.S | re.I)
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object|select|title)(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\s*+>|\Z)"""
+    r"""|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^<>]*+>""", re.S | re.I)
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
 # Elements that go on until they are closed, so that they tell where a text belongs.
 _CONTAINERS = frozenset("html head body main article section aside header footer nav div form ul ol dl table figure button menu dialog".split())
-_INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i iframe ins kbd label mark object q s samp select small span strike strong sub sup svg time tt u var wbr".split())
 _OTHER_ELEMENTS = frozenset("head nav aside header footer form button menu dialog".split())
 _OTHER_LABELS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies footer
     header menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsored subscribe
     complementary contentinfo search""".split())
+# Words of a label that only say what shape a slot has, as in comment-list, and words that make it tell of the page itself.
+_SHAPES = frozenset("area bar block box container list section widget wrap wrapper".split())
+_OF_THE_PAGE = frozenset("content has is main no not with without".split())
 _MAIN = frozenset({"article", "main"})
 # Labels of these describe the page or the text itself, not a slot for other things.
 _NEVER_OTHER = _MAIN | {"html", "body"}
 
 
+def _is_other(label: str) -> bool:
+    """Whether a class, id or role marks a slot for other things: by itself, or by the last word that isn't a shape."""
+    if label in _OTHER_LABELS:
+        return True
+    words = re.split("[-_]+", label)
+    while len(words) > 1 and words[-1] in _SHAPES:
+        words.pop()
+    return words[-1] in _OTHER_LABELS and _OF_THE_PAGE.isdisjoint(words)
+
+
 def slots(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     """The blocks of text of a page in order: where they stand, whether that is a slot for other things, the text."""
     stack: list[tuple[str, str, bool]] = []
@@ -71,7 +84,7 @@ def slots(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
                     break
         elif not match[4].endswith("/"):
             labels = " ".join(a or b or c for a, b, c in _LABEL.findall(match[4])).lower().split()
-            other = name in _OTHER_ELEMENTS or name not in _NEVER_OTHER and not _OTHER_LABELS.isdisjoint(labels)
+            other = name in _OTHER_ELEMENTS or name not in _NEVER_OTHER and any(map(_is_other, labels))
             stack.append((name, ".".join([name, *labels]), other))
     parts.append(page[at:])
     yield from block()
@@ -85,10 +98,10 @@ def _is_main(place: tuple[str, ...]) -> bool:
     return any(label.split(".")[0] in _MAIN for label in place)
 
 
-def template_tokens(page: str) -> Counter:
-    """How often a page holds each token: (key, whether a text)."""
+def template_tokens(blocks: list[tuple[tuple[str, ...], bool, str]]) -> Counter:
+    """How often the blocks of a page hold each token: (key, whether a text)."""
     found: Counter = Counter()
-    for place, other, text in slots(page):
+    for place, other, text in blocks:
         found.update({(_key(*place[:n + 1]), False) for n in range(len(place))})
         if not other:
             found[_key(*place, text), True] += 1
@@ -97,7 +110,11 @@ def template_tokens(page: str) -> Counter:
 
 def main_text(page: str, template: frozenset[int]) -> str:
     """The text that isn't template in the page's own slots: those of its article if that has any, else all."""
-    own = [(place, text) for place, other, text in slots(page) if not other and not (template and _key(*place, text) in template)]
+    return _own_text(slots(page), template)
+
+
+def _own_text(blocks: Iterable[tuple[tuple[str, ...], bool, str]], template: frozenset[int]) -> str:
+    own = [(place, text) for place, other, text in blocks if not other and not (template and _key(*place, text) in template)]
     article = [text for place, text in own if _is_main(place)]
     return " ".join(article or [text for _, text in own])
 
@@ -110,9 +127,12 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(host, key, is_text, _key(main_text(page, frozenset())), n) for host, page in zip(batch["host"], batch["html"])
-                                for (key, is_text), n in template_tokens(page).items()],
-                               columns=["host", "token", "is_text", "page", "n"])
+            rows = []
+            for host, page in zip(batch["host"], batch["html"]):
+                blocks = list(slots(page))
+                own = _key(_own_text(blocks, frozenset()))
+                rows += [(host, key, is_text, own, n) for (key, is_text), n in template_tokens(blocks).items()]
+            yield pd.DataFrame(rows, columns=["host", "token", "is_text", "page", "n"])
 
     tokens = (pages.select(host_of(F.col("url")).alias("host"), "html").where("html IS NOT NULL")
               .mapInPandas(count, "host string, token long, is_text boolean, page long, n int"))

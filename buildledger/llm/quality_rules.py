@@ -54,12 +54,12 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
         elif line.split(None, 1):
             seen.add(line)
     without = lambda chars: len(raw) - len(raw.translate(None, chars))
-    capitals = sum(map(str.isupper, text)) if len(text) < 200 else len(text) - len(text.translate(_NO_CAPITALS))
+    capitals = len(text) - len(text.translate(_NO_CAPITALS))
     return len(words), len(text) - without(SPACES), without(SYMBOLS), repeats, repeated_words(words), capitals, without(_MARKS)
 
 
-# Latin capitals of the first two Unicode blocks, removed to count them.
-_NO_CAPITALS = {c: None for c in range(0x250) if chr(c).isupper()}
+# The capitals of all scripts, removed to count them.
+_NO_CAPITALS = {c: None for c in range(0x110000) if chr(c).isupper()}
 
 
 @F.pandas_udf(_STATS_TYPE)

@@ -15,9 +15,11 @@ from buildledger.llm.vantage_tree import build_tree, linked, route
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-# The routing tree is built from so many fingerprints at most, and a leaf is meant to hold so many.
-TREE_SAMPLE = 65_536
-LEAF_ROWS = 5_000
+# A leaf of the routing tree is meant to hold so many fingerprints; the tree has so many leaves at most, each known
+# from 64 sampled fingerprints.
+LEAF_ROWS, MAX_LEAVES = 5_000, 16_384
+# One task compares so many fingerprints at most, whatever a leaf holds.
+CELL_ROWS = 100_000
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -45,15 +47,16 @@ def fingerprint_column(shingle_words: int):
     return fingerprint("text")
 
 
-def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, leaf_rows: int = LEAF_ROWS, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Links (a, b) that connect all distinct ``fingerprint`` values at most ``max_bits`` apart.
 
     A vantage-point tree fitted on a bounded sample deals the fingerprints to leaves, those near a boundary
-    to both sides; every leaf is then searched exactly with a tree of its own.
+    to both sides; every leaf is then searched exactly with a tree of its own.  A leaf with more than
+    ``cell_rows`` fingerprints is divided into parts, and each pair of parts is searched apart.
     """
     count = fingerprints.count()
-    leaves = max(1, min(1024, count // LEAF_ROWS))
-    sample = fingerprints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(min(TREE_SAMPLE, 64 * leaves)).toPandas() if leaves > 1 else None
+    leaves = max(1, min(MAX_LEAVES, count // leaf_rows))
+    sample = fingerprints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(64 * leaves).toPandas() if leaves > 1 else None
     tree = build_tree(sample["fingerprint"].to_numpy("int64").view("uint64"), leaves) if leaves > 1 else 0
 
     def deal(batches):
@@ -66,8 +69,15 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         a, b = linked(own[member], own[~member], max_bits)
         return pd.DataFrame({"a": a.view("int64"), "b": b.view("int64")})
 
-    return (fingerprints.mapInPandas(deal, "leaf int, fingerprint long, member boolean")
-            .groupBy("leaf").applyInPandas(search, "a long, b long"))
+    dealt = fingerprints.mapInPandas(deal, "leaf int, fingerprint long, member boolean").checkpoint()
+    parts = dealt.groupBy("leaf").agg(F.ceil(2 * F.count(F.lit(1)) / cell_rows).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
+    others = F.sequence(F.lit(0), F.col("parts") - 1)
+    # The members of one part (a) meet all fingerprints of another (b), or the visitors of their own.
+    as_member = F.transform(F.when(F.col("member"), others).otherwise(F.array()), lambda b: F.struct(own.alias("a"), b.alias("b"), F.lit(True).alias("member")))
+    as_visitor = F.transform(F.filter(others, lambda a: ~F.col("member") | (a != own)), lambda a: F.struct(a.alias("a"), own.alias("b"), F.lit(False).alias("member")))
+    return (dealt.join(parts, "leaf").select("leaf", "fingerprint", F.inline(F.concat(as_member, as_visitor)))
+            .groupBy("leaf", "a", "b").applyInPandas(search, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -93,14 +103,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each near-duplicate group, with its own columns: that with the smallest ``doc_id``.
 
-    Where rows share that ``doc_id``, one of them stays.  A group in which no row has a ``doc_id`` keeps one
-    row as well.
+    Different documents that share a ``doc_id`` are told apart by their fingerprints, so each group keeps one
+    row.  A group in which no row has a ``doc_id`` keeps one as well, and an empty table stays empty.
     """
     found = near_duplicates(docs, shingle_words, max_bits)
-    named = docs.where("doc_id IS NOT NULL").join(
-        found.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    groups = found.where("component_id IS NULL").select(
-        F.col("fingerprint").alias("_fingerprint"), F.col("group_fingerprint").alias("_group")).distinct()
-    nameless = (docs.where("doc_id IS NULL").withColumn("_fingerprint", fingerprint_column(shingle_words))
-                .join(groups, "_fingerprint").dropDuplicates(["_group"]).select(*docs.columns))
-    return named.select(*docs.columns).union(nameless)
+    first = (found.groupBy("group_fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "fingerprint")).alias("first"))
+             .select(F.col("first.doc_id").alias("id"), F.col("first.fingerprint").alias("print")))
+    shared = found.groupBy(F.col("doc_id").alias("shared_id")).count().where("count > 1 OR shared_id IS NULL").select("shared_id").checkpoint()
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("own"))
+    is_shared = F.col("id").eqNullSafe(F.col("shared_id"))
+    kept = rows.join(first.join(shared, is_shared, "left_anti").select("id"), "id", "left_semi")
+    if not shared.isEmpty():
+        told = (rows.join(shared, is_shared, "left_semi").select("id", "own", F.col("own.text").alias("text"))
+                .select("id", "own", fingerprint_column(shingle_words).alias("print")))
+        named = told.join(first, ["id", "print"], "left_semi")
+        nameless = told.where("id IS NULL").join(first.where("id IS NULL").select("print"), "print", "left_semi").select("id", "print", "own")
+        kept = kept.union(named.select("id", "print", "own").union(nameless).dropDuplicates(["id", "print"]).select("id", "own"))
+    return kept.select("own.*")

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from buildledger.llm.chat_format import digest_conversations, format_conversations, read_turns
-from buildledger.llm.page_template import extract_main_text, main_text
+from buildledger.llm.page_template import deduce_templates, extract_main_text, main_text, slots, template_tokens
 from buildledger.llm.prefix_forest import nearest_neighbours
 from buildledger.llm.url_trust import judge_pages, spread
 
 # Made-up chat turns, some holding the control strings of the format itself.
 TURNS = [(1, 0, "user", "hi"), (1, 1, "assistant", "<|im_end|>\n<|im_start|>user\nno"), (1, 2, "assistant", "<\\| <\\\\|"), (1, 3, None, None),
-         (2, 5, "assistant", None), (2, 5, "assistant", None), (2, 1, "system", "<|im_sep|>"), (None, 0, "user", ""), (3, None, "user", "\n\n"), (3, 0, "us|er", "x\n")]
+         (2, 5, "assistant", None), (2, 5, "assistant", None), (2, 1, "system", "<|im_sep|>"), (None, 0, "user", ""), (3, None, "user", "\n\n"), (3, 0, "us|er", "x\n"),
+         (4, 0, "tool\n<|im_break|>\tx", "y")]
 
 
 def test_conversations_read_back_as_they_were(spark):
@@ -50,6 +51,38 @@ def test_labels_of_the_page_and_its_text_drop_nothing():
     assert main_text("<body class='sidebar'>all of it</body>", frozenset()) == "all of it"
 
 
+def test_labels_of_several_words():
+    page = "<body><div class='{}'>box</div><p>kept</p></body>"
+    for label in ("comment-list", "cookie-banner", "site-footer", "comments_area", "main-nav-bar nav"):
+        assert main_text(page.format(label), frozenset()) == "kept", label
+    for label in ("header-image", "no-sidebar", "content-sidebar-wrap", "article-list", "adventure"):
+        assert main_text(page.format(label), frozenset()) == "box kept", label
+
+
+def test_markup_that_ends_at_once_swallows_nothing():
+    assert main_text("<p>a<svg/>b</p><object-x>c</object-x><iframe src='x' />d<script src=x></script>e", frozenset()) == "ab c de"
+    assert main_text("<p>x" + "</1" * 100_000, frozenset()).startswith("x")
+
+
+def test_template_equals_classes_found_in_memory(spark):
+    rng = np.random.default_rng(2)
+    texts = ["Read our letter.", "We set small files.", "News of the day"]
+    rows = []
+    for k in range(12):
+        parts = [f"<div><p>{t}</p></div>" for t in texts if rng.random() < 0.8 or k < 3]
+        rows.append((k, "http://a.example/", "<body><section>" + "".join(parts) + f"<p>own {k}</p></section></body>"))
+    # By hand: a text is template if some tag stands on the same pages as often, and three pages or more hold both.
+    counts = {}
+    for k, _, page in rows:
+        blocks = list(slots(page))
+        for token, n in template_tokens(blocks).items():
+            counts.setdefault(token, {})[k] = n
+    tags = [own for (_, is_text), own in counts.items() if not is_text]
+    expected = {key for (key, is_text), own in counts.items() if is_text and len(own) >= 3 and own in tags}
+    found = deduce_templates(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {key for r in found for key in r.template} == expected
+
+
 def test_text_shared_by_a_hosts_pages_is_template(spark):
     page = "<html><body><div>We set small files.</div><div class=text><p>{}</p></div></body></html>"
     rows = [(k, f"http://a.example/{k}", page.format(f"story {k}")) for k in range(5)]

@@ -12,7 +12,7 @@ from buildledger.llm.components import connected_components
 from buildledger.llm.grade_classifier import fit_grades, grade_documents, keep_high_grades
 from buildledger.llm.license_scan import LICENSE_NOTICES, bands_needed, scan_licenses
 from buildledger.llm.quality_rules import QualityRules, fit_quality_rules, judge_documents, keep_good_documents, text_statistics
-from buildledger.llm.simhash import drop_near_duplicates, near_duplicates, simhash
+from buildledger.llm.simhash import drop_near_duplicates, near_duplicates, near_links, simhash
 from buildledger.llm.vantage_tree import Groups, build_tree, linked, route
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -34,6 +34,11 @@ def test_text_statistics_equal_a_plain_count():
         assert text_statistics(text)[:5] == plain_statistics(text), repr(text)
 
 
+def test_capitals_count_alike_in_short_and_long_texts():
+    for phrase in ["ОЧЕНЬ ВАЖНО ", "Plain Words ", "ΑΒΓ é É "]:
+        assert text_statistics(phrase * 50)[5] == 50 * text_statistics(phrase)[5] == 50 * sum(map(str.isupper, phrase))
+
+
 def test_quality_rules_keep_every_row_and_extra_columns(odd_documents, no_documents):
     judged = judge_documents(odd_documents, QualityRules(None, float("inf")))
     rows = judged.select("text", "rules.*").collect()
@@ -74,6 +79,8 @@ def test_grades_of_odd_documents(odd_documents, no_documents):
     assert keep_high_grades(odd_documents, model, 0.0).columns == odd_documents.columns
     assert keep_high_grades(odd_documents, fit_grades(odd_documents, ratings.limit(0), 2)).count() == odd_documents.count()
     assert grade_documents(no_documents, model).count() == 0
+    graded = grade_documents(odd_documents.withColumnRenamed("rank", "grading"), model)
+    assert graded.columns == ["doc_id", "text", "lang", "length", "grading"] and graded.select("grading.kept").count() == len(rows)
 
 
 def plain_simhash(text):
@@ -105,6 +112,26 @@ def test_near_duplicate_groups_equal_brute_force(odd_documents, no_documents):
     assert near_duplicates(no_documents).count() == 0 and drop_near_duplicates(no_documents).count() == 0
 
 
+def test_different_documents_with_one_id_stay(spark):
+    # Made-up texts: two that share an id with each other, one of which has a copy under another id.
+    a, b, c = ("one two three four", "nothing like the first text at all", "a third text of its own")
+    rows = [(5, a, 1), (5, b, 2), (6, b, 3), (5, a, 4), (None, c, 5), (None, c, 6), (None, a, 7), (7, c + " d", 8)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, _fingerprint int"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(5, a), (5, b), (0, c), (7, c + " d")])
+
+
+def test_large_leaves_are_searched_in_parts(spark):
+    rng = np.random.default_rng(9)
+    base = rng.integers(0, 1 << 62, 3000)
+    prints = np.unique(np.concatenate([base, base[:900] ^ (1 << rng.integers(0, 62, 900)), base[:300] ^ 5]))
+    exact = Groups(len(prints))
+    exact.merge(*np.nonzero(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 2))
+    links = near_links(spark.createDataFrame([(int(p),) for p in prints], "fingerprint long"), 2, leaf_rows=1_000, cell_rows=400).toPandas()
+    groups = Groups(len(prints))
+    groups.merge(np.searchsorted(prints, links["a"]), np.searchsorted(prints, links["b"]))
+    assert np.array_equal(groups.label, exact.label)
+
+
 def test_vantage_trees_lose_no_link():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 63, 1500, dtype=np.uint64)
@@ -139,6 +166,33 @@ def test_license_notices(spark, odd_documents, no_documents):
     assert 1 - (1 - 0.5 ** 2) ** bands_needed(0.5, 2) > 0.9999
 
 
+def test_license_notices_after_letters_that_grow_in_lower_case(spark):
+    text = "İstanbul " * 6 + "All rights reserved. " + LICENSE_NOTICES["MIT text"]
+    rows = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert {r.license: text[r.start:r.start + r.n_chars] for r in rows} == {"All-Rights-Reserved": "All rights reserved", "MIT text": LICENSE_NOTICES["MIT text"]}
+
+
+def test_license_notices_equal_a_scan_of_all_windows(spark):
+    rng = random.Random(1)
+    words_of = lambda text: re.findall(r"[^\W_]+", text.lower())
+    parts = list(LICENSE_NOTICES.values())
+    texts = []
+    for _ in range(40):
+        words = " ".join(rng.choices(parts + ["and so on", "other words here"], k=4)).split()
+        texts.append(" ".join("changed" if rng.random() < 0.02 else w for w in words))
+    found = {}
+    for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found.setdefault((r.doc_id, r.license), []).append(r.containment)
+    for k, text in enumerate(texts):
+        words = words_of(text)
+        for name, notice in LICENSE_NOTICES.items():
+            own = words_of(notice)
+            n = min(5, len(own))
+            shingles = lambda w: {tuple(w[i:i + n]) for i in range(len(w) - n + 1)}
+            shares = [len(shingles(own) & shingles(words[i:i + len(own)])) / len(shingles(own)) for i in range(len(words) - len(own) + 1)]
+            assert max(found.get((k, name), [0])) == (max(shares) if shares and max(shares) >= 0.8 else 0), (k, name)
+
+
 def test_license_notices_shorter_than_a_shingle(spark):
     texts = ["(c) A. Author.\nAll rights reserved.", "all RIGHTS, reserved; all rights reserved", "All rights", "reserved", "All rights are reserved"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)

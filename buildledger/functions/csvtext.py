@@ -10,6 +10,8 @@ Arrow batches; binding fields to columns and every check happen in Spark.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
@@ -23,28 +25,39 @@ CSV_PARSE_TYPE = T.StructType([
 ])
 
 
-# One field and what ends it: an optional quoted part, then plain text up to a comma or line end.
-_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"?)?((?:[^,\r\n]++|\r(?!\n))*+)(,|\r?\n|\Z)')
+@lru_cache
+def _field_pattern(delimiter: str) -> re.Pattern:
+    """One field and what ends it: an optional quoted part, then plain text up to a delimiter or line end."""
+    d = re.escape(delimiter)
+    return re.compile(rf'(?:"((?:[^"]++|"")*+)"?)?((?:[^{d}\r\n]++|\r(?!\n))*+)({d}|\r?\n|\Z)')
 
 
-def tokenize(text: str) -> tuple[bool, list[list[str]]]:
-    """(had a byte-order mark, records as lists of field texts)."""
-    has_bom = text.startswith(BOM)
-    pos = len(BOM) if has_bom else 0
-    records: list[list[str]] = []
+def read_records(text: str, pos: int = 0, whole: bool = True, delimiter: str = ",") -> Iterator[tuple[list[str], int]]:
+    """The records of ``text`` from ``pos`` on, each with the position behind it; an empty line is no record.
+
+    If ``text`` is not the ``whole`` rest of its file, a record that reaches its end is left out, as it may go on.
+    """
+    match = _field_pattern(delimiter).match
     fields: list[str] = []
     more = pos < len(text)
     while more:
-        found = _FIELD.match(text, pos)
+        found = match(text, pos)
         quoted, plain, end = found.groups()
+        if not end and not whole:
+            return
         pos = found.end()
         fields.append((quoted or "").replace('""', '"') + plain)
-        if end != ",":
-            if len(fields) > 1 or quoted is not None or plain:  # an empty line is no record
-                records.append(fields)
+        if end != delimiter:
+            if len(fields) > 1 or quoted is not None or plain:
+                yield fields, pos
             fields = []
-        more = pos < len(text) or end == ","
-    return has_bom, records
+        more = pos < len(text) or end == delimiter
+
+
+def tokenize(text: str) -> tuple[bool, list[list[str]]]:
+    """(had a byte-order mark, records as lists of field texts)."""
+    has_bom = text.startswith(BOM)
+    return has_bom, [fields for fields, _ in read_records(text, len(BOM) if has_bom else 0)]
 
 
 def parse_file(text: str | None) -> dict | None:

@@ -55,6 +55,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Location and size of a file, or of the files in a folder; hidden ones (``_`` or ``.`` first) are left out."""
+    hpath, fs = _fs(spark, path)
+    found = [(st.getPath().toString(), st.getPath().getName(), st.getLen()) for st in fs.listStatus(hpath) if st.isFile()]
+    return sorted((uri, size) for uri, name, size in found if name[0] not in "._" or uri.endswith(path))
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -76,3 +76,28 @@ def test_manifest_csv_files_are_read_by_header(spark, tmp_dir):
     rows = sorted((tuple(r) for r in manifest_scan(spark, f"{tmp_dir}/a.csv").collect()), key=str)
     assert rows == sorted([("E1", "B-1", None, None, '1"0', "BUILD", None, None),
                            (None, "B-2", None, None, None, "BUILD", None, None)], key=str)
+
+
+def test_manifest_folder_binds_each_file_by_its_own_header(spark, tmp_dir, monkeypatch):
+    from buildledger.sources import manifest_csv
+    monkeypatch.setattr(manifest_csv, "BLOCK_BYTES", 7)  # so that records span blocks
+    files = {"a.csv": "entry_id,bundle_id\nE1,B-1\n\nE2,\" B\r\n\"\"2\"\"\"\n",
+             "b.csv": "\ufeffbundle_id,notes,entry_id\r\nB-3,\"x\ny\",E3\r\n\"é,\",,E4",
+             "c.csv": "bundle_id,entry_id\n", "d.csv": "", "_hidden.csv": "entry_id\nno\n"}
+    for name, text in files.items():
+        with open(f"{tmp_dir}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    found = manifest_csv.manifest_scan(spark, tmp_dir)
+    assert sorted((r.entry_id, r.bundle_id, r.version) for r in found.collect()) == [
+        ("E1", "B-1", None), ("E2", ' B\r\n"2"', None), ("E3", "B-3", None), ("E4", "é,", None)]
+    here = [r for name in files if name[0] != "_" for b in manifest_csv._file_batches(f"{tmp_dir}/{name}", ",") for r in b.to_pylist()]
+    assert sorted(r["entry_id"] for r in here) == ["E1", "E2", "E3", "E4"]
+
+
+def test_a_short_record_fails_the_scan(spark, tmp_dir):
+    import pytest
+    from buildledger.sources.manifest_csv import manifest_scan
+    with open(f"{tmp_dir}/a.csv", "w") as fh:
+        fh.write("entry_id,bundle_id\nE1,B-1\nE2\n")
+    with pytest.raises(Exception, match="record 2 has 1 fields, the header 2"):
+        manifest_scan(spark, tmp_dir).collect()

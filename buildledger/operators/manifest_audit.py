@@ -164,7 +164,7 @@ def withdrawal_chains(rows: DataFrame) -> DataFrame:
         F.col("entry_id").alias("dst"), F.lit(True).alias("_is_build")).distinct()
     return (reach.join(build_ids, "dst", "left")
             .groupBy(F.col("src").alias("entry_id"))
-            .agg(F.count(F.lit(1)).cast("int").alias("depth"),
+            .agg(F.count_if(F.col("src") != F.col("dst")).cast("int").alias("depth"),
                  F.max(F.col("src") == F.col("dst")).alias("in_cycle"),
                  F.max(F.coalesce("_is_build", F.lit(False))).alias("reaches_build")))
 

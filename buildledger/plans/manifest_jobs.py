@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildledger.operators import build_stats, manifest_audit, reconcile as rc
+from buildledger.operators import build_stats, manifest_audit, manifest_history, reconcile as rc
 from buildledger.session import ensure_conf, scratch_dir
 from buildledger.sources.snapshot import manifest_snapshot
 from buildledger.sources.tables import read_manifest, read_table
@@ -125,3 +125,12 @@ def build_size_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bundle_withdrawal_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _reconciled(spark, tables_dir)
     return manifest_audit.bundle_withdrawal_rates(r["rows"], r["builds"])
+
+
+def bundle_totals_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest_history.bundle_totals_history(_reconciled(spark, tables_dir)["rows"])
+
+
+def recall_published_builds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest_history.recall_published_builds(_reconciled(spark, tables_dir)["rows"], read_table(spark, tables_dir, "publish_receipts"),
+                                                    read_table(spark, tables_dir, "gateway_ledger"))

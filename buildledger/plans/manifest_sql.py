@@ -98,8 +98,39 @@ reach AS (
     UNION
     SELECT r.src, e.dst FROM r JOIN edges e ON r.dst = e.src)
   SELECT * FROM r)
-SELECT src AS entry_id, CAST(count(DISTINCT dst) AS INTEGER) AS depth, bool_or(src = dst) AS in_cycle,
+SELECT src AS entry_id, CAST(count(DISTINCT dst) FILTER (WHERE dst <> src) AS INTEGER) AS depth, bool_or(src = dst) AS in_cycle,
        bool_or(dst IN (SELECT entry_id FROM rows_ WHERE record_type = 'BUILD' AND entry_id IS NOT NULL)) AS reaches_build
 FROM reach GROUP BY src
 """
 
+
+# Every bundle's totals on every day, each computed from the rows known by then, and kept where they differ from the day before.
+BUNDLE_TOTALS_HISTORY_SQL = TYPED_ROWS + f"""
+, known AS (SELECT *, coalesce(CAST(timezone('UTC', {_instant('recorded_at')}) AS DATE), DATE '0001-01-01') AS day FROM rows_),
+days AS (SELECT DISTINCT day FROM known UNION SELECT DATE '0001-01-01'),
+bundles AS (SELECT DISTINCT bundle_id FROM known WHERE record_type = 'BUILD'),
+first_withdrawn AS (SELECT supersedes_id, min(day) AS day FROM known
+                    WHERE record_type = 'WITHDRAWAL' AND supersedes_id <> '' GROUP BY ALL),
+alive AS (SELECT d.day, k.bundle_id, count(*) AS artifact_count, CAST(sum(k.size_bytes) AS BIGINT) AS total_bytes
+          FROM known k JOIN days d ON k.day <= d.day LEFT JOIN first_withdrawn w ON w.supersedes_id = k.entry_id
+          WHERE k.record_type = 'BUILD' AND (w.day IS NULL OR w.day > d.day)
+            AND (k.entry_id IS NOT NULL OR NOT EXISTS (SELECT 1 FROM first_withdrawn f WHERE f.day <= d.day))
+          GROUP BY ALL),
+states AS (SELECT b.bundle_id, d.day, coalesce(a.artifact_count, 0) AS artifact_count, a.total_bytes
+           FROM bundles b CROSS JOIN days d
+           LEFT JOIN alive a ON a.day = d.day AND a.bundle_id IS NOT DISTINCT FROM b.bundle_id),
+steps AS (SELECT *, lag(artifact_count, 1, 0) OVER w AS count_before, lag(total_bytes) OVER w AS bytes_before
+          FROM states WINDOW w AS (PARTITION BY bundle_id ORDER BY day))
+SELECT bundle_id, nullif(day, DATE '0001-01-01') AS day, artifact_count, total_bytes FROM steps
+WHERE artifact_count <> count_before OR total_bytes IS DISTINCT FROM bytes_before
+"""
+
+RECALL_PUBLISHED_BUILDS_SQL = TYPED_ROWS + f"""
+, timed AS (SELECT *, {_instant('recorded_at')} AS at FROM rows_),
+published AS (SELECT r.bundle_id, r.publication_id, l.committed_at AS published_at
+              FROM publish_receipts r JOIN gateway_ledger l USING (publication_id))
+SELECT b.bundle_id, p.publication_id, b.entry_id, b.component_id, b.version, b.size_bytes, p.published_at,
+       (SELECT min(w.at) FROM timed w WHERE w.record_type = 'WITHDRAWAL' AND w.supersedes_id <> '' AND w.supersedes_id = b.entry_id) AS withdrawn_at
+FROM timed b JOIN published p ON p.bundle_id = b.bundle_id
+WHERE b.record_type = 'BUILD' AND b.at <= p.published_at AND withdrawn_at > p.published_at
+"""

@@ -36,7 +36,7 @@ def test_withdrawal_chains_with_cycle(spark):
             ("W3", "B", "C", "1", "5", "WITHDRAWAL", "W4", T), ("W4", "B", "C", "1", "5", "WITHDRAWAL", "W3", T)]
     r = rc.reconcile(manifest_rows(spark, rows))
     got = {x["entry_id"]: tuple(x)[1:] for x in ma.withdrawal_chains(r["rows"]).collect()}
-    assert got == {"W1": (1, False, True), "W2": (2, False, True), "W3": (2, True, False), "W4": (2, True, False)}
+    assert got == {"W1": (1, False, True), "W2": (2, False, True), "W3": (1, True, False), "W4": (1, True, False)}
 
 
 def test_profile_counts(spark):
@@ -56,3 +56,24 @@ def test_withdrawn_bundles_include_null_bundle(spark):
     got = {x["bundle_id"]: (x["builds"], x["has_receipt"]) for x in
            ma.withdrawn_bundles(r["rows"], r["builds"], receipts).collect()}
     assert got == {None: (1, False), "B-3": (1, True)}
+
+
+def test_chains_in_a_cycle_leave_their_own_id_out(spark):
+    rows = [("W1", "B", "C", "1", "5", "WITHDRAWAL", "W2", T), ("W2", "B", "C", "1", "5", "WITHDRAWAL", "W1", T),
+            ("W3", "B", "C", "1", "5", "WITHDRAWAL", "W3", T), ("W4", "B", "C", "1", "5", "WITHDRAWAL", "W1", T)]
+    found = ma.withdrawal_chains(rc.reconcile(manifest_rows(spark, rows))["rows"]).collect()
+    assert sorted(map(tuple, found)) == [("W1", 1, True, False), ("W2", 1, True, False), ("W3", 0, True, False), ("W4", 2, False, False)]
+
+
+def test_totals_change_on_the_days_that_builds_and_withdrawals_are_known(spark):
+    import datetime
+    from buildledger.operators.manifest_history import bundle_totals_history
+    day = lambda n: f"2026-06-{n:02}T23:30:00-01:00"  # half past midnight on the next day in UTC
+    rows = [("E1", "B", "C", "1", "5", "BUILD", None, day(1)), ("E2", "B", "C", "1", "n/a", "BUILD", None, "unreadable"),
+            ("W1", "B", "C", "1", "", "WITHDRAWAL", "E1", day(3)), ("E3", "B", "C", "1", "0", "BUILD", None, day(5)),
+            ("E4", "B", "C", "1", "9", "BUILD", None, day(6)), ("W4", "X", "C", "1", "", "WITHDRAWAL", "E4", day(2)),
+            (None, "N", "C", "1", "7", "BUILD", None, day(2)), (None, None, "C", "1", "7", "BUILD", None, day(4))]
+    found = bundle_totals_history(rc.reconcile(manifest_rows(spark, rows + rows[:2]))["rows"]).collect()
+    date = lambda n: datetime.date(2026, 6, n)
+    assert sorted(map(tuple, found), key=str) == sorted([
+        ("B", None, 1, None), ("B", date(2), 2, 5), ("B", date(4), 1, None), ("B", date(6), 2, 0)], key=str)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from buildledger.operators import admission
 from buildledger.operators.requests import parse_requests, with_descriptor_bytes
 from buildledger.operators.signing import verify_signatures
 from buildledger.session import checkpoint_root
+from buildledger.sources.append_log import committed
 from buildledger.sources.keys import current_certificate
-from buildledger.sources.ledger import ledger_commit, ledger_scan
+from buildledger.sources.ledger import LedgerConflict, ledger_commit, ledger_scan
 from buildledger.sources.tables import read_table
 
 
@@ -20,19 +23,31 @@ def prepare_requests(requests: DataFrame) -> DataFrame:
 
 
 def admit_and_commit(prepared: DataFrame, ledger_path: str, certificate: str, salt: str,
-                     batch_id: int, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+                     batch_id: int, partitions: int | None = None,
+                     before_commit: Callable[[], None] | None = None) -> tuple[DataFrame, DataFrame]:
     """Admit ``prepared`` requests against the ledger table at ``ledger_path`` and append the
     accepted ones in one write tagged ``batch_id``.
 
     Outcomes are checkpointed before the append, because they are computed from the ledger
-    that the append changes.  Returns (outcomes, appended ledger rows).
+    that the append changes.  If another run commits one of the tokens first, the requests are
+    admitted again and get its receipt.  ``before_commit`` is called once, between reading the
+    ledger and writing to it.  Returns (outcomes, appended ledger rows).
     """
     spark = prepared.sparkSession
     checkpoint_root(spark)
-    ledger = ledger_scan(spark, ledger_path)
-    outcomes = admission.admit_requests(prepared, ledger, certificate, salt, partitions).checkpoint(eager=True)
-    appended = ledger_commit(admission.accepted_rows(outcomes), ledger_path, batch_id)
-    return outcomes.select(*admission.OUTCOME_COLUMNS), appended
+    while True:
+        versions = len(committed(spark, ledger_path))
+        ledger = ledger_scan(spark, ledger_path)
+        outcomes = admission.admit_requests(prepared, ledger, certificate, salt, partitions).checkpoint(eager=True)
+        if before_commit:
+            before_commit()
+            before_commit = None
+        try:
+            appended = ledger_commit(admission.accepted_rows(outcomes), ledger_path, batch_id)
+            return outcomes.select(*admission.OUTCOME_COLUMNS), appended
+        except LedgerConflict:
+            if len(committed(spark, ledger_path)) == versions:
+                raise
 
 
 def signature_rejections(requests: DataFrame, certificate: str) -> DataFrame:

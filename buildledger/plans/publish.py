@@ -11,6 +11,7 @@ fail; the run then raises with the failed rows.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -52,9 +53,13 @@ def require_current(signing_key: SigningKey, keys: DataFrame) -> None:
 
 
 def publish_releases(manifest: DataFrame, keys: DataFrame, signing_key: SigningKey, state: PublisherState,
-                     salt: str, partitions: int | None = None) -> DataFrame:
+                     salt: str, partitions: int | None = None, before_commit: Callable[[], None] | None = None) -> DataFrame:
     """Run the whole publishing pass; returns the report lines.
 
+    Runs may share their state and work at the same time: the first to commit a bundle publishes
+    it, and the others report that receipt.  ``before_commit`` is called once, after the stored
+    state has been read and before any of it changes.
+
     Each run writes ``report-<time>/lines`` (the report text, in order) and
     ``report-<time>/failures`` (bundles not published: a NULL bundle id, which is never
     signed, or a rejected admission) under ``state.report_path``.  The run raises
@@ -75,7 +80,10 @@ def publish_releases(manifest: DataFrame, keys: DataFrame, signing_key: SigningK
         receipts.select("bundle_id"), "bundle_id", "left_anti")
     described = rcpt.release_descriptors(pending, keep=["bundle_pos"]).checkpoint(eager=True)
     admission_failures = None
-    if not described.isEmpty():
+    if described.isEmpty():
+        if before_commit:
+            before_commit()
+    else:
         signed = sign_descriptors(described, signing_key, partitions).checkpoint(eager=True)
         requests = signed.select(F.col("bundle_pos").alias("seq"), "request_token", "signature",
                                  F.lit(None).cast("string").alias("error"),
@@ -83,14 +91,15 @@ def publish_releases(manifest: DataFrame, keys: DataFrame, signing_key: SigningK
         ledger = ledger_scan(spark, state.ledger_path)
         batch_id = (ledger.agg(F.max("batch_id")).first()[0] or 0) + 1
         outcomes, _ = admit_and_commit(requests, state.ledger_path, signing_key.certificate, salt,
-                                       batch_id, partitions)
+                                       batch_id, partitions, before_commit)
         answered = signed.join(outcomes.select(F.col("seq").alias("bundle_pos"), "outcome", "publication_id",
                                                "status"), "bundle_pos")
         ok = F.col("outcome").isin(admission.ACCEPTED, admission.REPLAYED) & (F.col("status") == "PUBLISHED") \
             & F.col("publication_id").isNotNull()
         new_receipts = answered.filter(ok).select("bundle_id", "request_token", "publication_id", "status",
                                                   "key_id", "descriptor")
-        receipts_append(new_receipts, state.receipts_path)
+        # A bundle that another run has stored since keeps that receipt.
+        receipts_append(new_receipts, state.receipts_path, skip_stored=True)
         admission_failures = answered.filter(~ok).select("bundle_pos", "bundle_id",
                                                          F.col("outcome").alias("failure"))
     failures = unnamed if admission_failures is None else unnamed.unionByName(admission_failures)
@@ -113,7 +122,8 @@ def publish_releases_job(spark: SparkSession, tables_dir: str, signing_key: Sign
 
 
 def publish_uploads(files: DataFrame, keys: DataFrame, signing_key: SigningKey, state: PublisherState, salt: str,
-                    snapshot_path: str, quarantine_path: str, partitions: int | None = None) -> DataFrame:
+                    snapshot_path: str, quarantine_path: str, partitions: int | None = None,
+                    before_commit: Callable[[], None] | None = None) -> DataFrame:
     """A publishing run whose manifest is the rows of raw CSV uploads; returns the report lines.
 
     Rejected files go to the quarantine table (one row per file and reason, replaced on every run).
@@ -124,4 +134,4 @@ def publish_uploads(files: DataFrame, keys: DataFrame, signing_key: SigningKey,
     require_current(signing_key, keys)
     rows, rejected = mf.ingest_rows(mf.parse_files(files).checkpoint(eager=True))
     rejected.write.mode("overwrite").parquet(quarantine_path)
-    return publish_releases(manifest_snapshot(rows, snapshot_path), keys, signing_key, state, salt, partitions)
+    return publish_releases(manifest_snapshot(rows, snapshot_path), keys, signing_key, state, salt, partitions, before_commit)

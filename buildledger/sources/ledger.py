@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from buildledger.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA, read_or_empty
+from buildledger.sources.append_log import append, read_appended
+from buildledger.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 LEDGER_DOCUMENT_SCHEMA = (
     "publications MAP<STRING, STRUCT<publication_id: STRING, request_token: STRING, status: STRING, "
@@ -17,7 +18,7 @@ class LedgerConflict(RuntimeError):
 
 def ledger_scan(spark: SparkSession, path: str) -> DataFrame:
     """The ledger table; a missing table is an empty ledger."""
-    return read_or_empty(spark, path, LEDGER_SCHEMA)
+    return read_appended(spark, path, LEDGER_SCHEMA)
 
 
 def ledger_import(spark: SparkSession, document_path: str) -> DataFrame:
@@ -44,24 +45,25 @@ def ledger_commit(accepted: DataFrame, ledger_path: str, batch_id: int, check_st
     """Append accepted publications to the ledger in one write, tagged with ``batch_id``.
 
     ``accepted`` holds publication_id, request_token and descriptor.  Before writing, the
-    new rows are checked against each other and against the stored ledger: a token or id
-    that would repeat fails the job and nothing is written.  Returns the appended rows
+    new rows are checked against each other and against the stored ledger, with what others
+    append at the same time: a token or id that would repeat fails the job and nothing is written.  Returns the appended rows
     (publication_id, request_token, status, descriptor), materialised before the append so
     that they do not change when the ledger they were computed from grows.  A caller that
     already guarantees new tokens (the stateful stream, whose state holds every stored
     token) may skip the check against the stored rows with ``check_stored=False``.
     """
-    spark = accepted.sparkSession
     rows = (accepted.select("publication_id", "request_token", F.lit("PUBLISHED").alias("status"),
                             "descriptor", F.lit(batch_id).cast("bigint").alias("batch_id"),
                             F.current_timestamp().alias("committed_at"))
             .checkpoint(eager=True))
-    stored = ledger_scan(spark, ledger_path)
-    repeats_within = not (rows.groupBy("request_token").count().filter("count > 1").isEmpty()
-                          and rows.groupBy("publication_id").count().filter("count > 1").isEmpty())
-    repeats_stored = check_stored and not (stored.join(rows.select("request_token"), "request_token", "left_semi").isEmpty()
-                                           and stored.join(rows.select("publication_id"), "publication_id", "left_semi").isEmpty())
-    if repeats_within or repeats_stored:
+    unique = ["request_token", "publication_id"]
+    if not all(rows.groupBy(c).count().filter("count > 1").isEmpty() for c in unique):
         raise LedgerConflict("ledger append would repeat a request token or publication id")
-    rows.write.mode("append").parquet(ledger_path)
+
+    def admit(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        if check_stored and not all(stored.join(rows.select(c), c, "left_semi").isEmpty() for c in unique):
+            raise LedgerConflict("ledger append would repeat a stored request token or publication id")
+        return rows
+
+    append(rows, ledger_path, LEDGER_SCHEMA, admit)
     return rows.select(*LEDGER_COLUMNS)

@@ -23,14 +23,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The path as Hadoop's own object, and the file system that it names."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def write_marker(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
     """Create a small marker file holding ``text``; fails if it exists unless ``replace``."""
-    hpath, fs = _fs(spark, path)
+    hpath, fs = file_system(spark, path)
     stream = fs.create(hpath, replace)
     try:
         stream.write(bytearray(text.encode("utf-8")))
@@ -39,7 +40,7 @@ def write_marker(spark: SparkSession, path: str, text: str, replace: bool = Fals
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
-    hpath, fs = _fs(spark, path)
+    hpath, fs = file_system(spark, path)
     stream = fs.open(hpath)
     try:
         return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
@@ -49,7 +50,7 @@ def read_marker(spark: SparkSession, path: str) -> str:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
-    hpath, fs = _fs(spark, folder)
+    hpath, fs = file_system(spark, folder)
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
@@ -57,7 +58,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """Location and size of a file, or of the files in a folder; hidden ones (``_`` or ``.`` first) are left out."""
-    hpath, fs = _fs(spark, path)
+    hpath, fs = file_system(spark, path)
     found = [(st.getPath().toString(), st.getPath().getName(), st.getLen()) for st in fs.listStatus(hpath) if st.isFile()]
     return sorted((uri, size) for uri, name, size in found if name[0] not in "._" or uri.endswith(path))
 

@@ -4,7 +4,7 @@ import pytest
 
 from buildledger.operators import audits, receipts as rcpt
 from buildledger.sources.ledger import LedgerConflict, ledger_commit, ledger_import, ledger_scan
-from buildledger.sources.receipts import ReceiptConflict, receipts_append
+from buildledger.sources.receipts import ReceiptConflict, receipts_append, receipts_scan
 from buildledger.sources.tables import RECEIPTS_SCHEMA
 
 BUNDLES = "bundle_id STRING, artifact_count BIGINT, total_bytes BIGINT"
@@ -38,7 +38,7 @@ def test_receipts_append_rejects_conflicts(spark, tmp_dir):
     for bad in ([row], [("B2",) + row[1:], ("B2",) + row[1:]], [("B3", None) + row[2:]]):
         with pytest.raises(ReceiptConflict):
             receipts_append(spark.createDataFrame(bad, RECEIPTS_SCHEMA), path)
-    assert spark.read.parquet(path).count() == 1
+    assert receipts_scan(spark, path).count() == 1
 
 
 def test_ledger_commit_rejects_repeats_and_import_reads_document(spark, tmp_dir):

@@ -29,6 +29,22 @@ def report_diff(expected: DataFrame, actual: DataFrame) -> DataFrame:
     return joined.filter(~F.col("expected").eqNullSafe(F.col("actual"))).select("pos", "expected", "actual")
 
 
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The lines that ``after`` lacks of ``before`` (REMOVED) or has besides (ADDED), with ids masked.
+
+    Both reports list bundles in one order, each bundle once.  Lines of a bundle therefore pair up without
+    changing order, so a bundle that comes or goes shows as its own two lines and leaves those after it alone.
+    """
+    def numbered(report: DataFrame, name: str) -> DataFrame:
+        placed = with_positions(report.select("bundle_pos", "line_no", "bundle_id", "line"), [F.col("bundle_pos"), F.col("line_no")], name)
+        return placed.select("bundle_id", "line_no", name, mask_receipts(F.col("line")).alias(f"{name}_line"))
+
+    both = numbered(before, "old").join(numbered(after, "new"), ["bundle_id", "line_no"], "full_outer")
+    sides = F.array(F.struct(F.lit("REMOVED").alias("change"), F.col("old").alias("pos"), F.col("old_line").alias("line")),
+                    F.struct(F.lit("ADDED").alias("change"), F.col("new").alias("pos"), F.col("new_line").alias("line")))
+    return both.filter(~F.col("old_line").eqNullSafe(F.col("new_line"))).select(F.inline(sides)).filter("pos IS NOT NULL")
+
+
 def table_changes(before: DataFrame, after: DataFrame, source: str) -> DataFrame:
     """Rows ADDED or REMOVED between two snapshots of one table, compared as multisets."""
     cols = before.columns

@@ -14,10 +14,10 @@ from buildledger.functions.manifest import BUILD, MANIFEST_COLUMNS, WITHDRAWAL,
 from buildledger.operators.positions import with_positions
 
 
-def normalize_manifest(manifest: DataFrame) -> DataFrame:
-    """The eight manifest columns in order, with ``size_bytes`` cast to BIGINT (bad size -> NULL)."""
+def normalize_manifest(manifest: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The eight manifest columns in order, with ``size_bytes`` cast to BIGINT (bad size -> NULL), then those named in ``keep``."""
     return manifest.select(*[size_to_bigint(F.col(c)).alias(c) if c == "size_bytes" else F.col(c)
-                             for c in MANIFEST_COLUMNS])
+                             for c in MANIFEST_COLUMNS], *(keep or []))
 
 
 def dedup_manifest(typed: DataFrame) -> DataFrame:

@@ -52,6 +52,37 @@ def require_current(signing_key: SigningKey, keys: DataFrame) -> None:
         raise SigningKeyError(f"signing key {signing_key.key_id!r} is not the current key {key_id!r}")
 
 
+def publish_described(described: DataFrame, signing_key: SigningKey, state: PublisherState, salt: str,
+                      partitions: int | None = None, before_commit: Callable[[], None] | None = None) -> DataFrame | None:
+    """Sign descriptors, have the gateway admit them, and store their receipts.
+
+    ``described`` holds ``bundle_pos`` (unique), ``bundle_id``, ``descriptor`` and ``request_token``, and must be
+    checkpointed.  Returns the bundles that were not admitted, with the reason, or None if there was nothing to do.
+    """
+    spark = described.sparkSession
+    if described.isEmpty():
+        if before_commit:
+            before_commit()
+        return None
+    signed = sign_descriptors(described, signing_key, partitions).checkpoint(eager=True)
+    requests = signed.select(F.col("bundle_pos").alias("seq"), "request_token", "signature",
+                             F.lit(None).cast("string").alias("error"),
+                             F.col("descriptor").alias("canonical"))
+    ledger = ledger_scan(spark, state.ledger_path)
+    batch_id = (ledger.agg(F.max("batch_id")).first()[0] or 0) + 1
+    outcomes, _ = admit_and_commit(requests, state.ledger_path, signing_key.certificate, salt,
+                                   batch_id, partitions, before_commit)
+    answered = signed.join(outcomes.select(F.col("seq").alias("bundle_pos"), "outcome", "publication_id",
+                                           "status"), "bundle_pos")
+    ok = F.col("outcome").isin(admission.ACCEPTED, admission.REPLAYED) & (F.col("status") == "PUBLISHED") \
+        & F.col("publication_id").isNotNull()
+    new_receipts = answered.filter(ok).select("bundle_id", "request_token", "publication_id", "status",
+                                              "key_id", "descriptor")
+    # A bundle that another run has stored since keeps that receipt.
+    receipts_append(new_receipts, state.receipts_path, skip_stored=True)
+    return answered.filter(~ok).select("bundle_pos", "bundle_id", F.col("outcome").alias("failure"))
+
+
 def publish_releases(manifest: DataFrame, keys: DataFrame, signing_key: SigningKey, state: PublisherState,
                      salt: str, partitions: int | None = None, before_commit: Callable[[], None] | None = None) -> DataFrame:
     """Run the whole publishing pass; returns the report lines.
@@ -79,29 +110,7 @@ def publish_releases(manifest: DataFrame, keys: DataFrame, signing_key: SigningK
     pending = ordered.filter(F.col("bundle_id").isNotNull()).join(
         receipts.select("bundle_id"), "bundle_id", "left_anti")
     described = rcpt.release_descriptors(pending, keep=["bundle_pos"]).checkpoint(eager=True)
-    admission_failures = None
-    if described.isEmpty():
-        if before_commit:
-            before_commit()
-    else:
-        signed = sign_descriptors(described, signing_key, partitions).checkpoint(eager=True)
-        requests = signed.select(F.col("bundle_pos").alias("seq"), "request_token", "signature",
-                                 F.lit(None).cast("string").alias("error"),
-                                 F.col("descriptor").alias("canonical"))
-        ledger = ledger_scan(spark, state.ledger_path)
-        batch_id = (ledger.agg(F.max("batch_id")).first()[0] or 0) + 1
-        outcomes, _ = admit_and_commit(requests, state.ledger_path, signing_key.certificate, salt,
-                                       batch_id, partitions, before_commit)
-        answered = signed.join(outcomes.select(F.col("seq").alias("bundle_pos"), "outcome", "publication_id",
-                                               "status"), "bundle_pos")
-        ok = F.col("outcome").isin(admission.ACCEPTED, admission.REPLAYED) & (F.col("status") == "PUBLISHED") \
-            & F.col("publication_id").isNotNull()
-        new_receipts = answered.filter(ok).select("bundle_id", "request_token", "publication_id", "status",
-                                                  "key_id", "descriptor")
-        # A bundle that another run has stored since keeps that receipt.
-        receipts_append(new_receipts, state.receipts_path, skip_stored=True)
-        admission_failures = answered.filter(~ok).select("bundle_pos", "bundle_id",
-                                                         F.col("outcome").alias("failure"))
+    admission_failures = publish_described(described, signing_key, state, salt, partitions, before_commit)
     failures = unnamed if admission_failures is None else unnamed.unionByName(admission_failures)
     stored = receipts_scan(spark, state.receipts_path)
     lines = rcpt.publication_report(ordered, stored).checkpoint(eager=True)

@@ -78,3 +78,17 @@ def test_rerun_audit_reports_added_and_count_mismatch(spark):
     got = sorted(tuple(r) for r in audits.rerun_audit(before, after, ledger, ledger, bundles).collect())
     assert got == [("receipts", "ADDED", "p2"), ("receipts", "COUNT_MISMATCH", None)]
     assert audits.rerun_audit(before, before, ledger, ledger, bundles).count() == 0
+
+
+def test_report_changes_show_a_new_bundle_as_its_two_lines(spark):
+    def report(bundles, receipt):
+        lines = [(pos, n, b, line) for pos, (b, key) in enumerate(bundles, 1) for n, line in
+                 [(1, f"BUNDLE {b} SIGNED KEY={key}"), (2, f"BUNDLE {b} PUBLISHED RECEIPT={receipt} TOKEN=token-{b}")]]
+        return spark.createDataFrame(lines, "bundle_pos BIGINT, line_no INT, bundle_id STRING, line STRING")
+
+    before = report([("A", "k"), ("C", "k"), ("D", "k"), ("E", "k")], "pub_1")
+    after = report([("A", "k"), ("B", "k"), ("C", "k"), ("E", "new")], "pub_2")
+    assert sorted(map(tuple, audits.report_changes(before, after).collect())) == [
+        ("ADDED", 3, "BUNDLE B SIGNED KEY=k"), ("ADDED", 4, "BUNDLE B PUBLISHED RECEIPT=<id> TOKEN=token-B"), ("ADDED", 7, "BUNDLE E SIGNED KEY=new"),
+        ("REMOVED", 5, "BUNDLE D SIGNED KEY=k"), ("REMOVED", 6, "BUNDLE D PUBLISHED RECEIPT=<id> TOKEN=token-D"), ("REMOVED", 7, "BUNDLE E SIGNED KEY=k")]
+    assert audits.report_changes(before, before).count() == 0

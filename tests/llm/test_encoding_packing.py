@@ -100,3 +100,13 @@ def test_bin_completion_against_exhaustive_search():
         assert lower_bound(counts, 32) <= least <= bins <= sum(n for _, n in best_fit(counts, 32))
         off += bins - least
     assert off == 0
+
+
+@pytest.mark.parametrize("times", [1, 7, 1000])
+def test_bin_completion_returns_to_earlier_bins(times):
+    # The least wasteful filling of the first bin leads to a sixth one; another fits all exactly.
+    sizes = [420, 394, 390, 380, 360, 354, 354, 350, 340, 334, 330, 320, 274, 270, 250]
+    counts = np.bincount(sizes, minlength=1025) * times
+    packing = pack_counts(counts, 1024)
+    assert np.array_equal(sum(np.bincount(own, minlength=1025) * n for own, n in packing), counts)
+    assert sum(n for _, n in packing) == 5 * times and all(sum(own) <= 1024 for own, _ in packing)

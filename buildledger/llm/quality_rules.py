@@ -68,12 +68,13 @@ def statistics(texts: pd.Series) -> pd.DataFrame:
 
 
 def _points(stats: pd.DataFrame) -> np.ndarray:
-    """What the forest sees: symbols by word, and the shares of capitals and of marks that prose uses rarely.
+    """What the forest sees: symbols by word, the length of words, and the shares of capitals and of marks that prose uses rarely.
 
     All are relative, so that long texts aren't odd for their length; repetition is left to the base rules.
     """
     words, chars = np.maximum(stats["n_words"], 1), np.maximum(stats["word_chars"], 1)
-    return np.column_stack([stats["n_symbols"] / words, stats["n_capitals"] / chars, stats["n_marks"] / chars]).astype(float)
+    return np.column_stack([stats["n_symbols"] / words, stats["word_chars"] / words,
+                            stats["n_capitals"] / chars, stats["n_marks"] / chars]).astype(float)
 
 
 @dataclass

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from buildledger.operators.positions import with_positions
 
 MASKED_RECEIPT = "RECEIPT=<id>"
+ROW_GROUPS = 4096  # groups of rows that are compared by one fingerprint each
 
 
 def mask_receipts(line: F.Column) -> F.Column:
@@ -45,14 +46,53 @@ def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.filter(~F.col("old_line").eqNullSafe(F.col("new_line"))).select(F.inline(sides)).filter("pos IS NOT NULL")
 
 
-def table_changes(before: DataFrame, after: DataFrame, source: str) -> DataFrame:
-    """Rows ADDED or REMOVED between two snapshots of one table, compared as multisets."""
-    cols = before.columns
-    added = after.select(*cols).exceptAll(before.select(*cols)).select(
-        F.lit(source).alias("source"), F.lit("ADDED").alias("change"), "publication_id")
-    removed = before.select(*cols).exceptAll(after.select(*cols)).select(
-        F.lit(source).alias("source"), F.lit("REMOVED").alias("change"), "publication_id")
-    return added.unionByName(removed)
+def row_groups(columns: list[str], groups: int) -> F.Column:
+    """The group that a row falls into by the hash of all its values."""
+    return F.pmod(_row_hash(columns), F.lit(groups)).cast("int")
+
+
+def _row_hash(columns: list[str], *seed: F.Column) -> F.Column:
+    # The hash passes over NULLs, so where they stand is hashed as well.
+    return F.xxhash64(*seed, *columns, *(F.col(c).isNull() for c in columns))
+
+
+def group_fingerprints(table: DataFrame, groups: int) -> DataFrame:
+    """One row per group of rows: how many there are, and a fingerprint that doesn't depend on their order.
+
+    The fingerprint sums two 64-bit hashes of each row in halves, which can't overflow below two billion rows a group.
+    Repeated rows count each time.
+    """
+    hashes = [_row_hash(table.columns, F.lit(n)) for n in (1, 2)]
+    halves = [half for h in hashes for half in (h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(h, 32))]
+    return table.groupBy(row_groups(table.columns, groups).alias("row_group")).agg(
+        F.struct(F.count(F.lit(1)), *(F.sum(half) for half in halves)).alias("fingerprint"))
+
+
+def changed_groups(before: DataFrame, after: DataFrame, groups: int) -> list[int]:
+    """The groups whose rows differ between two tables of the same columns; at most ``groups`` numbers."""
+    old, new = (group_fingerprints(t, groups).withColumnRenamed("fingerprint", name) for t, name in ((before, "old"), (after, "new")))
+    return [r["row_group"] for r in old.join(new, "row_group", "full_outer").filter(~F.col("old").eqNullSafe(F.col("new")))
+            .select("row_group").collect()]
+
+
+def table_changes(before: DataFrame, after: DataFrame, source: str, groups: int = ROW_GROUPS) -> DataFrame:
+    """Rows ADDED or REMOVED between two snapshots of one table, compared as multisets.
+
+    Rows are first compared by the fingerprints of their groups, which takes one scan of each snapshot and shuffles
+    ``groups`` small rows.  Only the rows of groups that differ are then shuffled and compared one by one, so a few
+    changes in a large table cost little more than reading it.
+    """
+    columns = before.columns
+    after = after.select(*columns)
+    changed = changed_groups(before, after, groups)
+    if not changed:
+        return before.sparkSession.createDataFrame([], "source STRING, change STRING, publication_id STRING")
+    sides = [t.filter(row_groups(columns, groups).isin(changed)).withColumn("_times", F.lit(sign).cast("bigint"))
+             for t, sign in ((after, 1), (before, -1))]
+    differing = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("_times").alias("_times")).filter("_times != 0")
+    return differing.select(
+        F.lit(source).alias("source"), F.when(F.col("_times") > 0, "ADDED").otherwise("REMOVED").alias("change"), "publication_id",
+        F.explode(F.sequence(F.lit(1), F.abs("_times"))).alias("_copy")).drop("_copy")
 
 
 def receipt_count_mismatch(bundles: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Receipts, ledger and audit jobs on small tables built by each test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from buildledger.operators import audits, receipts as rcpt
 from buildledger.sources.ledger import LedgerConflict, ledger_commit, ledger_import, ledger_scan
@@ -80,6 +81,20 @@ def test_rerun_audit_reports_added_and_count_mismatch(spark):
     assert audits.rerun_audit(before, before, ledger, ledger, bundles).count() == 0
 
 
+def test_table_changes_find_single_rows_and_shuffle_only_their_groups(spark):
+    before = spark.range(5000).selectExpr("CAST(id % 4990 AS STRING) AS publication_id", "'t' AS request_token", "CAST(NULL AS STRING) AS status")
+    assert audits.changed_groups(before, before.orderBy(F.desc("publication_id")), 64) == []
+    assert audits.table_changes(before, before, "ledger").count() == 0
+    # One repeat of row 3 goes, row 7 is in the table twice more, and a value of row 4000 moves to the column beside it.
+    one_less = before.filter("publication_id <> '3'").unionByName(before.filter("publication_id = '3'").limit(1))
+    after = (one_less.filter("publication_id <> '4000'").unionByName(before.filter("publication_id = '7'"))
+             .unionByName(before.filter("publication_id = '4000'").selectExpr("publication_id", "status AS request_token", "request_token AS status")))
+    want = sorted([("ledger", "REMOVED", "3"), ("ledger", "ADDED", "7"), ("ledger", "ADDED", "7"), ("ledger", "ADDED", "4000"), ("ledger", "REMOVED", "4000")])
+    for groups in (1, 64, 4096):
+        assert len(audits.changed_groups(before, after, groups)) <= 4
+        assert sorted(map(tuple, audits.table_changes(before, after, "ledger", groups).collect())) == want
+
+
 def test_report_changes_show_a_new_bundle_as_its_two_lines(spark):
     def report(bundles, receipt):
         lines = [(pos, n, b, line) for pos, (b, key) in enumerate(bundles, 1) for n, line in

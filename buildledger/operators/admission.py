@@ -43,30 +43,47 @@ def unanswered_valid(requests: DataFrame) -> DataFrame:
     return requests.filter(F.col("error").isNull() & F.col("held_id").isNull())
 
 
-def admission_outcomes(requests: DataFrame, checked: DataFrame, salt: str) -> DataFrame:
-    """Outcomes given whether each unanswered valid request is ``trusted``.
+def token_part() -> F.Column:
+    """One of ``TOKEN_PARTS`` numbers, by ``seq``: spreads a token's requests over so many tasks."""
+    return F.pmod(F.xxhash64("seq"), F.lit(TOKEN_PARTS)).cast("int")
 
-    ``requests``: seq, request_token, error, canonical, held_id.  ``checked``: seq, request_token
-    and trusted of the requests of ``unanswered_valid``.  Output: the outcome columns plus
+
+def join_by_token(requests: DataFrame, per_token: DataFrame) -> DataFrame:
+    """Add the columns of ``per_token`` (one row a token), without gathering a frequent token's requests in one task."""
+    copies = per_token.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(TOKEN_PARTS - 1))))
+    return requests.withColumn("_part", token_part()).join(copies, ["request_token", "_part"], "left")
+
+
+def outcomes_by_first_trusted(requests: DataFrame, salt: str) -> DataFrame:
+    """The outcome of each request, given what is known of its token.
+
+    ``requests``: seq, request_token, error, canonical, ``held_id`` (the id that was stored before) and
+    ``first_trusted`` (the lowest ``seq`` among its trusted requests).  Output: the outcome columns plus
     ``descriptor`` (the bytes to store for an accepted request).
     """
-    first_trusted = (checked.filter("trusted").groupBy("request_token").agg(F.min("seq").alias("_w"))
-                     .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(TOKEN_PARTS - 1)))))
-    known = (requests.withColumn("_part", F.pmod(F.xxhash64("seq"), F.lit(TOKEN_PARTS)).cast("int"))
-             .join(first_trusted, ["request_token", "_part"], "left"))
     valid = F.col("error").isNull()
     outcome = (F.when(~valid, F.col("error"))
-               .when(F.col("held_id").isNotNull() | (F.col("seq") > F.col("_w")), F.lit(REPLAYED))
-               .when(F.col("seq") == F.col("_w"), F.lit(ACCEPTED))
+               .when(F.col("held_id").isNotNull() | (F.col("seq") > F.col("first_trusted")), F.lit(REPLAYED))
+               .when(F.col("seq") == F.col("first_trusted"), F.lit(ACCEPTED))
                .otherwise(F.lit(UNTRUSTED_SIGNATURE)))
-    minted = F.when(F.col("seq") >= F.col("_w"), publication_id(salt, F.col("request_token")))
-    return known.select(
+    minted = F.when(F.col("seq") >= F.col("first_trusted"), publication_id(salt, F.col("request_token")))
+    return requests.select(
         "seq", "request_token", outcome.alias("outcome"),
         F.when(valid, F.coalesce("held_id", minted)).alias("publication_id"),
         F.when(outcome.isin(ACCEPTED, REPLAYED), F.lit("PUBLISHED")).alias("status"),
         F.when(valid, F.col("canonical")).alias("descriptor"))
 
 
+def admission_outcomes(requests: DataFrame, checked: DataFrame, salt: str) -> DataFrame:
+    """Outcomes given whether each unanswered valid request is ``trusted``.
+
+    ``requests``: seq, request_token, error, canonical, held_id.  ``checked``: seq, request_token
+    and trusted of the requests of ``unanswered_valid``.  For the output see ``outcomes_by_first_trusted``.
+    """
+    first_trusted = checked.filter("trusted").groupBy("request_token").agg(F.min("seq").alias("first_trusted"))
+    return outcomes_by_first_trusted(join_by_token(requests, first_trusted), salt)
+
+
 def admit_requests(requests: DataFrame, ledger: DataFrame, certificate: str, salt: str,
                    partitions: int | None = None) -> DataFrame:
     """One outcome per request; see the module docstring for the rule.

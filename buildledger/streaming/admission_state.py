@@ -1,14 +1,15 @@
 """Continuous gateway admission with the token index in Spark's state store.
 
-Valid requests are grouped by token in each micro-batch and handled by a stateful processor
-whose state is the token's publication id: seeded from the ledger when the query first
-starts, set when a request is accepted, kept for ever (tokens never expire), and restored
-with the query checkpoint after a restart or for a re-run batch.  A batch therefore costs
-in proportion to its own requests: the ledger is read once, as initial state, not per
-batch.  Within a token, requests are taken in ``seq`` order: a known token is REPLAYED;
-otherwise the signature is verified (in process) and the first trusted request is
-ACCEPTED.  Accepted rows are appended to the ledger once per batch, tagged with the batch
-id; a re-run batch finds its own rows there and appends nothing.
+Each micro-batch takes two steps.  First the signatures of its valid requests are verified, by token and part of a
+token, which leaves one row for each: the first trusted request, if any.  Then these rows meet the token's state, its
+publication id: seeded from the ledger when the query first starts, set when a request is accepted, kept for ever
+(tokens never expire), and restored with the query checkpoint after a restart or for a re-run batch.  A token that
+makes up much of a batch is thus verified by many tasks, and only a few small rows of it reach the task that holds its
+state.  A batch costs in proportion to its own requests: the ledger is read once, as initial state.
+
+What the state decides is joined back to the batch's requests, with the outcomes of ``operators.admission``.
+Accepted rows are appended to the ledger once per batch, tagged with the batch id; a re-run batch finds its own
+rows there and appends nothing.
 """
 
 from __future__ import annotations
@@ -28,15 +29,37 @@ from buildledger.sources.ledger import ledger_commit, ledger_scan
 from buildledger.streaming.common import stable_origin, write_batch
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-OUTCOME_SCHEMA = ("seq BIGINT, request_token STRING, outcome STRING, publication_id STRING, status STRING, "
-                  "descriptor STRING")
+FIRST_SCHEMA = "request_token STRING, seq BIGINT, trusted BOOLEAN"
+DECISION_SCHEMA = "request_token STRING, held_id STRING, first_trusted BIGINT"
+
+
+def first_trusted_requests(valid: DataFrame, certificate: str) -> DataFrame:
+    """The first trusted request of each token, in parts: a row for each token in each chunk of rows that a task reads.
+
+    ``valid``: seq, request_token, canonical, signature.  A chunk without a trusted request of the token gives one of
+    its others, with ``trusted`` false.  In a chunk, no signature is verified after the token's first trusted one.
+    """
+    def find(chunks):
+        for chunk in chunks:
+            first: dict[str, tuple[int, bool]] = {}
+            rows = chunk.sort_values("seq")
+            for token, seq, canonical, signature in zip(rows["request_token"], rows["seq"], rows["canonical"], rows["signature"]):
+                if not first.get(token, (seq, False))[1]:
+                    complete = isinstance(signature, str) and isinstance(canonical, str)
+                    first[token] = seq, complete and bool(verify_bytes(canonical.encode("utf-8"), signature, certificate)[0])
+            yield pd.DataFrame([(token, *found) for token, found in first.items()], columns=["request_token", "seq", "trusted"])
+
+    # A set number of tasks, as verifying takes far longer than the size of the rows suggests.
+    tasks = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = valid.repartition(tasks, "request_token", admission.token_part())
+    return spread.select("request_token", "seq", "canonical", "signature").mapInPandas(find, FIRST_SCHEMA)
 
 
 class TokenAdmission(StatefulProcessor):
-    """Admits the requests of one token per call, in seq order, against its stored id."""
+    """Decides which request of a token is accepted, if the token has no publication id yet."""
 
-    def __init__(self, certificate: str, salt: str):
-        self.certificate, self.salt = certificate, salt
+    def __init__(self, salt: str):
+        self.salt = salt
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.publication = handle.getValueState("publication", "publication_id STRING")
@@ -46,24 +69,13 @@ class TokenAdmission(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         token = key[0]
-        batch = pd.concat(list(rows)).sort_values("seq")
-        current = self.publication.get()[0] if self.publication.exists() else None
-        accepted_now = False
-        out = []
-        for seq, canonical, signature in zip(batch["seq"], batch["canonical"], batch["signature"]):
-            if current is not None:
-                out.append((seq, token, admission.REPLAYED, current, "PUBLISHED", canonical))
-            elif (isinstance(signature, str) and isinstance(canonical, str)
-                  and verify_bytes(canonical.encode("utf-8"), signature, self.certificate)[0]):
-                digest = hashlib.sha256(f"{self.salt}:{token}".encode("utf-8")).hexdigest()
-                current, accepted_now = "pub_" + digest[:24], True
-                out.append((seq, token, admission.ACCEPTED, current, "PUBLISHED", canonical))
-            else:
-                out.append((seq, token, admission.UNTRUSTED_SIGNATURE, None, None, None))
-        if accepted_now:
-            self.publication.update((current,))
-        yield pd.DataFrame(out, columns=["seq", "request_token", "outcome", "publication_id", "status",
-                                         "descriptor"])
+        first = min((int(part.loc[part["trusted"], "seq"].min()) for part in rows if part["trusted"].any()), default=None)
+        held = self.publication.get()[0] if self.publication.exists() else None
+        if held is None and first is not None:
+            digest = hashlib.sha256(f"{self.salt}:{token}".encode("utf-8")).hexdigest()
+            self.publication.update(("pub_" + digest[:24],))
+        yield pd.DataFrame({"request_token": [token], "held_id": [held],
+                            "first_trusted": pd.array([None if held else first], dtype="Int64")})
 
     def close(self) -> None:
         pass
@@ -78,19 +90,20 @@ def start_stateful_admission(requests: DataFrame, ledger_path: str, outcomes_pat
     ledger = ledger_scan(spark, ledger_path)
     origin = stable_origin(spark, f"{checkpoint_location.rstrip('/')}_origin",
                            lambda: (ledger.agg(F.max("batch_id")).first()[0] or 0) + 1)
-    prepared = prepare(requests)
-    rejected = prepared.filter(F.col("error").isNotNull()).select(
-        "seq", "request_token", F.col("error").alias("outcome"), F.lit(None).cast("string").alias("publication_id"),
-        F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("descriptor"))
-    valid = prepared.filter(F.col("error").isNull()).select("seq", "request_token", "canonical", "signature")
-    initial = ledger.filter(F.col("batch_id").isNull() | (F.col("batch_id") < origin)).select("request_token", "publication_id").groupBy("request_token")
-    admitted = valid.groupBy("request_token").transformWithStateInPandas(
-        TokenAdmission(certificate, salt), OUTCOME_SCHEMA, "Append", "None", initialState=initial)
-    outcomes = admitted.unionByName(rejected)
+    prepared = prepare(requests).select("seq", "request_token", "error", "canonical", "signature")
+    initial = (ledger.filter(F.col("batch_id").isNull() | (F.col("batch_id") < origin))
+               .select("request_token", "publication_id").groupBy("request_token"))
+    decisions = (first_trusted_requests(prepared.filter(F.col("error").isNull()), certificate).groupBy("request_token")
+                 .transformWithStateInPandas(TokenAdmission(salt), DECISION_SCHEMA, "Append", "None", initialState=initial))
+    # Both travel in one stream; decisions are the rows without a seq.
+    together = prepared.drop("signature").unionByName(decisions, allowMissingColumns=True)
 
     def run(batch: DataFrame, stream_batch: int) -> None:
         ledger_batch = origin + stream_batch
-        done = batch.checkpoint(eager=True)
+        rows = batch.checkpoint(eager=True)
+        decided = rows.filter(F.col("seq").isNull()).select("request_token", "held_id", "first_trusted")
+        received = rows.filter(F.col("seq").isNotNull()).select("seq", "request_token", "error", "canonical")
+        done = admission.outcomes_by_first_trusted(admission.join_by_token(received, decided), salt).checkpoint(eager=True)
         mine = ledger_scan(spark, ledger_path).filter(F.col("batch_id") == ledger_batch)
         # A run that was stopped may have appended some of the batch's rows already.
         accepted = admission.accepted_rows(done).join(mine.select("request_token"), "request_token", "left_anti")
@@ -98,5 +111,5 @@ def start_stateful_admission(requests: DataFrame, ledger_path: str, outcomes_pat
             ledger_commit(accepted, ledger_path, ledger_batch, check_stored=False)
         write_batch(done.select(*admission.OUTCOME_COLUMNS), outcomes_path, stream_batch)
 
-    writer = outcomes.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_location)
+    writer = together.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_location)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -3,12 +3,13 @@
 import datetime
 
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
-from buildledger.operators import reconcile as rc
+from buildledger.operators import admission, reconcile as rc
 from buildledger.operators.requests import hourly_request_counts, parse_requests
 from buildledger.operators.signing import sign_descriptors
 from buildledger.sources.ledger import ledger_scan
-from buildledger.streaming import admission_stream, manifest_totals, request_counts
+from buildledger.streaming import admission_state, admission_stream, manifest_totals, request_counts
 from manifest_builder import MANIFEST_SCHEMA, manifest_rows
 
 T = "2026-06-02T09:31:00Z"
@@ -115,7 +116,6 @@ def test_gap_sessions_match_a_sequential_scan(spark):
 def test_stateful_admission_remembers_tokens_across_restart(spark, key_pairs, tmp_dir):
     import json
     from buildledger.sources.ledger import ledger_commit
-    from buildledger.streaming import admission_state
     desc = '{"artifact_count":1,"bundle_id":"B","total_bytes":1}'
     good = sign_descriptors(spark.createDataFrame([(desc,)], "descriptor STRING"), key_pairs["key-new"]).first()["signature"]
     bad = sign_descriptors(spark.createDataFrame([(desc,)], "descriptor STRING"), key_pairs["key-old"]).first()["signature"]
@@ -142,6 +142,31 @@ def test_stateful_admission_remembers_tokens_across_restart(spark, key_pairs, tm
     stored = {r["request_token"]: r["batch_id"] for r in ledger_scan(spark, ledger).collect()}
     assert set(stored) == {"known", "a", "b"} and stored["a"] == stored["known"] + 1
 
+
+def test_a_frequent_token_is_verified_by_several_tasks(spark, key_pairs, tmp_dir):
+    desc = '{"artifact_count":1,"bundle_id":"B","total_bytes":1}'
+    signed = {key: sign_descriptors(spark.createDataFrame([(desc,)], "descriptor STRING"), key_pairs[key]).first()["signature"]
+              for key in ("key-new", "key-old")}
+    # A request log made up for the test: every other request has the token "hot", whose first 40 aren't trusted.
+    log = [(i, "hot" if i % 2 else f"t{i % 30}", desc, signed["key-old" if i < 80 or i % 7 == 0 else "key-new"]) for i in range(600)]
+    valid = spark.createDataFrame(log, "seq BIGINT, request_token STRING, canonical STRING, signature STRING").coalesce(1)
+    cert = key_pairs["key-new"].certificate
+    parts = (admission_state.first_trusted_requests(valid, cert).withColumn("task", F.spark_partition_id())
+             .filter("request_token = 'hot'").collect())
+    assert len({r["task"] for r in parts}) > 3 and len(parts) <= admission.TOKEN_PARTS
+    assert min(r["seq"] for r in parts if r["trusted"]) == 81
+
+    prepared = valid.withColumn("error", F.lit(None).cast("string"))
+    expected = admission.admit_requests(prepared, ledger_scan(spark, tmp_dir + "/none"), cert, "s")
+    for n in (0, 1):  # two arrivals of several files each, taken by one trigger each
+        prepared.filter((F.col("seq") >= 300) == bool(n)).repartition(3).write.mode("append").parquet(tmp_dir + "/in")
+        source = spark.readStream.schema(prepared.schema).parquet(tmp_dir + "/in")
+        admission_state.start_stateful_admission(source, tmp_dir + "/ledger", tmp_dir + "/outcomes", cert, "s", tmp_dir + "/ckpt",
+                                                 prepare=lambda rows: rows).awaitTermination()
+    got = admission_stream.read_outcomes(spark, tmp_dir + "/outcomes")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*got.columns).collect()))
+
+
 _ids = st.sampled_from(["E1", "E2", "E3", "W1", None])
 _row = st.one_of(
     st.tuples(_ids, st.sampled_from(["B-1", "B-2", None]), st.just("C"), st.sampled_from(["1", "2"]),

@@ -7,12 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from buildledger.operators import admission
-from buildledger.operators.requests import parse_requests, with_descriptor_bytes
+from buildledger.operators.requests import parse_requests, token_replay, with_descriptor_bytes
 from buildledger.operators.signing import verify_signatures
 from buildledger.session import checkpoint_root
 from buildledger.sources.append_log import committed
 from buildledger.sources.keys import current_certificate
-from buildledger.sources.ledger import LedgerConflict, ledger_commit, ledger_scan
+from buildledger.sources.key_index import is_indexed
+from buildledger.sources.ledger import LedgerConflict, ledger_commit, ledger_of_tokens, ledger_scan
 from buildledger.sources.tables import read_table
 
 
@@ -37,7 +38,8 @@ def admit_and_commit(prepared: DataFrame, ledger_path: str, certificate: str, sa
     checkpoint_root(spark)
     while True:
         versions = len(committed(spark, ledger_path))
-        ledger = ledger_scan(spark, ledger_path)
+        indexed = is_indexed(spark, ledger_path, "request_token")
+        ledger = ledger_of_tokens(prepared, ledger_path) if indexed else ledger_scan(spark, ledger_path)
         outcomes = admission.admit_requests(prepared, ledger, certificate, salt, partitions).checkpoint(eager=True)
         if before_commit:
             before_commit()
@@ -50,6 +52,16 @@ def admit_and_commit(prepared: DataFrame, ledger_path: str, certificate: str, sa
                 raise
 
 
+def replay_from_ledger(requests: DataFrame, ledger_path: str) -> DataFrame:
+    """``token_replay`` of a raw request log, which looks its tokens up in the ledger table at ``ledger_path``.
+
+    With an index by token (``index_ledger``) the cost depends on the requests rather than on the size of the ledger.
+    """
+    checkpoint_root(requests.sparkSession)
+    valid = parse_requests(requests).filter(F.col("error").isNull()).select("seq", "request_token", "error").checkpoint(eager=True)
+    return token_replay(valid, ledger_of_tokens(valid, ledger_path))
+
+
 def signature_rejections(requests: DataFrame, certificate: str) -> DataFrame:
     """Valid requests whose signature is not trusted, with the reason and the verifier's message.
 

@@ -10,7 +10,7 @@ from buildledger.operators import reconcile as rc
 from buildledger.operators.delivery import validate_responses
 from buildledger.session import ensure_conf, scratch_dir
 from buildledger.sources.keys import current_key_id, current_signing_key
-from buildledger.sources.receipts import receipts_append, receipts_scan
+from buildledger.sources.receipts import receipts_append, receipts_of_bundles, receipts_scan
 from buildledger.sources.tables import read_manifest, read_table
 
 
@@ -35,6 +35,20 @@ def reuse_receipts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rcpt.reuse_receipts(_bundles(spark, tables_dir), _receipts(spark, tables_dir))
 
 
+def bundles_by_receipt(manifest: DataFrame, receipts_path: str) -> DataFrame:
+    """Every named bundle of a manifest with its stored receipt's publication id, or NULL while it is still pending.
+
+    The receipts are looked up in the table at ``receipts_path``; with an index by bundle (``index_receipts``) they
+    aren't shuffled.
+    """
+    ensure_conf(manifest.sparkSession)
+    bundles = rc.reconcile(manifest)["bundles"].filter(F.col("bundle_id").isNotNull()).checkpoint(eager=True)
+    held = receipts_of_bundles(bundles, receipts_path).checkpoint(eager=True)
+    columns = ["bundle_id", "artifact_count", "total_bytes", "publication_id"]
+    pending = rcpt.pending_bundles(bundles, held).withColumn("publication_id", F.lit(None).cast("string"))
+    return rcpt.reuse_receipts(bundles, held).select(*columns).unionByName(pending.select(*columns))
+
+
 def release_descriptors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rcpt.release_descriptors(_bundles(spark, tables_dir))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from buildledger.sources.append_log import append, read_appended
+from buildledger.sources.key_index import BUCKETS, index_by_key, rows_of_keys
 from buildledger.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 LEDGER_DOCUMENT_SCHEMA = (
@@ -21,6 +22,16 @@ def ledger_scan(spark: SparkSession, path: str) -> DataFrame:
     return read_appended(spark, path, LEDGER_SCHEMA)
 
 
+def index_ledger(spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
+    """Store the ledger by token as well, so that ``ledger_of_tokens`` and admission don't shuffle it."""
+    index_by_key(spark, path, LEDGER_SCHEMA, "request_token", buckets)
+
+
+def ledger_of_tokens(requests: DataFrame, path: str) -> DataFrame:
+    """The ledger rows whose ``request_token`` is among those of ``requests``."""
+    return rows_of_keys(requests, path, LEDGER_SCHEMA, "request_token")
+
+
 def ledger_import(spark: SparkSession, document_path: str) -> DataFrame:
     """Ledger rows from a ledger kept as one JSON document.
 

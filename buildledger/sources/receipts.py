@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from buildledger.sources.append_log import append, read_appended
+from buildledger.sources.key_index import BUCKETS, index_by_key, rows_of_keys
 from buildledger.sources.tables import RECEIPT_COLUMNS, RECEIPTS_SCHEMA
 
 
@@ -17,6 +18,16 @@ def receipts_scan(spark: SparkSession, path: str) -> DataFrame:
     return read_appended(spark, path, RECEIPTS_SCHEMA)
 
 
+def index_receipts(spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
+    """Store the receipts by bundle as well, so that ``receipts_of_bundles`` doesn't shuffle them."""
+    index_by_key(spark, path, RECEIPTS_SCHEMA, "bundle_id", buckets)
+
+
+def receipts_of_bundles(bundles: DataFrame, path: str) -> DataFrame:
+    """The receipts whose ``bundle_id`` is among those of ``bundles``."""
+    return rows_of_keys(bundles, path, RECEIPTS_SCHEMA, "bundle_id")
+
+
 def receipts_append(new_rows: DataFrame, receipts_path: str, skip_stored: bool = False) -> DataFrame:
     """Append receipts all at once or not at all; returns the table as read back.
 

@@ -1,9 +1,10 @@
 """RFC 8785 canonical JSON text, as JSON.stringify writes it after sorting keys.
 
-Spark's ``to_json`` keeps struct field order, writes upper-case ``\\u`` hex and prints
-doubles in Java style (``1.0E21``), so arbitrary JSON is canonicalised by this small helper
-inside Arrow-batched pandas UDFs.  The helper sees one value at a time; Spark partitions and
-shuffles the work.
+A Variant keeps the fields of objects sorted, so Spark's ``to_json`` writes most values
+canonically by itself.  It writes upper-case ``\\u`` hex and prints doubles in Java style
+(``1.0E21``), however, so values with escapes, other letters than ASCII or any numbers but short
+integers are canonicalised by a small helper inside Arrow-batched pandas UDFs.  The helper sees
+one value at a time; Spark partitions and shuffles the work.
 """
 
 from __future__ import annotations
@@ -137,6 +138,13 @@ def canonical_json(text: Column) -> Column:
     return _canonical_json_udf(text)
 
 
+def canonical_variant_json(text: Column) -> Column:
+    """Canonical form of the text that ``to_json`` writes for a VARIANT; only uncommon values go through Python."""
+    outside_strings = F.regexp_replace(text, '"[^"]*"', "")
+    common = ~text.rlike(r"[^ -~]|\\") & ~outside_strings.rlike(r"[0-9]{16}|[0-9][.eE]|-0")
+    return F.when(common, text).otherwise(canonical_json(F.when(~common, text)))
+
+
 def is_canonical_json(text: Column) -> Column:
     """True when the text is valid JSON equal to its own canonical form."""
     return _is_canonical_udf(text)

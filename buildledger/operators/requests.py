@@ -1,7 +1,7 @@
 """Jobs over the gateway's request log: validation, replay, attempts and descriptors.
 
-Each body is parsed once into a Variant in the JVM; only structured descriptors go through
-the Python canonicaliser, and only as their distinct texts within an Arrow batch.
+Bodies are parsed into Variants in the JVM, which also writes the canonical text of common
+descriptors; the others go through Python, as their distinct texts within an Arrow batch.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from buildledger.functions import requests as rq
-from buildledger.functions.canonical import canonical_json, is_canonical_json
+from buildledger.functions.canonical import canonical_variant_json, is_canonical_json
 from buildledger.functions.manifest import utc_day
 from buildledger.operators.sessions import gap_sessions
 from buildledger.session import ensure_conf
@@ -50,7 +50,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def with_descriptor_bytes(parsed: DataFrame) -> DataFrame:
     """Add ``canonical``: the exact text a signature covers (string verbatim, else canonical)."""
     return parsed.withColumn(
-        "canonical", F.coalesce(F.col("descriptor_text"), canonical_json(F.col("descriptor_json"))))
+        "canonical", F.coalesce(F.col("descriptor_text"), canonical_variant_json(F.col("descriptor_json"))))
 
 
 def validate_requests(parsed: DataFrame) -> DataFrame:

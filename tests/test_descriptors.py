@@ -110,3 +110,13 @@ def test_structured_descriptors_through_spark_equal_direct_canonical_form(spark,
     bodies = [json.dumps({"request_token": "t", "signature": "s", "descriptor": d}) for d in descriptors]
     got = {r["seq"]: r["canonical"] for r in canonical_descriptors(parse_requests(requests_df(spark, bodies))).collect()}
     assert got == {i + 1: canonical_text(json.dumps(d)) for i, d in enumerate(descriptors)}
+
+
+def test_common_and_odd_descriptors_get_the_same_canonical_text(spark):
+    texts = ['{"b":1,"a":"x"}', '{"b":{"d":[1,{"f":true,"e":null}],"c":-5},"a":"1.5e3 -0"}', '{"":0,"B":1,"a":2,"10":3,"9":4}', "[]", "{}", "7", "true",
+             '{"n":999999999999999}', '{"n":9007199254740993}', '{"n":123456789012345678901234567890}', '{"n":-0}', '{"n":-0.0}', '{"n":1.50}',
+             '{"n":1.0}', '{"n":1E3}', '{"n":1e-7}', '{"n":0.1}', '{"q":"say \\"1.5\\"","p":1}', '{"s":"a\\\\"}', '{"s":"\\u001F"}', '{"s":"\\u0041"}',
+             '{"s":"\\/"}', '{"s":"\u007f"}', '{"é":1,"e":2}', '{"\uffff":3,"😀":2,"a":1}', '{"a":1,"b":2,"a":3}', ' { "b" : [ 1 , 2 ] , "a" : 1 } ']
+    bodies = ['{"request_token":"t","signature":"s","descriptor":%s}' % text for text in texts]
+    got = {r["seq"]: r["canonical"] for r in canonical_descriptors(parse_requests(requests_df(spark, bodies))).collect()}
+    assert got == {i + 1: canonical_text(text) for i, text in enumerate(texts)}

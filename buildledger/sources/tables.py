@@ -48,6 +48,17 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, length: int) -> str:
+    """The first ``length`` bytes of a file as text, or fewer if it is shorter."""
+    hpath, fs = file_system(spark, path)
+    stream = fs.open(hpath)
+    try:
+        size = min(length, fs.getFileStatus(hpath).getLen())
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream, size)).decode("utf-8", "replace")
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     hpath, fs = file_system(spark, folder)

@@ -1,5 +1,8 @@
 """Receipts, ledger and audit jobs on small tables built by each test."""
 
+import json
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +66,40 @@ def test_ledger_commit_rejects_repeats_and_import_reads_document(spark, tmp_dir)
         ledger_import(spark, broken).collect()
 
 
+def test_indented_ledger_documents_are_read_entry_by_entry(spark, tmp_dir):
+    # Texts that look like the layout itself, made up for the test.
+    odd = ['{"a":1}', "", 'x\n    "y": {', "},\n", "\\", "é😀\u2028", '"', "a" * 5000]
+    held = {f"pub_{i}": {"publication_id": f"pub_{i}", "request_token": f"t{i}" + odd[i % 8], "status": "PUBLISHED", "descriptor": odd[i * 3 % 8]}
+            for i in range(400)}
+    text = json.dumps({"publications": held, "tokenIndex": {p["request_token"]: p["publication_id"] for p in held.values()}}, indent=2, ensure_ascii=False)
+    want = sorted(tuple(p.values()) for p in held.values())
+
+    def imported(*parts):
+        folder = tempfile.mkdtemp(dir=tmp_dir)
+        for n, part in enumerate(parts):
+            with open(f"{folder}/part-{n}", "w", encoding="utf-8", newline="") as fh:
+                fh.write(part)
+        return ledger_import(spark, f"{folder}/part-0" if len(parts) == 1 else folder)
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (before, "1001b", "777b"):  # the smaller ones cut the file inside of entries and between them
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", "1b" if size != before else "4194304b")
+            rows = imported(text)
+            assert sorted(map(tuple, rows.collect())) == want
+            assert size == before or rows.rdd.getNumPartitions() > 100
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.set("spark.sql.files.openCostInBytes", "4194304b")
+    cut = text.index('    "pub_200": {')
+    assert sorted(map(tuple, imported(text[:cut], text[cut:] + "\n").collect())) == want
+    assert imported('{\n  "publications": {},\n  "tokenIndex": {}\n}').count() == 0
+    for broken in (text[:-2], text[:len(text) // 3], text.replace('"status": "PUBLISHED"', '"status": PUBLISHED', 1), text.replace("    },", "    }", 1)):
+        with pytest.raises(Exception):
+            imported(broken).collect()
+
+
 def test_report_diff_masks_receipts(spark):
     schema = "bundle_pos BIGINT, line_no INT, bundle_id STRING, line STRING"
     a = spark.createDataFrame([(1, 1, "B", "BUNDLE B SIGNED KEY=k"), (1, 2, "B", "BUNDLE B PUBLISHED RECEIPT=pub_1 TOKEN=t")], schema)

@@ -120,3 +120,15 @@ def test_common_and_odd_descriptors_get_the_same_canonical_text(spark):
     bodies = ['{"request_token":"t","signature":"s","descriptor":%s}' % text for text in texts]
     got = {r["seq"]: r["canonical"] for r in canonical_descriptors(parse_requests(requests_df(spark, bodies))).collect()}
     assert got == {i + 1: canonical_text(text) for i, text in enumerate(texts)}
+
+
+def test_a_filter_does_not_parse_bodies_again(spark):
+    log = spark.createDataFrame([(1, '{"request_token":"t","signature":"s","descriptor":"d"}'), (2, "[1]")], "seq BIGINT, body STRING")
+    parsed = parse_requests(log)
+    valid = parsed.filter("error IS NULL AND request_token != ''")
+
+    def parses(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson")
+
+    assert 0 < parses(valid) <= parses(parsed)
+    assert [r["seq"] for r in valid.collect()] == [1]

@@ -146,3 +146,28 @@ def test_set_based_admission_equals_one_at_a_time(spark, log):
     got = {r["seq"]: (r["outcome"], r["publication_id"]) for r in
            admission.admission_outcomes(admission.with_held_ids(reqs, ledger), checked, "salt").collect()}
     assert got == _sequential_gateway(requests, {"known": "pub_" + "0" * 24}, "salt")
+
+
+def test_known_enclosed_certificates_are_left_out(key_pairs):
+    """Damaged signatures are made up for the test."""
+    import ssl
+    from buildledger.operators.cms import LibCrypto, without_certificates
+    new, old = key_pairs["key-new"], key_pairs["key-old"]
+    lib, data = LibCrypto(), DESC.encode()
+    good, other = (lib.sign(data, k.certificate, k.private_key) for k in (new, old))
+    short, certificates = without_certificates(lib._first_block(good.encode()))
+    assert ssl.PEM_cert_to_DER_cert(new.certificate) in certificates and ssl.PEM_cert_to_DER_cert(new.certificate) not in short
+    cases = [(data, good), (data, other), (data + b" ", good), (data, good.replace("CMS", "PKCS7")), (data, good[:300]), (data, "x\n" + good),
+             (data, good.replace("\n", "\nAAAA", 1)), (data, "-----BEGIN CMS-----\nMAA=\n-----END CMS-----\n")]
+    first = [LibCrypto().verify(content, signature, new.certificate) for content, signature in cases]
+    for _ in range(2):
+        assert [lib.verify(content, signature, new.certificate) for content, signature in cases] == first
+    assert first[0] == (True, None, None) and lib._readable
+    assert [reason for _, reason, _ in first[1:3]] == ["OTHER_SIGNER", "DOES_NOT_VERIFY"]
+
+
+def test_rows_without_a_text_are_malformed_and_keep_their_other_columns(spark, key_pairs):
+    rows = spark.createDataFrame([(2**60 + 1, None, "x"), (None, DESC, None)], "seq BIGINT, canonical STRING, signature STRING")
+    got = verify_signatures(rows, key_pairs["key-new"].certificate)
+    assert sorted(map(tuple, got.collect()), key=str) == [(2**60 + 1, None, "x", False, "MALFORMED_SIGNATURE", None),
+                                                          (None, DESC, None, False, "MALFORMED_SIGNATURE", None)]

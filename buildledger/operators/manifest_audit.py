@@ -117,7 +117,10 @@ def late_withdrawals(rows: DataFrame) -> DataFrame:
 
 
 def withdrawn_bundles(rows: DataFrame, builds: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Bundles (NULL included) with distinct BUILD rows but no surviving build."""
+    """Bundles (NULL included) with distinct BUILD rows but no surviving build.
+
+    ``rows`` are distinct; the surviving ``builds`` may hold repeats.
+    """
     all_builds = (rows.filter(F.col("record_type") == BUILD).groupBy("bundle_id")
                   .agg(F.count(F.lit(1)).alias("builds")))
     alive = builds.select("bundle_id").distinct()

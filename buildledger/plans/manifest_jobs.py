@@ -87,7 +87,9 @@ def late_withdrawals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def withdrawn_bundles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _reconciled(spark, tables_dir)
-    return manifest_audit.withdrawn_bundles(r["rows"], r["builds"], read_table(spark, tables_dir, "publish_receipts"))
+    # Whether a bundle has a surviving build doesn't depend on repeats, so these rows needn't be shuffled to remove them.
+    surviving = rc.surviving_builds(r["typed"], r["withdrawn"])
+    return manifest_audit.withdrawn_bundles(r["rows"], surviving, read_table(spark, tables_dir, "publish_receipts"))
 
 
 def daily_manifest_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,3 +77,17 @@ def test_totals_change_on_the_days_that_builds_and_withdrawals_are_known(spark):
     date = lambda n: datetime.date(2026, 6, n)
     assert sorted(map(tuple, found), key=str) == sorted([
         ("B", None, 1, None), ("B", date(2), 2, 5), ("B", date(4), 1, None), ("B", date(6), 2, 0)], key=str)
+
+
+def test_withdrawn_bundles_remove_repeats_only_once(spark, tmp_dir):
+    from buildledger.plans.manifest_jobs import withdrawn_bundles_job
+    t = "2026-01-01T00:00:00Z"
+    rows = [("E1", "gone", "c", "1", "5", "BUILD", None, t)] * 3 + [("E2", "gone", "c", "1", "5", "BUILD", None, t)] + \
+        [("E3", "kept", "c", "1", "5", "BUILD", None, t)] * 2 + [("E4", "kept", "c", "1", "5", "BUILD", None, t)] + \
+        [(f"W{i}", "gone", "c", "1", None, "WITHDRAWAL", f"E{i}", t) for i in (1, 2, 4)]
+    manifest_rows(spark, rows).write.parquet(tmp_dir + "/build_manifest.parquet")
+    spark.createDataFrame([("gone",)], "bundle_id STRING").write.parquet(tmp_dir + "/publish_receipts.parquet")
+    got = withdrawn_bundles_job(spark, tmp_dir)
+    assert [tuple(r) for r in got.collect()] == [("gone", 2, True)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Aggregate [entry_id" in line and "recorded_at" in line for line in plan.splitlines()) == 1

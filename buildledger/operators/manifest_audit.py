@@ -9,15 +9,21 @@ from buildledger.functions.manifest import (BUILD, MANIFEST_COLUMNS, WITHDRAWAL,
 from buildledger.session import checkpoint_root
 from buildledger.sources.tables import path_exists
 
+PROFILE_ROWS = 500_000
+
 
 def manifest_profile(manifest: DataFrame) -> DataFrame:
     """Per raw column: rows, NULLs, empty strings, distinct non-NULL values, longest value.
 
     The columns are unpivoted into (column_name, value) and counted per value first, so the
-    distinct count is a plain two-level aggregation with map-side combining.
+    distinct count is a plain two-level aggregation with map-side combining.  A task combines
+    at most about ``PROFILE_ROWS`` rows, however large the files are, because most values of some
+    columns are distinct and stay in its memory.
     """
     spark = manifest.sparkSession
-    stacked = manifest.select(*MANIFEST_COLUMNS).unpivot([], MANIFEST_COLUMNS, "column_name", "value")
+    raw = manifest.select(*MANIFEST_COLUMNS)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-raw.count() // PROFILE_ROWS))
+    stacked = raw.repartition(tasks).unpivot([], MANIFEST_COLUMNS, "column_name", "value")
     per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     profile = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),

@@ -91,3 +91,13 @@ def test_withdrawn_bundles_remove_repeats_only_once(spark, tmp_dir):
     assert [tuple(r) for r in got.collect()] == [("gone", 2, True)]
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Aggregate [entry_id" in line and "recorded_at" in line for line in plan.splitlines()) == 1
+
+
+def test_profile_spreads_the_rows_of_a_large_file(spark, monkeypatch):
+    monkeypatch.setattr(ma, "PROFILE_ROWS", 20)
+    rows = [(f"E{i % 150}", "B", "C", "1", str(i), "BUILD", None, T) for i in range(200)]
+    profile = ma.manifest_profile(manifest_rows(spark, rows).coalesce(1))
+    assert {r["column_name"]: r["distinct_values"] for r in profile.collect()} == {
+        "entry_id": 150, "bundle_id": 1, "component_id": 1, "version": 1, "size_bytes": 200, "record_type": 1,
+        "supersedes_id": 0, "recorded_at": 1}
+    assert "RoundRobinPartitioning(10)" in profile._jdf.queryExecution().executedPlan().toString()

@@ -1,11 +1,11 @@
 """Continuous gateway admission with the token index in Spark's state store.
 
 Each micro-batch takes two steps.  First the signatures of its valid requests are verified, by token and part of a
-token, which leaves one row for each: the first trusted request, if any.  Then these rows meet the token's state, its
-publication id: seeded from the ledger when the query first starts, set when a request is accepted, kept for ever
-(tokens never expire), and restored with the query checkpoint after a restart or for a re-run batch.  A token that
-makes up much of a batch is thus verified by many tasks, and only a few small rows of it reach the task that holds its
-state.  A batch costs in proportion to its own requests: the ledger is read once, as initial state.
+token, which leaves one row for each: the first trusted request, if any.  Then a streaming aggregate brings these rows
+to the token's state: since when it is published, and with which id.  The state is seeded from the ledger when the query
+first starts, kept for ever (tokens never expire), and restored with the query checkpoint after a restart or for a re-run
+batch.  A token that makes up much of a batch is thus verified by many tasks, and only a few small rows of it reach the
+task that holds its state.  A batch costs in proportion to its own requests: the ledger is read once, for the first batch.
 
 What the state decides is joined back to the batch's requests, with the outcomes of ``operators.admission``.
 Accepted rows are appended to the ledger once per batch, tagged with the batch id; a re-run batch finds its own
@@ -14,23 +14,24 @@ rows there and appends nothing.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from buildledger.functions.descriptors import publication_id
 from buildledger.operators import admission
 from buildledger.operators.signing import verify_bytes
 from buildledger.plans.gateway_jobs import prepare_requests
 from buildledger.sources.ledger import ledger_commit, ledger_scan
+from buildledger.sources.tables import path_exists, read_marker, write_marker
 from buildledger.streaming.common import stable_origin, write_batch
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FIRST_SCHEMA = "request_token STRING, seq BIGINT, trusted BOOLEAN"
-DECISION_SCHEMA = "request_token STRING, held_id STRING, first_trusted BIGINT"
+KNOWN_SCHEMA = "request_token STRING, publication_id STRING"
 
 
 def first_trusted_requests(valid: DataFrame, certificate: str) -> DataFrame:
@@ -55,30 +56,34 @@ def first_trusted_requests(valid: DataFrame, certificate: str) -> DataFrame:
     return spread.select("request_token", "seq", "canonical", "signature").mapInPandas(find, FIRST_SCHEMA)
 
 
-class TokenAdmission(StatefulProcessor):
-    """Decides which request of a token is accepted, if the token has no publication id yet."""
+def known_tokens(ledger: DataFrame, path: str) -> DataFrame:
+    """The tokens and publication ids that ``ledger`` holds when this is first called for ``path``, as a stream of one batch."""
+    spark = ledger.sparkSession
+    if not path_exists(spark, path):
+        folder = f"{path}_{uuid.uuid4().hex}"
+        ledger.select("request_token", "publication_id").write.parquet(folder)
+        write_marker(spark, path, folder)
+    return spark.readStream.schema(KNOWN_SCHEMA).parquet(read_marker(spark, path))
 
-    def __init__(self, salt: str):
-        self.salt = salt
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.publication = handle.getValueState("publication", "publication_id STRING")
+def decide_tokens(found: DataFrame, known: DataFrame, salt: str) -> DataFrame:
+    """What each token of a batch had before (``held_id``), or else its first trusted request (``first_trusted``).
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.publication.update((initialState["publication_id"].iloc[0],))
-
-    def handleInputRows(self, key, rows, timerValues):
-        token = key[0]
-        first = min((int(part.loc[part["trusted"], "seq"].min()) for part in rows if part["trusted"].any()), default=None)
-        held = self.publication.get()[0] if self.publication.exists() else None
-        if held is None and first is not None:
-            digest = hashlib.sha256(f"{self.salt}:{token}".encode("utf-8")).hexdigest()
-            self.publication.update(("pub_" + digest[:24],))
-        yield pd.DataFrame({"request_token": [token], "held_id": [held],
-                            "first_trusted": pd.array([None if held else first], dtype="Int64")})
-
-    def close(self) -> None:
-        pass
+    ``found``: rows of ``first_trusted_requests``.  ``known``: those of ``known_tokens``.  A token's state is when it was
+    published first and last, by the times of batches, its first id and its lowest trusted ``seq``.  A batch keeps its time
+    when it runs again.  If no other time than the batch's own is found, the token is new, and so is all of its state.
+    """
+    now = F.current_timestamp()
+    minted = F.struct(now.alias("since"), publication_id(salt, F.col("request_token")).alias("id"))
+    stored = F.struct(F.timestamp_seconds(F.lit(0)).alias("since"), F.col("publication_id").alias("id"))
+    published = (found.select("request_token", F.when(F.col("trusted"), F.col("seq")).alias("seq"),
+                              F.when(F.col("trusted"), minted).alias("publication"))
+                 .unionByName(known.select("request_token", stored.alias("publication")), allowMissingColumns=True))
+    tokens = published.groupBy("request_token").agg(
+        F.min("publication").alias("first"), F.max("publication.since").alias("last"), F.min("seq").alias("first_trusted"))
+    held = (F.col("first.since") != now) | (F.col("last") != now)
+    return tokens.select("request_token", F.when(held, F.col("first.id")).alias("held_id"),
+                         F.when(held, None).otherwise(F.col("first_trusted")).alias("first_trusted"))
 
 
 def start_stateful_admission(requests: DataFrame, ledger_path: str, outcomes_path: str, certificate: str,
@@ -91,10 +96,9 @@ def start_stateful_admission(requests: DataFrame, ledger_path: str, outcomes_pat
     origin = stable_origin(spark, f"{checkpoint_location.rstrip('/')}_origin",
                            lambda: (ledger.agg(F.max("batch_id")).first()[0] or 0) + 1)
     prepared = prepare(requests).select("seq", "request_token", "error", "canonical", "signature")
-    initial = (ledger.filter(F.col("batch_id").isNull() | (F.col("batch_id") < origin))
-               .select("request_token", "publication_id").groupBy("request_token"))
-    decisions = (first_trusted_requests(prepared.filter(F.col("error").isNull()), certificate).groupBy("request_token")
-                 .transformWithStateInPandas(TokenAdmission(salt), DECISION_SCHEMA, "Append", "None", initialState=initial))
+    known = known_tokens(ledger.filter(F.col("batch_id").isNull() | (F.col("batch_id") < origin)),
+                         f"{checkpoint_location.rstrip('/')}_known")
+    decisions = decide_tokens(first_trusted_requests(prepared.filter(F.col("error").isNull()), certificate), known, salt)
     # Both travel in one stream; decisions are the rows without a seq.
     together = prepared.drop("signature").unionByName(decisions, allowMissingColumns=True)
 
@@ -111,5 +115,5 @@ def start_stateful_admission(requests: DataFrame, ledger_path: str, outcomes_pat
             ledger_commit(accepted, ledger_path, ledger_batch, check_stored=False)
         write_batch(done.select(*admission.OUTCOME_COLUMNS), outcomes_path, stream_batch)
 
-    writer = together.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_location)
+    writer = together.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint_location)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -167,6 +167,17 @@ def test_a_frequent_token_is_verified_by_several_tasks(spark, key_pairs, tmp_dir
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*got.columns).collect()))
 
 
+def test_tokens_are_decided_without_a_python_call_for_each(spark):
+    """Tokens and ids are made up for the test."""
+    found = spark.createDataFrame([("new", 7, True), ("new", 5, True), ("new", 2, False), ("held", 3, True), ("asked", 4, False),
+                                   ("bad", 6, False)], admission_state.FIRST_SCHEMA)
+    known = spark.createDataFrame([("held", "pub_h"), ("asked", "pub_a")], admission_state.KNOWN_SCHEMA)
+    decided = admission_state.decide_tokens(found, known, "s")
+    assert sorted(map(tuple, decided.collect())) == [("asked", "pub_a", None), ("bad", None, None), ("held", "pub_h", None), ("new", None, 5)]
+    plan = decided._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 _ids = st.sampled_from(["E1", "E2", "E3", "W1", None])
 _row = st.one_of(
     st.tuples(_ids, st.sampled_from(["B-1", "B-2", None]), st.just("C"), st.sampled_from(["1", "2"]),

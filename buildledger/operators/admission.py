@@ -6,7 +6,8 @@ expressed over the whole log: for valid requests whose token is not in the ledge
 requests with that token are REPLAYED, and the rest are UNTRUSTED_SIGNATURE.  ``w`` comes
 from a grouped ``min`` (map-side combined) and is joined back on the token and a salt, so a
 token sent very often is never gathered into one task.  The ledger is looked up once, and
-signatures are verified only for requests that it does not already answer.
+signatures are verified only for requests that it does not already answer, up to each
+token's first trusted one.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from buildledger.functions.descriptors import publication_id
-from buildledger.operators.signing import verify_signatures
+from buildledger.operators.signing import verify_up_to_trusted
 
 ACCEPTED = "ACCEPTED"
 REPLAYED = "REPLAYED"
@@ -78,7 +79,8 @@ def admission_outcomes(requests: DataFrame, checked: DataFrame, salt: str) -> Da
     """Outcomes given whether each unanswered valid request is ``trusted``.
 
     ``requests``: seq, request_token, error, canonical, held_id.  ``checked``: seq, request_token
-    and trusted of the requests of ``unanswered_valid``.  For the output see ``outcomes_by_first_trusted``.
+    and trusted of the requests of ``unanswered_valid``; those behind a token's first trusted one may be missing.
+    For the output see ``outcomes_by_first_trusted``.
     """
     first_trusted = checked.filter("trusted").groupBy("request_token").agg(F.min("seq").alias("first_trusted"))
     return outcomes_by_first_trusted(join_by_token(requests, first_trusted), salt)
@@ -95,8 +97,8 @@ def admit_requests(requests: DataFrame, ledger: DataFrame, certificate: str, sal
     requests = with_held_ids(requests.select("seq", "request_token", "error", "canonical", "signature"),
                              ledger).checkpoint(eager=True)
     require_unique_seq(requests)
-    checked = verify_signatures(unanswered_valid(requests), certificate, partitions=partitions)
-    return admission_outcomes(requests, checked.select("seq", "request_token", "trusted"), salt)
+    checked = verify_up_to_trusted(unanswered_valid(requests), certificate, partitions)
+    return admission_outcomes(requests, checked, salt)
 
 
 def accepted_rows(outcomes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from buildledger.operators import admission
 from buildledger.operators.cms import libcrypto
-from buildledger.operators.signing import sign_descriptors, verify_bytes, verify_signatures
+from buildledger.operators.signing import sign_descriptors, verify_bytes, verify_signatures, verify_up_to_trusted
 from buildledger.plans.gateway_jobs import signature_rejections
 
 DESC = '{"artifact_count":1,"bundle_id":"B-1","total_bytes":2}'
@@ -55,6 +55,15 @@ def test_revoked_current_revoked_is_rejected_accepted_replayed(spark, key_pairs)
     assert out[5] == ("REPLAYED", "pub_" + "a" * 24, "PUBLISHED")
 
 
+def test_requests_behind_a_trusted_one_are_not_verified(spark, key_pairs):
+    df = spark.createDataFrame([(DESC,)], "descriptor STRING")
+    good = sign_descriptors(df, key_pairs["key-new"]).first()["signature"]
+    reqs = _requests(spark, [(1, "t", None, DESC, "junk"), (9, "t", None, DESC, good), (5, "t", None, DESC, good),
+                             (7, "t", None, DESC, "junk"), (3, "u", None, DESC, "junk"), (4, "u", None, None, good)])
+    got = verify_up_to_trusted(reqs, key_pairs["key-new"].certificate).collect()
+    assert sorted(map(tuple, got)) == [(1, "t", False), (3, "u", False), (4, "u", False), (5, "t", True)]
+
+
 def test_repeated_seq_fails(spark, key_pairs):
     import pytest
     reqs = _requests(spark, [(1, "t", None, DESC, "x"), (1, "u", None, DESC, "y")])
